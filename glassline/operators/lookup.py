@@ -1,0 +1,26 @@
+"""Joins against lookup tables whose size is checked before they are broadcast.
+
+A lookup side is broadcast only when a bounded probe proves it has at most
+``max_rows`` rows; the probe reads at most ``max_rows + 1`` rows, so its cost does not
+grow with the table. Larger sides fall back to a shuffle join, where adaptive
+execution still splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Default bound on rows of a broadcast lookup side (a few MB of narrow rows).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its size is proven small, otherwise unchanged."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
