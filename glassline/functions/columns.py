@@ -106,7 +106,7 @@ def appointment_time(install_date: Column | str, install_time: Column | str) ->
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (no zone is applied)."""
-    return F.timestampdiff("MICROSECOND", F.expr(EPOCH_NTZ), _c(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _c(ts))
 
 
 def _floor_div(value: Column, divisor: int) -> Column:
