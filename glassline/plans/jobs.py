@@ -326,3 +326,40 @@ def refresh_changed_snapshots(spark: SparkSession, location: str,
     return (resolved.select("change_id", "change_ts", "document_guid")
             .join(snap, "document_guid")
             .select("change_id", "change_ts", *schemas.SNAPSHOT_COLUMNS))
+
+
+# ---------------------------------------------------------------- message batches
+
+def _parsed(spark, location):
+    from glassline.operators import messages as M
+    return M.parse_bodies(T.read_posted_bodies(spark, T.table_path(location, "posted_bodies")))
+
+
+def screen_posted_bodies(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every distinct posted body: rejected, acknowledged or accepted."""
+    from glassline.operators import messages as M
+    return M.screen_bodies(_parsed(spark, location))
+
+
+def body_element_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Bodies and elements per screening outcome."""
+    from glassline.operators import messages as M
+    return M.body_element_counts(_parsed(spark, location))
+
+
+def parse_xml_bodies(spark: SparkSession, location: str) -> DataFrame:
+    """Every element of accepted XML bodies as a lower-cased field map."""
+    from glassline.operators import messages as M
+    return M.flatten_elements(_parsed(spark, location), "xml")
+
+
+def parse_json_bodies(spark: SparkSession, location: str) -> DataFrame:
+    """Every element of accepted JSON bodies as a lower-cased field map."""
+    from glassline.operators import messages as M
+    return M.flatten_elements(_parsed(spark, location), "json")
+
+
+def conform_element_types(spark: SparkSession, location: str) -> DataFrame:
+    """Every parsed element with its declared column types."""
+    from glassline.operators import messages as M
+    return M.conform_types(M.flatten_elements(_parsed(spark, location)))
