@@ -34,7 +34,8 @@ def body_format(content_type: Column | str) -> Column:
 def distinct_bodies(bodies: DataFrame) -> DataFrame:
     """One row per ``body_id`` (its retries carry the same body): the first received."""
     return (bodies.groupBy("body_id")
-            .agg(F.min_by(F.struct("received_at", "content_type", "body"), "received_at")
+            .agg(F.min_by(F.struct("received_at", "content_type", "body"),
+                          F.struct("received_at"))
                  .alias("_b"))
             .select("body_id", "_b.received_at", "_b.content_type", "_b.body"))
 

@@ -363,3 +363,89 @@ def conform_element_types(spark: SparkSession, location: str) -> DataFrame:
     """Every parsed element with its declared column types."""
     from glassline.operators import messages as M
     return M.conform_types(M.flatten_elements(_parsed(spark, location)))
+
+
+# ---------------------------------------------------------------- outbox and delivery
+
+def outbox_requests(spark: SparkSession, location: str,
+                    max_elements: int = 1000, legacy: bool = False) -> DataFrame:
+    """Pending requests (with nested elements) built from every accepted body in one
+    batch run; the ingest stream leaves the same requests."""
+    from glassline.operators import messages as M
+    elements = M.nest_elements(M.conform_types(M.flatten_elements(_parsed(spark, location))),
+                               legacy)
+    return M.assemble_requests(elements, "body_id", max_elements)
+
+
+def render_request_xml(spark: SparkSession, location: str, access_key: str = "",
+                       namespace: str | None = None, legacy: bool = False) -> DataFrame:
+    """Every pending outbox request rendered as the partner's nested XML."""
+    from glassline.operators import messages as M
+    return M.render_request_xml(outbox_requests(spark, location, legacy=legacy), access_key,
+                                namespace, legacy)
+
+
+def deliver_pending(spark: SparkSession, outbox: DataFrame, transport, out: str,
+                    attempt_id: str | int, access_key: str,
+                    namespace: str | None = None) -> DataFrame:
+    """One delivery round over ``outbox`` (current state, with ``elements``).
+
+    Renders the pending requests, sends them through ``transport``, writes the replies
+    to ``out/replies`` under ``attempt_id`` before anything reads them, and returns the
+    settled outbox (without the nested elements).
+    """
+    from glassline.operators import delivery as D
+    from glassline.operators import messages as M
+    pending = outbox.filter(F.col("request_status") == 0)
+    rendered = M.render_request_xml(pending, access_key, namespace)
+    sinks.write_partition(D.deliver_requests(rendered, transport), f"{out}/replies", attempt_id)
+    replies = sinks.read_partition(spark, f"{out}/replies", attempt_id)
+    state = outbox.drop("elements")
+    return D.settle_outbox(state, replies)
+
+
+# ---------------------------------------------------------------- queue export
+
+def export_batches(queue: DataFrame, max_elements: int = 1000) -> DataFrame:
+    """Pending rows of ``queue`` as flat XML documents, one per bounded dispatch batch:
+    ``batch_key, element_count, body``."""
+    from glassline.operators import messages as M
+    keyed = Q.dispatch_batch_keys(Q.filter_pending(queue), max_elements)
+    return M.export_flat_xml(keyed, "batch_key")
+
+
+def export_flat_xml(spark: SparkSession, location: str, max_elements: int = 1000) -> DataFrame:
+    """The backfilled queue's pending rows serialised as flat XML batches."""
+    return export_batches(backfill_queue(spark, location), max_elements)
+
+
+def receive_batches(batches: DataFrame) -> DataFrame:
+    """Acknowledgements our own message endpoint gives exported batches: 'true' when a
+    body is stored or acknowledged, 'false' when it is rejected."""
+    from glassline.operators import messages as M
+    posted = batches.select(F.abs(F.xxhash64("batch_key")).alias("body_id"),
+                            F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                            F.lit("application/xml").alias("content_type"), "body",
+                            "batch_key")
+    screened = M.parse_bodies(posted.drop("batch_key")).select("body_id", "outcome")
+    return (posted.select("body_id", "batch_key").join(screened, "body_id")
+            .select("batch_key", F.when(F.col("outcome") == M.REJECTED, "false")
+                    .otherwise("true").alias("reply")))
+
+
+def export_pending(queue: DataFrame, acks_for, max_elements: int = 1000) -> DataFrame:
+    """One drain of the queue: export pending rows in bounded batches, mark them in
+    process, and settle them from each batch's acknowledgement (``acks_for(batches)``
+    returns ``batch_key, reply``). Returns the queue after the drain."""
+    keyed = Q.dispatch_batch_keys(Q.filter_pending(queue), max_elements)
+    claims = keyed.select("queue_id", "batch_key")
+    from glassline.operators import messages as M
+    batches = M.export_flat_xml(keyed, "batch_key")
+    claimed = Q.claim_pending(queue, claims)
+    return Q.settle_queue(claimed, claims, acks_for(batches))
+
+
+def export_pending_queue(spark: SparkSession, location: str,
+                         max_elements: int = 1000) -> DataFrame:
+    """Drain the backfilled queue through our own message endpoint."""
+    return export_pending(backfill_queue(spark, location), receive_batches, max_elements)
