@@ -18,7 +18,7 @@ from glassline.functions import columns as C
 from glassline.operators import changes as CH
 from glassline.operators import queueing as Q
 from glassline.operators import snapshot as S
-from glassline.session import work_path
+from glassline.session import fresh_work_path, work_path
 from glassline.sources import sinks
 from glassline.sources import tables as T
 
@@ -449,3 +449,72 @@ def export_pending_queue(spark: SparkSession, location: str,
                          max_elements: int = 1000) -> DataFrame:
     """Drain the backfilled queue through our own message endpoint."""
     return export_pending(backfill_queue(spark, location), receive_batches, max_elements)
+
+
+# ---------------------------------------------------------------- queue capture
+
+def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
+                         touches: DataFrame, out: str, version: str | int,
+                         threshold: int = 1, after: int = 0,
+                         database: str = S.DEFAULT_DATABASE,
+                         zones: DataFrame | None = None) -> DataFrame:
+    """Rebuild the queue from ``changes`` and write it as version ``version`` of
+    ``out/queue``; snapshot rows that break the queue rules go to ``out/quarantine``.
+
+    Detect, resolve, route (debounce), snapshot the changed documents from the current
+    tables, validate, number, amend, optionally add time zones, write. Returns the
+    written queue, read back.
+    """
+    from glassline.operators import capture as K
+    from glassline.operators import timezones as TZ
+    src = T.read_sources(spark, location)
+    detected = CH.detect_changes(CH.pair_change_images(changes))
+    resolved = CH.resolve_changed_documents(detected, src["job_documents"],
+                                            src["installations"], src["installers"])
+    resolved = sinks.materialize(resolved, fresh_work_path(spark, "resolved"))
+    routed = sinks.materialize(CH.route_changes(resolved, changes, touches, threshold),
+                               fresh_work_path(spark, "routed"))
+    docs = resolved.select("document_guid").distinct()
+    validated = sinks.materialize(
+        Q.validate_rows(S.promise_snapshot(src, documents=docs, database=database)),
+        fresh_work_path(spark, "validated"))
+    accepted, rejected = Q.split_valid(validated)
+    queue = K.capture_queue(routed, accepted, after)
+    if zones is not None:
+        queue = TZ.enrich_timezone(queue, zones)[0]
+    sinks.write_partition(queue, f"{out}/queue", version)
+    sinks.write_partition(rejected, f"{out}/quarantine", version)
+    return sinks.read_partition(spark, f"{out}/queue", version, schemas.QUEUE_SCHEMA)
+
+
+def replay_capture_history(spark: SparkSession, location: str, threshold: int = 1) -> DataFrame:
+    """The whole queue rebuilt in one batch from the full change history."""
+    out = work_path(spark, "replay", _location_tag(location))
+    return capture_from_changes(spark, location, _changes(spark, location),
+                                _touches(spark, location), out, "replay", threshold)
+
+
+def amend_queue(spark: SparkSession, location: str, threshold: int = 1) -> DataFrame:
+    """Quick follow-up changes applied to their generation's latest queue row:
+    ``queue_id, document_guid, last_updated, submission_result`` and the nine
+    amendable columns of every amended row."""
+    from glassline.operators import capture as K
+    src = T.read_sources(spark, location)
+    changes, touches = _changes(spark, location), _touches(spark, location)
+    detected = CH.detect_changes(CH.pair_change_images(changes))
+    resolved = CH.resolve_changed_documents(detected, src["job_documents"],
+                                            src["installations"], src["installers"])
+    resolved = sinks.materialize(resolved, fresh_work_path(spark, "resolved"))
+    routed = sinks.materialize(CH.route_changes(resolved, changes, touches, threshold),
+                               fresh_work_path(spark, "routed"))
+    docs = resolved.select("document_guid").distinct()
+    accepted, _ = Q.split_valid(sinks.materialize(
+        Q.validate_rows(S.promise_snapshot(src, documents=docs)),
+        fresh_work_path(spark, "validated")))
+    opened = sinks.materialize(K.open_generation_rows(routed, accepted),
+                               fresh_work_path(spark, "opened"))
+    amends = K.amendments(routed, opened)
+    amended = Q.amend_queue(opened.drop("generation"), amends)
+    return (amended.join(amends.select("queue_id").distinct(), "queue_id", "left_semi")
+            .select("queue_id", "document_guid", "last_updated", "submission_result",
+                    *Q.AMENDABLE))

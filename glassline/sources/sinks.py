@@ -50,3 +50,14 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType,
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], full)
         raise
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` (a new folder) and read it back.
+
+    Cuts the lineage of a result that later steps read several times: they read the
+    written files instead of recomputing (or re-planning) the whole plan, and a lost
+    executor does not send the job back to the sources.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -195,3 +195,43 @@ def latest_versions(df: DataFrame, key: list[str], version: str) -> DataFrame:
     return (df.join(latest, key).filter(F.col(version) == F.col("_latest")).drop("_latest"))
 
 
+
+
+# ---------------------------------------------------------------- queue capture
+
+def stream_capture(spark: SparkSession, location: str, changes_source: str,
+                   touches_path: str, out: str, checkpoint: str, threshold: int = 1,
+                   available_now: bool = True, processing_time: str | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the queue current from the installer change feed.
+
+    Each micro-batch appends its images to ``out/changes`` and rebuilds the queue
+    from every image received so far (detect, debounce, snapshot, validate, number,
+    amend), writing it as version ``batch_id`` of ``out/queue``. A replayed batch
+    rewrites its own version from the same input, so a restart changes nothing; the
+    current queue is the latest version.
+    """
+    from glassline.plans import jobs as J
+    reader = spark.readStream.schema(schemas.INSTALLER_CHANGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    feed = reader.parquet(changes_source)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_partition(T.split_change_images(batch)[0], f"{out}/changes", batch_id)
+        log = sinks.read_table_or_empty(spark, f"{out}/changes", schemas.INSTALLER_CHANGES)
+        seen = (log.filter(F.col(sinks.PARTITION_COLUMN).cast("long") <= batch_id)
+                .drop(sinks.PARTITION_COLUMN).dropDuplicates())
+        touches = T.read_installation_touches(spark, touches_path)
+        J.capture_from_changes(spark, location, seen, touches, out, batch_id, threshold)
+
+    return _start(feed, handle, checkpoint, available_now, processing_time, "capture_queue")
+
+
+def current_queue(spark: SparkSession, out: str) -> DataFrame:
+    """The latest queue version the capture stream wrote."""
+    log = sinks.read_table_or_empty(spark, f"{out}/queue", schemas.QUEUE_SCHEMA)
+    latest = log.agg(F.max(F.col(sinks.PARTITION_COLUMN).cast("long")).alias("_v"))
+    return (log.crossJoin(F.broadcast(latest))
+            .filter(F.col(sinks.PARTITION_COLUMN).cast("long") == F.col("_v"))
+            .select(*schemas.QUEUE_COLUMNS))
