@@ -55,7 +55,7 @@ def _trim_values(m: Column) -> Column:
 
 def _json_value(v: Column) -> Column:
     """A JSON item value as text: lists by their first item, scalars as their text."""
-    first = F.from_json(v, "array<string>")[0]
+    first = F.get(F.from_json(v, "array<string>"), 0)
     return F.when(F.startswith(F.ltrim(v), F.lit("[")), first).otherwise(v)
 
 

@@ -29,7 +29,7 @@ def parse_timezone_replies(replies: DataFrame) -> DataFrame:
     parsed = F.from_xml(F.col("reply"), _REPLY_SCHEMA, {"mode": "PERMISSIVE"})
     ids = F.filter(F.transform(parsed["timezone"], lambda t: t["timezoneId"]),
                    lambda v: v.isNotNull() & (F.trim(v) != ""))
-    zone = F.when(parsed["_corrupt_record"].isNull(), F.left(F.trim(ids[0]), F.lit(50)))
+    zone = F.when(parsed["_corrupt_record"].isNull(), F.left(F.trim(F.get(ids, 0)), F.lit(50)))
     return replies.select("latitude", "longitude", F.when(F.col("reply").isNotNull(), zone)
                           .alias("time_zone"))
 
