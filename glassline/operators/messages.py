@@ -116,11 +116,19 @@ def body_element_counts(parsed: DataFrame) -> DataFrame:
 
 
 def flatten_elements(parsed: DataFrame, fmt: str | None = None) -> DataFrame:
-    """One row per element of accepted bodies: ``body_id, position, queue_id, fields``."""
-    acc = parsed.filter(F.col("outcome") == ACCEPTED)
+    """One row per element of accepted bodies: ``body_id, position, queue_id, fields``.
+
+    ``elements`` is NULL unless a body is accepted, so exploding it needs no filter on
+    the outcome (a filter there would be pushed below the parse and parse twice).
+    Each body is parsed once.
+    """
+    acc = parsed
     if fmt is not None:
         acc = acc.filter(F.col("format") == fmt)
-    flat = acc.select("body_id", F.posexplode("elements").alias("position", "fields"))
+    # The outer form keeps Spark from inferring a filter on the array and pushing it
+    # below the parse; the empty rows it adds are dropped after the explode.
+    flat = (acc.select("body_id", F.posexplode_outer("elements").alias("position", "fields"))
+            .filter(F.col("position").isNotNull()))
     qid = F.col("fields")["queueid"].try_cast("bigint")
     return flat.select("body_id", F.col("position").cast("int"), qid.alias("queue_id"),
                        "fields")
