@@ -231,7 +231,6 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
 def current_queue(spark: SparkSession, out: str) -> DataFrame:
     """The latest queue version the capture stream wrote."""
     log = sinks.read_table_or_empty(spark, f"{out}/queue", schemas.QUEUE_SCHEMA)
-    latest = log.agg(F.max(F.col(sinks.PARTITION_COLUMN).cast("long")).alias("_v"))
-    return (log.crossJoin(F.broadcast(latest))
-            .filter(F.col(sinks.PARTITION_COLUMN).cast("long") == F.col("_v"))
-            .select(*schemas.QUEUE_COLUMNS))
+    version = F.col(sinks.PARTITION_COLUMN).cast("long")
+    latest = log.select(version.alias("_v")).distinct().agg(F.max("_v")).scalar()
+    return log.filter(version == latest).select(*schemas.QUEUE_COLUMNS)

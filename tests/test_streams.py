@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from glassline import schemas
@@ -16,8 +17,8 @@ from helpers import rows_of_spark
 
 def _stage(df, arrival, stage, parts=4):
     """Write ``df`` as ``parts`` files in arrival order; return writers per part."""
-    ranked = df.withColumn("_p", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(arrival)))
+    # The test tables are small; one ordered window over them is fine here.
+    ranked = df.withColumn("_p", F.ntile(parts).over(Window.orderBy(arrival)))
     return [lambda k=k: ranked.filter(F.col("_p") == k).drop("_p").coalesce(1)
             .write.mode("append").parquet(stage) for k in range(1, parts + 1)]
 
