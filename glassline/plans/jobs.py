@@ -74,14 +74,15 @@ def join_job_core(spark: SparkSession, location: str) -> DataFrame:
 
 def join_insurer_claim(spark: SparkSession, location: str) -> DataFrame:
     """Optional insurer name and claim number of every job."""
-    src = T.read_sources(spark, location)
-    return S.join_insurer_claim(src["job_documents"], src["parties"], src["claims"])
+    return S.join_insurer_claim(T.read_table(spark, location, "job_documents"),
+                                T.read_table(spark, location, "parties"),
+                                T.read_table(spark, location, "claims"))
 
 
 def attach_site_serial(spark: SparkSession, location: str) -> DataFrame:
     """The site's serial number (partner location id) on every job."""
-    src = T.read_sources(spark, location)
-    return S.attach_site_serial(src["job_documents"], src["site_settings"])
+    return S.attach_site_serial(T.read_table(spark, location, "job_documents"),
+                                T.read_table(spark, location, "site_settings"))
 
 
 def collapse_snapshot(spark: SparkSession, location: str) -> DataFrame:
