@@ -9,7 +9,7 @@ amendment's target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glassline import schemas
@@ -23,19 +23,35 @@ def generations(routed: DataFrame) -> DataFrame:
                     F.col("change_ts").alias("opened_at")))
 
 
-def open_generation_rows(routed: DataFrame, accepted: DataFrame, after: int = 0) -> DataFrame:
+def open_generation_rows(routed: DataFrame, accepted: DataFrame, after: int = 0,
+                         prior: DataFrame | None = None) -> DataFrame:
     """New queue rows: each generation's document snapshot rows, numbered by
     (opening change time, opening change id, then the queue order of the row).
 
-    Adds ``generation`` so that amendments can find their target.
+    With ``prior`` (earlier rows of the same documents, with ``opened_by`` and
+    ``gen_rank``), a generation already in the queue keeps its ids, so ids that have
+    reached the partner never change; only new generations take ids after ``after``.
+    Adds ``generation``, ``opened_by`` and ``gen_rank`` (row within the generation).
     """
     gens = generations(routed)
-    rows = gens.join(accepted.select(*schemas.SNAPSHOT_COLUMNS), "document_guid")
+    in_gen = Window.partitionBy("document_guid", "opened_by").orderBy(
+        *Q.queue_order(schemas.SNAPSHOT_COLUMNS))
+    rows = (gens.join(accepted.select(*schemas.SNAPSHOT_COLUMNS), "document_guid")
+            .withColumn("gen_rank", F.row_number().over(in_gen)))
     order = ([F.col("opened_at").asc(), F.col("opened_by").asc()]
              + Q.queue_order(schemas.SNAPSHOT_COLUMNS))
-    numbered = Q.assign_sequential_ids(rows, order, after)
-    return (Q.finish_queue_rows(numbered.drop("opened_by"), F.col("opened_at"))
-            .join(numbered.select("queue_id", "generation"), "queue_id"))
+    if prior is None:
+        numbered = Q.assign_sequential_ids(rows, order, after)
+    else:
+        keys = ["document_guid", "opened_by", "gen_rank"]
+        known = rows.join(prior.select(*keys, "queue_id"), keys, "left")
+        kept = known.filter(F.col("queue_id").isNotNull())
+        fresh = Q.assign_sequential_ids(known.filter(F.col("queue_id").isNull())
+                                        .drop("queue_id"), order, after)
+        numbered = kept.unionByName(fresh)
+    return (Q.finish_queue_rows(numbered, F.col("opened_at"))
+            .join(numbered.select("queue_id", "generation", "opened_by", "gen_rank"),
+                  "queue_id"))
 
 
 def amendments(routed: DataFrame, opened: DataFrame) -> DataFrame:
@@ -57,9 +73,10 @@ def amendments(routed: DataFrame, opened: DataFrame) -> DataFrame:
 
 
 def capture_queue(routed: DataFrame, accepted: DataFrame, after: int = 0,
-                  legacy: bool = False) -> DataFrame:
-    """The queue that routed changes leave, starting from an empty queue."""
-    opened = open_generation_rows(routed, accepted, after).persist()
+                  legacy: bool = False, prior: DataFrame | None = None) -> DataFrame:
+    """The queue rows that routed changes leave (from an empty queue, or keeping the
+    ids of ``prior`` rows), with ``opened_by`` and ``gen_rank`` for later increments."""
+    opened = open_generation_rows(routed, accepted, after, prior).persist()
     amended = Q.amend_queue(opened.drop("generation"), amendments(routed, opened),
                             legacy=legacy)
-    return amended.select(*schemas.QUEUE_COLUMNS)
+    return amended.select(*schemas.QUEUE_COLUMNS, "opened_by", "gen_rank")

@@ -458,13 +458,16 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
                          touches: DataFrame, out: str, version: str | int,
                          threshold: int = 1, after: int = 0,
                          database: str = S.DEFAULT_DATABASE,
-                         zones: DataFrame | None = None) -> DataFrame:
-    """Rebuild the queue from ``changes`` and write it as version ``version`` of
-    ``out/queue``; snapshot rows that break the queue rules go to ``out/quarantine``.
+                         zones: DataFrame | None = None,
+                         prior: DataFrame | None = None) -> DataFrame:
+    """Queue rows for the documents ``changes`` touch, written as version ``version``
+    of ``out/queue``; snapshot rows that break the queue rules go to
+    ``out/quarantine``, and the documents handled to ``out/documents``.
 
     Detect, resolve, route (debounce), snapshot the changed documents from the current
-    tables, validate, number, amend, optionally add time zones, write. Returns the
-    written queue, read back.
+    tables, validate, number (keeping ``prior`` rows' ids), amend, optionally add time
+    zones, write. ``changes`` must hold every change of the installations it names.
+    Returns the written rows, read back (with ``opened_by`` and ``gen_rank``).
     """
     from glassline.operators import capture as K
     from glassline.operators import timezones as TZ
@@ -480,19 +483,21 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
         Q.validate_rows(S.promise_snapshot(src, documents=docs, database=database)),
         fresh_work_path(spark, "validated"))
     accepted, rejected = Q.split_valid(validated)
-    queue = K.capture_queue(routed, accepted, after)
+    queue = K.capture_queue(routed, accepted, after, prior=prior)
     if zones is not None:
         queue = TZ.enrich_timezone(queue, zones)[0]
     sinks.write_partition(queue, f"{out}/queue", version)
     sinks.write_partition(rejected, f"{out}/quarantine", version)
-    return sinks.read_partition(spark, f"{out}/queue", version, schemas.QUEUE_SCHEMA)
+    sinks.write_partition(docs, f"{out}/documents", version)
+    return sinks.read_partition(spark, f"{out}/queue", version)
 
 
 def replay_capture_history(spark: SparkSession, location: str, threshold: int = 1) -> DataFrame:
     """The whole queue rebuilt in one batch from the full change history."""
     out = work_path(spark, "replay", _location_tag(location))
-    return capture_from_changes(spark, location, _changes(spark, location),
+    rows = capture_from_changes(spark, location, _changes(spark, location),
                                 _touches(spark, location), out, "replay", threshold)
+    return rows.select(*schemas.QUEUE_COLUMNS)
 
 
 def amend_queue(spark: SparkSession, location: str, threshold: int = 1) -> DataFrame:

@@ -203,34 +203,59 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
                    touches_path: str, out: str, checkpoint: str, threshold: int = 1,
                    available_now: bool = True, processing_time: str | None = None,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the queue current from the installer change feed.
-
-    Each micro-batch appends its images to ``out/changes`` and rebuilds the queue
-    from every image received so far (detect, debounce, snapshot, validate, number,
-    amend), writing it as version ``batch_id`` of ``out/queue``. A replayed batch
-    rewrites its own version from the same input, so a restart changes nothing; the
-    current queue is the latest version.
+    """Keep the queue current from the installer change feed, one increment per batch.
+
+    Each micro-batch appends its images to ``out/changes`` and recomputes only the
+    documents whose installations it touched, from those installations' full change
+    history (detect, debounce, snapshot, validate, number, amend). Generations already
+    in the queue keep their ids; new ones are numbered after the largest id so far
+    (kept in the small ``out/ids`` log). The documents' rows are written as version
+    ``batch_id``; the current queue holds, per document, its latest version. A replayed
+    batch reads only versions before its own and rewrites its own, so a restart
+    changes nothing.
     """
     from glassline.plans import jobs as J
     reader = spark.readStream.schema(schemas.INSTALLER_CHANGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(changes_source)
+    ids_schema = TT.StructType([TT.StructField("max_id", TT.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_partition(T.split_change_images(batch)[0], f"{out}/changes", batch_id)
+        images = T.split_change_images(batch)[0]
+        sinks.write_partition(images, f"{out}/changes", batch_id)
+        touched = images.select("installation_guid").distinct()
         log = sinks.read_table_or_empty(spark, f"{out}/changes", schemas.INSTALLER_CHANGES)
-        seen = (log.filter(F.col(sinks.PARTITION_COLUMN).cast("long") <= batch_id)
-                .drop(sinks.PARTITION_COLUMN).dropDuplicates())
+        history = (log.filter(F.col(sinks.PARTITION_COLUMN).cast("long") <= batch_id)
+                   .drop(sinks.PARTITION_COLUMN)
+                   .join(touched, "installation_guid", "left_semi").dropDuplicates())
+        prior = _current_rows(spark, out, before=batch_id)
+        ids = _batch_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), batch_id)
+        after = ids.agg(F.max("max_id")).first()[0] or 0
         touches = T.read_installation_touches(spark, touches_path)
-        J.capture_from_changes(spark, location, seen, touches, out, batch_id, threshold)
+        written = J.capture_from_changes(spark, location, history, touches, out, batch_id,
+                                         threshold, after=after, prior=prior)
+        top = written.agg(F.max("queue_id").alias("m")).first()["m"]
+        sinks.write_partition(spark.createDataFrame([(max(top or 0, after),)], ids_schema),
+                              f"{out}/ids", batch_id)
 
     return _start(feed, handle, checkpoint, available_now, processing_time, "capture_queue")
 
 
-def current_queue(spark: SparkSession, out: str) -> DataFrame:
-    """The latest queue version the capture stream wrote."""
-    log = sinks.read_table_or_empty(spark, f"{out}/queue", schemas.QUEUE_SCHEMA)
+def _current_rows(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    doc_schema = TT.StructType([TT.StructField("document_guid", TT.StringType())])
+    docs = sinks.read_table_or_empty(spark, f"{out}/documents", doc_schema)
+    row_schema = TT.StructType(schemas.QUEUE_SCHEMA.fields + [
+        TT.StructField("opened_by", TT.LongType()), TT.StructField("gen_rank", TT.IntegerType())])
+    rows = sinks.read_table_or_empty(spark, f"{out}/queue", row_schema)
+    if before is not None:
+        docs, rows = _batch_before(docs, before), _batch_before(rows, before)
     version = F.col(sinks.PARTITION_COLUMN).cast("long")
-    latest = log.select(version.alias("_v")).distinct().agg(F.max("_v")).scalar()
-    return log.filter(version == latest).select(*schemas.QUEUE_COLUMNS)
+    latest = docs.groupBy("document_guid").agg(F.max(version).alias("_v"))
+    return (rows.withColumn("_v", version).join(latest, ["document_guid", "_v"], "left_semi")
+            .drop("_v", sinks.PARTITION_COLUMN))
+
+
+def current_queue(spark: SparkSession, out: str) -> DataFrame:
+    """The queue the capture stream leaves: each document's latest version."""
+    return _current_rows(spark, out).select(*schemas.QUEUE_COLUMNS)
