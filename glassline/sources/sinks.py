@@ -61,3 +61,48 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+BUCKET_COLUMN = "key_bucket"
+DEFAULT_BUCKETS = 256
+
+
+def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS):
+    """Hash bucket of a key column, used to lay out keyed logs."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, batch_id: str | int, key: str,
+                   buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace micro-batch ``batch_id`` of a log laid out by hash bucket of ``key``.
+
+    Readers that need only some keys read only their buckets (partition pruning).
+    """
+    (df.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+     .withColumn(PARTITION_COLUMN, F.lit(str(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN, PARTITION_COLUMN).parquet(path))
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, keys: DataFrame,
+                 key: str, up_to_batch: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rows of a bucketed log for the given keys, from micro-batches up to ``up_to_batch``.
+
+    The touched buckets (at most ``buckets`` small integers) are the only values brought
+    to the driver; they become a partition filter, so untouched buckets are not read.
+    """
+    touched = [r[0] for r in keys.select(key_bucket(key, buckets).alias("b")).distinct()
+               .collect()]
+    full = T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType()),
+                                         T.StructField(PARTITION_COLUMN, T.StringType())])
+    try:
+        log = spark.read.schema(full).parquet(path)
+        log.schema
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    return (log.filter(F.col(BUCKET_COLUMN).isin(touched)
+                       & (F.col(PARTITION_COLUMN).cast("long") <= up_to_batch))
+            .drop(BUCKET_COLUMN, PARTITION_COLUMN)
+            .join(keys, key, "left_semi"))

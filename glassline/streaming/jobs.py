@@ -91,8 +91,9 @@ def stream_detect_changes(spark: SparkSession, changes_source: str, out: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Detect primary-installer changes as images arrive, in any order and any delay.
 
-    Each micro-batch appends its images to ``out/images``; for every (change,
-    installation) it touched it re-pairs all images seen so far and writes that key's
+    Each micro-batch appends its images to ``out/images`` (laid out by hash bucket of
+    the change id, so a batch reads back only the buckets it touched); for every
+    (change, installation) it touched it re-pairs all images seen so far and writes that key's
     full set of detected pairs (possibly none) as a new version to ``out/detected`` and
     the key itself to ``out/keys``. The current result keeps, per key, the latest
     version, so a pair judged before its before-image arrived is replaced, not kept.
@@ -104,11 +105,11 @@ def stream_detect_changes(spark: SparkSession, changes_source: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         images = T.split_change_images(batch)[0]
-        sinks.write_partition(images, f"{out}/images", batch_id)
+        sinks.write_bucketed(images, f"{out}/images", batch_id, "change_id")
         keys = images.select("change_id", "installation_guid").distinct()
-        history = sinks.read_table_or_empty(spark, f"{out}/images", schemas.INSTALLER_CHANGES)
-        history = (history.filter(F.col(sinks.PARTITION_COLUMN).cast("long") <= batch_id)
-                   .drop(sinks.PARTITION_COLUMN)
+        history = (sinks.read_buckets(spark, f"{out}/images", schemas.INSTALLER_CHANGES,
+                                      keys.select("change_id").distinct(), "change_id",
+                                      batch_id)
                    .join(keys, ["change_id", "installation_guid"], "left_semi")
                    .dropDuplicates())
         detected = CH.detect_changes(CH.pair_change_images(history))
@@ -205,8 +206,9 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the queue current from the installer change feed, one increment per batch.
 
-    Each micro-batch appends its images to ``out/changes`` and recomputes only the
-    documents whose installations it touched, from those installations' full change
+    Each micro-batch appends its images to ``out/changes`` (laid out by hash bucket of
+    the installation, so a batch reads back only the buckets it touched) and
+    recomputes only the documents whose installations it touched, from those installations' full change
     history (detect, debounce, snapshot, validate, number, amend). Generations already
     in the queue keep their ids; new ones are numbered after the largest id so far
     (kept in the small ``out/ids`` log). The documents' rows are written as version
@@ -223,12 +225,10 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         images = T.split_change_images(batch)[0]
-        sinks.write_partition(images, f"{out}/changes", batch_id)
+        sinks.write_bucketed(images, f"{out}/changes", batch_id, "installation_guid")
         touched = images.select("installation_guid").distinct()
-        log = sinks.read_table_or_empty(spark, f"{out}/changes", schemas.INSTALLER_CHANGES)
-        history = (log.filter(F.col(sinks.PARTITION_COLUMN).cast("long") <= batch_id)
-                   .drop(sinks.PARTITION_COLUMN)
-                   .join(touched, "installation_guid", "left_semi").dropDuplicates())
+        history = sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES,
+                                     touched, "installation_guid", batch_id).dropDuplicates()
         prior = _current_rows(spark, out, before=batch_id)
         ids = _batch_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), batch_id)
         after = ids.agg(F.max("max_id")).first()[0] or 0

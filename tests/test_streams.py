@@ -67,8 +67,9 @@ def test_detect_stream_equals_batch_and_replay_is_harmless(spark, sf_small):
     log = spark.read.parquet(f"{out}/images")
     last = log.agg(F.max(F.col("batch_id").cast("long"))).first()[0]
     from glassline.sources import sinks
-    replayed = log.filter(F.col("batch_id").cast("long") == last).drop("batch_id")
-    sinks.write_partition(replayed, f"{out}/images", last)
+    replayed = (log.filter(F.col("batch_id").cast("long") == last)
+                .drop("batch_id", sinks.BUCKET_COLUMN))
+    sinks.write_bucketed(replayed, f"{out}/images", last, "change_id")
     assert _same(S.current_detected_changes(spark, out), expected)
 
 
@@ -95,3 +96,28 @@ def test_ingest_stream_equals_one_batch_run(spark, sf_small):
     rejected = jobs.screen_posted_bodies(spark, sf_small).filter("outcome = 'rejected'")
     assert sorted(r.body_id for r in quarantined.collect()) == \
         sorted(r.body_id for r in rejected.collect())
+
+
+def test_capture_stream_equals_history_replay(spark, sf_small):
+    raw = spark.read.schema(schemas.INSTALLER_CHANGES).parquet(
+        T.table_path(sf_small, "installer_changes"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage, out, ckpt = (os.path.join(base, n) for n in ("stage", "out", "ckpt"))
+    writers = _stage(raw, "captured_at", stage, parts=3)
+    touches = T.table_path(sf_small, "installation_touches")
+    writers[0]()
+    S.run_to_completion(S.stream_capture(spark, sf_small, stage, touches, out, ckpt,
+                                         max_files_per_trigger=1))
+    for w in writers[1:]:
+        w()
+    S.run_to_completion(S.stream_capture(spark, sf_small, stage, touches, out, ckpt,
+                                         max_files_per_trigger=1))
+    streamed = S.current_queue(spark, out)
+    replayed = jobs.capture_from_changes(
+        spark, sf_small, T.read_installer_changes(spark, T.table_path(sf_small,
+                                                                      "installer_changes")),
+        T.read_installation_touches(spark, touches), os.path.join(base, "replay"), "all")
+    cols = [c for c in schemas.QUEUE_COLUMNS if c not in ("queue_id", "promise_id")]
+    assert _same(streamed.select(*cols), replayed.select(*cols))
+    ids = [r.queue_id for r in streamed.select("queue_id").collect()]
+    assert len(ids) == len(set(ids))
