@@ -145,7 +145,8 @@ def stream_ingest(spark: SparkSession, bodies_source: str, out: str, checkpoint:
     Per micro-batch: drop body ids already handled by an earlier batch (retries and
     repeats add nothing), screen and parse the rest, write rejected bodies with their
     reason to ``out/quarantine``, and write one pending request per body chunk, with
-    its nested elements, to ``out/requests``. Handled body ids go to ``out/seen``.
+    its nested elements, to ``out/requests``. Handled body ids go to ``out/seen``,
+    laid out by hash bucket so a batch looks up only the buckets of its own ids.
     """
     reader = spark.readStream.schema(schemas.POSTED_BODIES)
     if max_files_per_trigger:
@@ -155,8 +156,9 @@ def stream_ingest(spark: SparkSession, bodies_source: str, out: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen_schema = TT.StructType([TT.StructField("body_id", TT.LongType()),
                                      TT.StructField("outcome", TT.StringType())])
-        seen = _batch_before(sinks.read_table_or_empty(spark, f"{out}/seen", seen_schema),
-                             batch_id)
+        ids = batch.select("body_id").distinct()
+        seen = sinks.read_buckets(spark, f"{out}/seen", seen_schema, ids, "body_id",
+                                  batch_id - 1)
         fresh = batch.join(seen.select("body_id"), "body_id", "left_anti")
         parsed = M.parse_bodies(fresh).persist()
         try:
@@ -164,7 +166,8 @@ def stream_ingest(spark: SparkSession, bodies_source: str, out: str, checkpoint:
             elements = M.nest_elements(M.conform_types(M.flatten_elements(parsed)), legacy)
             requests = M.assemble_requests(elements, "body_id", max_elements)
             sinks.write_partition(requests, f"{out}/requests", batch_id)
-            sinks.write_partition(parsed.select("body_id", "outcome"), f"{out}/seen", batch_id)
+            sinks.write_bucketed(parsed.select("body_id", "outcome"), f"{out}/seen", batch_id,
+                                 "body_id")
         finally:
             parsed.unpersist()
 
@@ -259,3 +262,36 @@ def _current_rows(spark: SparkSession, out: str, before: int | None = None) -> D
 def current_queue(spark: SparkSession, out: str) -> DataFrame:
     """The queue the capture stream leaves: each document's latest version."""
     return _current_rows(spark, out).select(*schemas.QUEUE_COLUMNS)
+
+
+# ---------------------------------------------------------------- outbox delivery
+
+STATUS_SCHEMA = TT.StructType([TT.StructField("request_id", TT.StringType()),
+                               TT.StructField("request_status", TT.IntegerType())])
+
+
+def current_outbox(spark: SparkSession, out: str) -> DataFrame:
+    """Stored requests with their latest status (pending when never settled)."""
+    requests = stored_requests(spark, out)
+    log = sinks.read_table_or_empty(spark, f"{out}/status", STATUS_SCHEMA)
+    version = F.col(sinks.PARTITION_COLUMN).cast("long")
+    latest = (log.groupBy("request_id")
+              .agg(F.max_by("request_status", version).alias("_status")))
+    return (requests.join(latest, "request_id", "left")
+            .withColumn("request_status", F.coalesce("_status", "request_status"))
+            .drop("_status"))
+
+
+def deliver_round(spark: SparkSession, out: str, transport, attempt_id: int,
+                  access_key: str, namespace: str | None = None) -> DataFrame:
+    """One delivery round over the current outbox: send every pending request, write
+    the replies (``out/replies``) and then the settled statuses (``out/status``) under
+    ``attempt_id``. Run it at start-up and on a schedule (every 30 seconds); an
+    unanswered request stays pending and is sent again next round. Rerunning an
+    attempt id replaces its own output."""
+    from glassline.plans import jobs as J
+    settled = J.deliver_pending(spark, current_outbox(spark, out), transport, out,
+                                attempt_id, access_key, namespace)
+    sinks.write_partition(settled.select("request_id", "request_status"),
+                          f"{out}/status", attempt_id)
+    return current_outbox(spark, out).drop("elements")

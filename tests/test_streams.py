@@ -121,3 +121,27 @@ def test_capture_stream_equals_history_replay(spark, sf_small):
     assert _same(streamed.select(*cols), replayed.select(*cols))
     ids = [r.queue_id for r in streamed.select("queue_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_delivery_rounds_retry_only_pending(spark, sf_small):
+    class _Answers:
+        """A made-up partner for the test: accepts some requests, silent otherwise."""
+
+        def send(self, request_id, body):
+            return ("<ResultCode>1</ResultCode>", None) if int(request_id[-1], 16) % 2 \
+                else (None, None)
+
+    raw = spark.read.schema(schemas.POSTED_BODIES).parquet(
+        T.table_path(sf_small, "posted_bodies"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage, out, ckpt = (os.path.join(base, n) for n in ("stage", "out", "ckpt"))
+    raw.write.parquet(stage)
+    S.run_to_completion(S.stream_ingest(spark, stage, out, ckpt))
+    first = {r.request_id: r.request_status
+             for r in S.deliver_round(spark, out, _Answers(), 0, "k").collect()}
+    assert set(first.values()) <= {0, 2}
+    second = {r.request_id: r.request_status
+              for r in S.deliver_round(spark, out, _Answers(), 1, "k").collect()}
+    assert second == first
+    sent_again = spark.read.parquet(f"{out}/replies").filter("batch_id = '1'").count()
+    assert sent_again == sum(1 for v in first.values() if v == 0)
