@@ -153,10 +153,6 @@ def new_update_times(changes: DataFrame) -> DataFrame:
             .agg(F.max("last_updated").alias("new_updated")))
 
 
-ROUTE_COLUMNS = ["document_guid", "change_id", "change_ts", "prior_touch", "new_updated",
-                 "gap", "action", "generation"]
-
-
 def route_changes(resolved: DataFrame, changes: DataFrame, touches: DataFrame,
                   threshold: int = 1, legacy: bool = False,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

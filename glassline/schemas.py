@@ -126,7 +126,3 @@ FLAT_TAGS = {
     "submission_result": "SubmissionResult", "last_updated": "LastUpdated",
 }
 FLAT_COLUMNS = list(FLAT_TAGS)
-
-# Element columns after typing: the flat columns with their queue types.
-_QUEUE_TYPES = dict(QUEUE_FIELDS)
-ELEMENT_FIELDS = [(c, _QUEUE_TYPES[c]) for c in FLAT_COLUMNS if c != "queue_id"]

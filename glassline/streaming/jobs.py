@@ -193,14 +193,6 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: int = 1800) -> Non
         raise RuntimeError(str(query.exception()))
 
 
-def latest_versions(df: DataFrame, key: list[str], version: str) -> DataFrame:
-    """Rows of the greatest ``version`` per key (an aggregate, not a window)."""
-    latest = df.groupBy(*key).agg(F.max(version).alias("_latest"))
-    return (df.join(latest, key).filter(F.col(version) == F.col("_latest")).drop("_latest"))
-
-
-
-
 # ---------------------------------------------------------------- queue capture
 
 def stream_capture(spark: SparkSession, location: str, changes_source: str,
