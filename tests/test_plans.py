@@ -26,3 +26,10 @@ def test_snapshot_for_document_pushes_the_filter_to_the_scan(spark, sf_small):
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.appointment_times(spark, sf_small))
     assert "is_issue_with_part" not in plan and "install_time" in plan
+
+
+def test_routing_never_funnels_into_one_task(spark, sf_small):
+    plan = _plan(jobs.route_changes(spark, sf_small))
+    assert "SinglePartition" not in plan
+    snapshot = _plan(jobs.promise_snapshot(spark, sf_small))
+    assert "Window" not in snapshot
