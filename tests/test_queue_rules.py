@@ -137,3 +137,28 @@ def test_sequential_ids_do_not_depend_on_partitioning(spark, values, parts):
     expected = [(v, t, 11 + i) for i, (v, t) in enumerate(sorted((v, i) for i, v in
                                                                  enumerate(values)))]
     assert got == expected
+
+
+def test_latest_row_per_document_breaks_ties_by_queue_id(spark):
+    t = dt.datetime(2024, 5, 1, 12, 0)
+    queue = spark.createDataFrame([(1, "D1", t, 2), (2, "D1", t, 3), (3, "D1", t -
+                                   dt.timedelta(hours=1), 0), (4, "D2", None, 0)],
+                                  "queue_id long, document_guid string, "
+                                  "last_updated timestamp_ntz, submission_result int")
+    got = {r.document_guid: r.queue_id for r in Q.latest_per_document(queue).collect()}
+    assert got == {"D1": 2, "D2": 4}
+
+
+def test_customer_type_flags(spark):
+    from glassline.operators import snapshot as SN
+    docs = spark.createDataFrame([("D1", "C1", "N1"), ("D2", "C2", None), ("D3", "C3", "N2")],
+                                 "document_guid string, customer_guid string, "
+                                 "insurer_guid string")
+    parties = spark.createDataFrame([("C1", "T1"), ("C2", "T2"), ("C3", None), ("N1", "T3"),
+                                     ("N2", "T4")], "party_guid string, type_guid string")
+    # Made-up type codes for the test: 1 and 4 are customers, 2 and 3 insurers.
+    types = spark.createDataFrame([("T1", 1), ("T2", 2), ("T3", 3), ("T4", 4)],
+                                  "type_guid string, treat_as int")
+    got = {r.document_guid: (r.customer_is_customer, r.insurer_is_insurer)
+           for r in SN.join_customer_types(docs, parties, types).collect()}
+    assert got == {"D1": (True, True), "D2": (False, False), "D3": (False, False)}
