@@ -79,6 +79,13 @@ def work_status(is_unable_to_complete: Column | str) -> Column:
             .otherwise("COMPLETABLE"))
 
 
+def decode_job_status(is_issue_with_part: Column | str,
+                      is_unable_to_complete: Column | str) -> Column:
+    """``struct<parts, work>`` status words of an installation's two issue flags."""
+    return F.struct(parts_status(is_issue_with_part).alias("parts"),
+                    work_status(is_unable_to_complete).alias("work"))
+
+
 def promise_id(location_id: Column | str, document_number: Column | str,
                queue_id: Column | str) -> Column:
     """``location_document_NNNNNN`` with the queue id's last six digits, zero-padded.

@@ -134,6 +134,22 @@ def flatten_elements(parsed: DataFrame, fmt: str | None = None) -> DataFrame:
                        "fields")
 
 
+def ingest_xml(bodies: DataFrame) -> DataFrame:
+    """Elements of accepted flat-XML bodies, one row each, in body order."""
+    return flatten_elements(parse_bodies(bodies), "xml")
+
+
+def ingest_json(bodies: DataFrame) -> DataFrame:
+    """Elements of accepted JSON bodies, one row each, in list order."""
+    return flatten_elements(parse_bodies(bodies), "json")
+
+
+def count_batches(df: DataFrame, batch_key: str) -> DataFrame:
+    """Rows per batch: ``batch_key, elements``. An empty batch has no row, so it is
+    never sent."""
+    return df.groupBy(batch_key).agg(F.count(F.lit(1)).alias("elements"))
+
+
 # Declared element columns after typing, in order.
 CONFORMED_COLUMNS = ([c for c in schemas.SNAPSHOT_COLUMNS if c not in ("latitude", "longitude")]
                      + ["time_zone", "promise_id", "last_updated"])
@@ -193,16 +209,21 @@ def nest_element(legacy: bool = False) -> Column:
                  F.col("employee_email").alias("Email"),
                  C.digits_only("employee_phone").alias("MobilePhone")).alias("Employee"),
         F.struct(*customer).alias("Customer"),
-        F.struct(F.col("promise_id").alias("ID"),
-                 F.col("promise_ins_name").alias("ThirdPartyName"),
-                 F.col("promise_claim_no").alias("ThirdPartyID"),
-                 F.col("date_quoted").alias("DateQuoted"),
-                 F.col("date_appointment").alias("DateAppointment"),
-                 C.parts_status("is_issue_with_part").alias("PartsStatus"),
-                 C.work_status("is_unable_to_complete_install").alias("WorkStatus"),
-                 F.col("date_completed").alias("DateCompleted"),
-                 F.col("vehicle_make").alias("VehicleMake"),
-                 F.col("delete_flag").alias("DeleteFlag")).alias("Promise"))
+        _promise(C.decode_job_status("is_issue_with_part",
+                                     "is_unable_to_complete_install")).alias("Promise"))
+
+
+def _promise(status: Column) -> Column:
+    return F.struct(F.col("promise_id").alias("ID"),
+                    F.col("promise_ins_name").alias("ThirdPartyName"),
+                    F.col("promise_claim_no").alias("ThirdPartyID"),
+                    F.col("date_quoted").alias("DateQuoted"),
+                    F.col("date_appointment").alias("DateAppointment"),
+                    status["parts"].alias("PartsStatus"),
+                    status["work"].alias("WorkStatus"),
+                    F.col("date_completed").alias("DateCompleted"),
+                    F.col("vehicle_make").alias("VehicleMake"),
+                    F.col("delete_flag").alias("DeleteFlag"))
 
 
 def nest_elements(conformed: DataFrame, legacy: bool = False) -> DataFrame:

@@ -112,11 +112,16 @@ def finish_queue_rows(numbered: DataFrame, last_updated: Column,
     return out.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.QUEUE_COLUMNS])
 
 
+def assign_queue_ids(rows: DataFrame, after: int = 0) -> DataFrame:
+    """Queue ids ``after + 1, ...`` for snapshot rows in the queue's numbering order."""
+    return assign_sequential_ids(rows.select(*schemas.SNAPSHOT_COLUMNS),
+                                 queue_order(schemas.SNAPSHOT_COLUMNS), after)
+
+
 def number_new_rows(accepted: DataFrame, now: str, after: int = 0) -> DataFrame:
     """Queue rows for accepted snapshot rows: ids, promise ids, no zone, ``now``."""
-    numbered = assign_sequential_ids(accepted.select(*schemas.SNAPSHOT_COLUMNS),
-                                     queue_order(schemas.SNAPSHOT_COLUMNS), after)
-    return finish_queue_rows(numbered, F.lit(now).cast("timestamp_ntz"))
+    return finish_queue_rows(assign_queue_ids(accepted, after),
+                             F.lit(now).cast("timestamp_ntz"))
 
 
 def filter_pending(queue: DataFrame, status_col: str = "submission_result") -> DataFrame:

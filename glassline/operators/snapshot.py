@@ -63,10 +63,16 @@ def attach_site_serial(documents: DataFrame, settings: DataFrame) -> DataFrame:
     return documents.select("document_guid", site_serial(settings).alias("location_id"))
 
 
+def select_by_keys(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (a semi join; ``keys`` may repeat)."""
+    cols = [on] if isinstance(on, str) else on
+    return df.join(keys.select(*cols), cols, "left_semi")
+
+
 def _restrict(docs: DataFrame, documents: DataFrame | None) -> DataFrame:
     if documents is None:
         return docs
-    return docs.join(documents.select("document_guid").distinct(), "document_guid", "left_semi")
+    return select_by_keys(docs, documents, "document_guid")
 
 
 def _lookups(src: dict[str, DataFrame], max_broadcast_rows: int) -> dict[str, DataFrame]:

@@ -218,7 +218,7 @@ def backfill_queue_to(spark: SparkSession, location: str, out: str,
     accepted, rejected = Q.split_valid(validated)
     rows = Q.number_new_rows(accepted, now, after)
     load_id = f"backfill-{after}-{now.replace(' ', 'T').replace(':', '')}"
-    sinks.write_partition(rows, f"{out}/queue", load_id)
+    sinks.append_queue(rows, f"{out}/queue", load_id)
     sinks.write_partition(rejected, f"{out}/quarantine", load_id)
     return sinks.read_partition(spark, f"{out}/queue", load_id, schemas.QUEUE_SCHEMA)
 
@@ -486,7 +486,7 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
     queue = K.capture_queue(routed, accepted, after, prior=prior)
     if zones is not None:
         queue = TZ.enrich_timezone(queue, zones)[0]
-    sinks.write_partition(queue, f"{out}/queue", version)
+    sinks.append_queue(queue, f"{out}/queue", version)
     sinks.write_partition(rejected, f"{out}/quarantine", version)
     sinks.write_partition(docs, f"{out}/documents", version)
     return sinks.read_partition(spark, f"{out}/queue", version)

@@ -24,6 +24,19 @@ def write_partition(df: DataFrame, path: str, batch_id: str | int,
      .parquet(path))
 
 
+def append_queue(rows: DataFrame, path: str, batch_id: str | int) -> None:
+    """Store queue rows (queue columns in order) as batch ``batch_id`` of the queue log."""
+    from glassline import schemas
+    write_partition(rows.select(*schemas.QUEUE_COLUMNS, *[c for c in rows.columns
+                                                          if c not in schemas.QUEUE_COLUMNS]),
+                    path, batch_id)
+
+
+def append_outbox(requests: DataFrame, path: str, batch_id: str | int) -> None:
+    """Store pending requests (with their nested elements) as batch ``batch_id``."""
+    write_partition(requests, path, batch_id)
+
+
 def read_partition(spark: SparkSession, path: str, batch_id: str | int,
                    schema: T.StructType | None = None,
                    partition_col: str = PARTITION_COLUMN) -> DataFrame:

@@ -165,7 +165,7 @@ def stream_ingest(spark: SparkSession, bodies_source: str, out: str, checkpoint:
             sinks.write_partition(M.rejection_reason(parsed), f"{out}/quarantine", batch_id)
             elements = M.nest_elements(M.conform_types(M.flatten_elements(parsed)), legacy)
             requests = M.assemble_requests(elements, "body_id", max_elements)
-            sinks.write_partition(requests, f"{out}/requests", batch_id)
+            sinks.append_outbox(requests, f"{out}/requests", batch_id)
             sinks.write_bucketed(parsed.select("body_id", "outcome"), f"{out}/seen", batch_id,
                                  "body_id")
         finally:
@@ -287,3 +287,22 @@ def deliver_round(spark: SparkSession, out: str, transport, attempt_id: int,
     sinks.write_partition(settled.select("request_id", "request_status"),
                           f"{out}/status", attempt_id)
     return current_outbox(spark, out).drop("elements")
+
+
+def stream_deliver(spark: SparkSession, out: str, transport, checkpoint: str,
+                   access_key: str, namespace: str | None = None,
+                   processing_time: str = "30 seconds") -> StreamingQuery:
+    """Run a delivery round at start-up and then on every trigger (default 30 s).
+
+    A rate source supplies the ticks; its checkpoint numbers the rounds, so after a
+    restart a round that was cut off is rerun under the same id and replaces its own
+    replies and statuses.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        deliver_round(spark, out, transport, batch_id, access_key, namespace)
+
+    return (ticks.writeStream.queryName("deliver_outbox").foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=processing_time).start())

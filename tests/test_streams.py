@@ -145,3 +145,31 @@ def test_delivery_rounds_retry_only_pending(spark, sf_small):
     assert second == first
     sent_again = spark.read.parquet(f"{out}/replies").filter("batch_id = '1'").count()
     assert sent_again == sum(1 for v in first.values() if v == 0)
+
+
+def test_stream_deliver_runs_rounds_on_a_timer(spark, sf_small):
+    import time
+
+    class _Partner:
+        """A made-up partner for the test that accepts everything."""
+
+        def send(self, request_id, body):
+            return "<ResultCode>1</ResultCode>", None
+
+    raw = spark.read.schema(schemas.POSTED_BODIES).parquet(
+        T.table_path(sf_small, "posted_bodies"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage, out = os.path.join(base, "stage"), os.path.join(base, "out")
+    raw.write.parquet(stage)
+    S.run_to_completion(S.stream_ingest(spark, stage, out, os.path.join(base, "ckpt1")))
+    query = S.stream_deliver(spark, out, _Partner(), os.path.join(base, "ckpt2"), "k",
+                             processing_time="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len(query.recentProgress) < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert len(query.recentProgress) >= 2
+    statuses = {r.request_status for r in S.current_outbox(spark, out).collect()}
+    assert statuses == {2}
