@@ -20,9 +20,11 @@ from pyspark.sql import types as TT
 from pyspark.sql.streaming import StreamingQuery
 
 from glassline import schemas
+from glassline.functions import columns as C
 from glassline.operators import changes as CH
 from glassline.operators import messages as M
 from glassline.sources import sinks
+from glassline.session import fresh_work_path
 from glassline.sources import tables as T
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -306,3 +308,62 @@ def stream_deliver(spark: SparkSession, out: str, transport, checkpoint: str,
     return (ticks.writeStream.queryName("deliver_outbox").foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=processing_time).start())
+
+
+# ---------------------------------------------------------------- queue export
+
+EXPORT_STATUS_SCHEMA = TT.StructType([TT.StructField("queue_id", TT.LongType()),
+                                      TT.StructField("last_updated", TT.TimestampNTZType()),
+                                      TT.StructField("submission_result", TT.IntegerType())])
+
+
+def queue_with_export_status(spark: SparkSession, capture_out: str, export_out: str,
+                             before_round: int | None = None) -> DataFrame:
+    """The capture stream's current queue with the latest export status applied.
+
+    An export status belongs to the row version it was exported from (same
+    ``last_updated``); once the row is amended, the status no longer applies and the
+    row is pending again.
+    """
+    queue = current_queue(spark, capture_out)
+    log = sinks.read_table_or_empty(spark, f"{export_out}/status", EXPORT_STATUS_SCHEMA)
+    if before_round is not None:
+        log = _batch_before(log, before_round)
+    version = F.col(sinks.PARTITION_COLUMN).cast("long")
+    latest = (log.groupBy("queue_id", "last_updated")
+              .agg(F.max_by("submission_result", version).alias("_status")))
+    cols = queue.columns
+    return (queue.join(latest, ["queue_id", "last_updated"], "left")
+            .withColumn("submission_result", F.coalesce("_status", "submission_result"))
+            .select(*cols))
+
+
+def export_round(spark: SparkSession, capture_out: str, export_out: str, round_id: int,
+                 acks_for=None, max_elements: int = M.DEFAULT_MAX_ELEMENTS) -> DataFrame:
+    """One drain of the queue: pending rows become flat XML bodies (written to
+    ``export_out/bodies`` with the posted-body schema, where the ingest stream reads
+    them), are claimed, and are settled from each batch's acknowledgement
+    (``acks_for(batches)`` gives ``batch_key, reply``; by default the answers of our own
+    message endpoint). Statuses go to ``export_out/status`` under ``round_id``.
+    Returns the queue after the round."""
+    from glassline.operators import queueing as Q
+    from glassline.plans import jobs as J
+    acks_for = acks_for or J.receive_batches
+    queue = queue_with_export_status(spark, capture_out, export_out, before_round=round_id)
+    keyed = Q.dispatch_batch_keys(Q.filter_pending(queue), max_elements).withColumn(
+        "batch_key", F.concat_ws("@", F.lit(str(round_id)), "batch_key"))
+    batches = sinks.materialize(M.export_flat_xml(keyed, "batch_key"),
+                                fresh_work_path(spark, "export"))
+    posted = batches.select(F.abs(F.xxhash64("batch_key")).alias("body_id"),
+                            F.to_timestamp_ntz(F.regexp_extract("batch_key", "@([^#]+)#", 1),
+                                               F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+                            .alias("received_at"),
+                            F.lit("application/xml").alias("content_type"), "body")
+    sinks.write_partition(posted, f"{export_out}/bodies", round_id)
+    claims = keyed.select("queue_id", "last_updated", "batch_key")
+    acks = acks_for(batches)
+    statuses = (claims.join(acks, "batch_key", "left")
+                .select("queue_id", "last_updated",
+                        C.ack_status("reply").cast("int").alias("submission_result")))
+    sinks.write_partition(statuses, f"{export_out}/status", round_id)
+    return queue_with_export_status(spark, capture_out, export_out)

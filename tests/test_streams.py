@@ -173,3 +173,25 @@ def test_stream_deliver_runs_rounds_on_a_timer(spark, sf_small):
     assert len(query.recentProgress) >= 2
     statuses = {r.request_status for r in S.current_outbox(spark, out).collect()}
     assert statuses == {2}
+
+
+def test_capture_export_ingest_end_to_end(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage = os.path.join(base, "stage")
+    spark.read.schema(schemas.INSTALLER_CHANGES).parquet(
+        T.table_path(sf_small, "installer_changes")).write.parquet(stage)
+    capture, export, outbox = (os.path.join(base, n) for n in ("capture", "export", "outbox"))
+    S.run_to_completion(S.stream_capture(spark, sf_small, stage,
+                                         T.table_path(sf_small, "installation_touches"),
+                                         capture, os.path.join(base, "c1")))
+    queue_rows = S.current_queue(spark, capture).count()
+    after = S.export_round(spark, capture, export, 0, max_elements=25)
+    assert {r.submission_result for r in after.collect()} == {2}
+    again = S.export_round(spark, capture, export, 1, max_elements=25)
+    assert again.filter("submission_result = 0").count() == 0
+    assert spark.read.parquet(f"{export}/bodies").filter("batch_id = '1'").count() == 0
+    S.run_to_completion(S.stream_ingest(spark, f"{export}/bodies", outbox,
+                                        os.path.join(base, "c2")))
+    stored = S.stored_requests(spark, outbox)
+    assert stored.agg(F.sum("element_count")).first()[0] == queue_rows
+    assert max(r.element_count for r in stored.collect()) <= 25
