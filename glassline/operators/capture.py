@@ -76,7 +76,7 @@ def capture_queue(routed: DataFrame, accepted: DataFrame, after: int = 0,
                   legacy: bool = False, prior: DataFrame | None = None) -> DataFrame:
     """The queue rows that routed changes leave (from an empty queue, or keeping the
     ids of ``prior`` rows), with ``opened_by`` and ``gen_rank`` for later increments."""
-    opened = open_generation_rows(routed, accepted, after, prior).persist()
+    opened = open_generation_rows(routed, accepted, after, prior)
     amended = Q.amend_queue(opened.drop("generation"), amendments(routed, opened),
                             legacy=legacy)
     return amended.select(*schemas.QUEUE_COLUMNS, "opened_by", "gen_rank")
