@@ -137,6 +137,7 @@ def test_delivery_rounds_retry_only_pending(spark, sf_small):
     stage, out, ckpt = (os.path.join(base, n) for n in ("stage", "out", "ckpt"))
     raw.write.parquet(stage)
     S.run_to_completion(S.stream_ingest(spark, stage, out, ckpt))
+    # "k" is a made-up access key for the test.
     first = {r.request_id: r.request_status
              for r in S.deliver_round(spark, out, _Answers(), 0, "k").collect()}
     assert set(first.values()) <= {0, 2}
@@ -162,6 +163,7 @@ def test_stream_deliver_runs_rounds_on_a_timer(spark, sf_small):
     stage, out = os.path.join(base, "stage"), os.path.join(base, "out")
     raw.write.parquet(stage)
     S.run_to_completion(S.stream_ingest(spark, stage, out, os.path.join(base, "ckpt1")))
+    # "k" is a made-up access key for the test.
     query = S.stream_deliver(spark, out, _Partner(), os.path.join(base, "ckpt2"), "k",
                              processing_time="1 second")
     try:
