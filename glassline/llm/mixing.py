@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glassline.llm.tables import store
+
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "source") -> DataFrame:
     """Target weights that flatten the sources' sizes: ``source, weight``.
@@ -58,8 +60,10 @@ def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source_col: s
     Returns the columns of ``docs``, in an order by hash that mixes all sources; equal rows
     get equal numbers, and rows without an id share one number per source.
     """
-    steps = rates.select(F.col("source").alias("mix source"),
-                         _poisson_steps(F.col("rate")).alias("mix steps"))
+    # Once stored, the size of this table is known, and Spark sends it to the documents
+    # instead of moving them, unless there are too many sources for that.
+    steps = store(rates.select(F.col("source").alias("mix source"),
+                               _poisson_steps(F.col("rate")).alias("mix steps")), "source_rates")
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"doc.{id_col}")), 11) * 2.0 ** -53
     copies = (docs.select(F.struct("*").alias("doc"))
               .join(steps, F.col(f"doc.{source_col}").eqNullSafe(F.col("mix source")))
