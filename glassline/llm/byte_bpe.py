@@ -3,13 +3,15 @@
 A corpus repeats its words far more often than it invents new ones. Encoding therefore
 sends only the distinct words of each block of documents through a shuffle, where every
 distinct word of the corpus is encoded once, and joins the resulting ids back to the
-blocks, which are put together by position.
+blocks, which are put together by position. The blocks themselves stay where they are: they
+wait as files in the shared work folder.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,22 +22,21 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from glassline.llm.tables import store, utf8
+from glassline.llm.tables import open_folder, shared_folder, store
 
 # The split pattern that belongs to the rank files: contractions, letters, digits and other
 # characters, each with one leading space at most, and runs of white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-BLOCK_BYTES = 24 << 20
-_TOKENS_AT_ONCE = 1 << 21
+BLOCK_BYTES = 32 << 20
+_WORDS_AT_ONCE = 1 << 19
 
-# The split pattern always cuts before a space that follows a visible character, so text
-# between such spaces can be encoded on its own. These pieces are the words here. They are
-# kept without the space; the first one of a text has none and carries this mark instead,
-# which cannot end another word, as its space follows a visible character.
-_WORD_GAP = re.compile(r" (?<=\S )")
-_FIRST = "\x00 "
+# Cuts a text only where the split pattern does: contractions, letters and digits, other
+# characters, white space. Python counts four control characters as white space that are not.
+_WORDS = re.compile(r"'(?:[sdmt]|ll|ve|re)| ?[^\W_]+| ?(?:[^\w\s]|[_\x1c-\x1f])+"
+                    r"|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,54 +59,66 @@ def _unpack(data: bytes) -> list[pa.Array]:
     return pa.ipc.open_stream(data).read_next_batch().columns
 
 
-def _block_rows(block: int, ids: list, words: dict[str, int], numbers: list[np.ndarray],
-                lengths: list[int], slices: int, schema: pa.Schema) -> pa.RecordBatch:
-    """One row with a block's documents, then its distinct words, a row for each slice.
+class _Block:
+    """Documents as numbers of their words, in order of appearance."""
 
-    Documents are word numbers, stored as four planes of bytes: numbers are given in order
-    of appearance, so the planes of the high bytes are nearly constant and shrink well.
-    """
-    homes = np.fromiter((zlib.crc32(w.encode()) % slices for w in words), np.uint32, len(words))
-    by_home = defaultdict(list)
-    for word, home in zip(words, homes.tolist()):
-        by_home[home].append(word)
-    planes = np.concatenate(numbers).view(np.uint8).reshape(-1, 4).T.ravel()
-    rows = [(ids, _pack(pa.array(planes)), _pack(pa.array(homes)), -1)]
-    rows += [(None, _pack(pa.array(w)), None, home) for home, w in by_home.items()]
-    keys, data, places, slice_no = zip(*rows)
-    counts = [np.array(lengths, np.int32).tobytes(), *[None] * len(by_home)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block] * len(rows), pa.int64()), pa.array(slice_no, pa.int32()),
-         pa.array(keys, schema.field("ids").type), pa.array(counts, pa.binary()),
-         pa.array(places, pa.binary()), pa.array(data, pa.binary())], schema=schema)
-
-
-def _number_words(slices: int, schema: pa.Schema, block_bytes: int):
-    """Cut documents into blocks of about ``block_bytes`` and number each block's words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        block = TaskContext.get().partitionId() << 32
+    def __init__(self):
+        self.ids, self.lengths, self.numbers, self.size = [], [], [], 0
+        self.words: defaultdict[str, int] = defaultdict()
+        self.words.default_factory = self.words.__len__
+
+    def add(self, key, text: str) -> None:
+        found = _WORDS.findall(text)
+        self.numbers.append(np.fromiter(map(self.words.__getitem__, found), np.uint32, len(found)))
+        self.lengths.append(len(found))
+        self.ids.append(key)
+        self.size += len(text)
+
+    def write(self, files, name: str, id_type: pa.DataType, homes: np.ndarray) -> None:
+        """Write ids, lengths, the slice of each word, and the numbers as planes of bytes.
+
+        Early words are the frequent ones, so the high bytes are mostly 0 and shrink well.
+        """
+        planes = np.concatenate(self.numbers).view(np.uint8).reshape(-1, 4).T.ravel()
+        with files.open_output_stream(name) as out:
+            for column in (pa.array(self.ids, id_type), pa.array(self.lengths, pa.int64()),
+                           pa.array(homes), pa.array(planes)):
+                part = _pack(column)
+                out.write(len(part).to_bytes(8, "little") + part)
 
-        def fresh():
-            words = defaultdict()
-            words.default_factory = words.__len__
-            return [], words, [], [], 0
 
-        ids, words, numbers, lengths, size = fresh()
+def _read_block(files, name: str) -> list[pa.Array]:
+    with files.open_input_stream(name) as source:
+        return [_unpack(source.read(int.from_bytes(source.read(8), "little")))[0] for _ in range(4)]
+
+
+def _number_words(folder: str, slices: int, id_type: pa.DataType, block_bytes: int):
+    """Write blocks of documents; return their distinct words, one row per block and slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_folder(folder)
+
+        def finish(block: _Block) -> pa.RecordBatch:
+            name = uuid.uuid4().hex
+            homes = np.fromiter((zlib.crc32(w.encode()) % slices for w in block.words), np.uint32,
+                                len(block.words))
+            block.write(files, f"{root}/{name}", id_type, homes)
+            by_home = defaultdict(list, {0: []})  # a block without words has a row too
+            for word, home in zip(block.words, homes.tolist()):
+                by_home[home].append(word)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(by_home)), pa.array(by_home, pa.int32()),
+                 pa.array([_pack(pa.array(w, pa.string())) for w in by_home.values()], pa.binary())],
+                names=["block", "slice", "words"])
+
+        block = _Block()
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                pieces = _WORD_GAP.split(text or "")
-                pieces[0] += _FIRST
-                numbers.append(np.fromiter(map(words.__getitem__, pieces), np.uint32, len(pieces)))
-                ids.append(key)
-                lengths.append(len(pieces))
-                size += len(text or "")
-                if size >= block_bytes:
-                    yield _block_rows(block, ids, words, numbers, lengths, slices, schema)
-                    block += 1
-                    ids, words, numbers, lengths, size = fresh()
-        if ids:
-            yield _block_rows(block, ids, words, numbers, lengths, slices, schema)
+                block.add(key, text or "")
+                if block.size >= block_bytes:
+                    yield finish(block)
+                    block = _Block()
+        if block.ids:
+            yield finish(block)
     return run
 
 
@@ -115,18 +128,14 @@ def _encode_words(ranks: dict[bytes, int]):
         encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                     special_tokens={})
         known: dict[str, bytes] = {}
-
-        def encode(word: str) -> bytes:
-            if (found := known.get(word)) is None:
-                text = word[:-len(_FIRST)] if word.endswith(_FIRST) else " " + word
-                found = known[word] = np.array(encoder.encode_ordinary(text), np.uint32).tobytes()
-            return found
-
         for batch in batches:
             out = []
-            for data in batch["data"]:
-                found = [encode(w) for w in _unpack(data.as_py())[0].to_pylist()]
-                lengths = np.fromiter((len(x) // 4 for x in found), np.uint32, len(found))
+            for data in batch["words"]:
+                words = _unpack(data.as_py())[0].to_pylist()
+                known.update((w, np.array(encoder.encode_ordinary(w), np.uint32).tobytes())
+                             for w in words if w not in known)
+                found = [known[w] for w in words]
+                lengths = np.fromiter(map(len, found), np.uint32, len(found)) // 4
                 tokens = np.frombuffer(b"".join(found), np.uint32)
                 out.append(_pack(pa.array([lengths]), pa.array([tokens])))
             yield pa.RecordBatch.from_arrays(
@@ -135,25 +144,23 @@ def _encode_words(ranks: dict[bytes, int]):
     return run
 
 
-def _assemble(schema: pa.Schema):
+def _assemble(folder: str, schema: pa.Schema):
     """Replace the word numbers of each block by the words' token ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_folder(folder)
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, counts, places, data, slices = (
-                    batch[c][row] for c in ("ids", "lengths", "places", "data", "slices"))
-                homes = _unpack(places.as_py())[0].to_numpy()
-                found = [_unpack(s["tokens"]) for s in slices.as_py()]
-                order = np.argsort(homes, kind="stable")
+            for name, slices in zip(batch["block"], batch["slices"]):
+                ids, lengths, homes, planes = _read_block(files, f"{root}/{name}")
+                found = [_unpack(t.as_py()) for t in slices.values.field("tokens")]
                 in_order = np.concatenate([f[0].flatten().to_numpy() for f in found]).astype(np.int64)
                 tokens = np.concatenate([f[1].flatten().to_numpy() for f in found])
+                order = np.argsort(homes.to_numpy(), kind="stable")
                 length, start = np.empty_like(in_order), np.empty_like(in_order)
                 length[order] = in_order
                 start[order] = np.cumsum(in_order) - in_order
-                planes = _unpack(data.as_py())[0].to_numpy().reshape(4, -1)
-                words = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-                ends = np.cumsum(np.frombuffer(counts.as_py(), np.int32))
-                yield from _documents(ids.values, ends, words, length, start, tokens, schema)
+                words = np.ascontiguousarray(planes.to_numpy().reshape(4, -1).T).view(np.uint32).ravel()
+                yield from _documents(ids, np.cumsum(lengths.to_numpy()), words, length, start,
+                                      tokens, schema)
     return run
 
 
@@ -162,7 +169,7 @@ def _documents(ids, ends, words, length, start, tokens, schema) -> Iterator[pa.R
     first = 0
     while first < len(ends):
         begin = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, begin + _TOKENS_AT_ONCE, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, begin + _WORDS_AT_ONCE, "right")))
         own = words[begin:ends[last - 1]]
         counts = length[own]
         offsets = np.concatenate([[0], np.cumsum(counts)])
@@ -183,26 +190,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     the ids as little-endian unsigned 32-bit integers. A null or empty text has no ids. Rows
     may repeat, also with the same or no id.
     """
-    spark = docs.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    id_type = docs.schema[id_col].dataType
-    rows = T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("slice", T.IntegerType()),
-        T.StructField("ids", T.ArrayType(id_type)), T.StructField("lengths", T.BinaryType()),
-        T.StructField("places", T.BinaryType()), T.StructField("data", T.BinaryType())])
-    result = T.StructType([T.StructField(id_col, id_type),
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    result = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType),
                            T.StructField("token_ids", T.BinaryType())])
-    from pyspark.sql.pandas.types import to_arrow_schema
-    blocks = store(docs.select(F.col(id_col), F.col(text_col).alias("input text"))
-                   .mapInArrow(_number_words(slices, to_arrow_schema(rows), block_bytes), rows),
-                   "blocks")
-    encoded = (blocks.where("slice >= 0").select("block", "slice", "data")
-               .repartition(slices, "slice")
-               .mapInArrow(_encode_words(ranks), "block long, slice int, tokens binary")
+    arrow = to_arrow_schema(result)
+    folder = shared_folder(docs, "blocks")
+    words = store(docs.select(id_col, F.col(text_col).alias("input text"))
+                  .mapInArrow(_number_words(folder, slices, arrow.field(0).type, block_bytes),
+                              "block string, slice int, words binary"), "block_words")
+    encoded = (words.repartition(slices, "slice")
+               .mapInArrow(_encode_words(ranks), "block string, slice int, tokens binary")
                .groupBy("block")
                .agg(F.sort_array(F.collect_list(F.struct("slice", "tokens"))).alias("slices")))
-    return (blocks.where("slice < 0").drop("slice").join(encoded, "block")
-            .mapInArrow(_assemble(to_arrow_schema(result)), result))
+    return encoded.mapInArrow(_assemble(folder, arrow), result)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
@@ -224,8 +224,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
         def spell(ids: bytes) -> bytes:
             tokens = np.frombuffer(ids, "<u4")
-            parts = (table.take(pa.array(tokens[i:i + _TOKENS_AT_ONCE])).buffers()[2]
-                     for i in range(0, len(tokens), _TOKENS_AT_ONCE))
+            parts = (table.take(pa.array(tokens[i:i + _WORDS_AT_ONCE])).buffers()[2]
+                     for i in range(0, len(tokens), _WORDS_AT_ONCE))
             return b"".join(p.to_pybytes() for p in parts)
 
         for batch in batches:

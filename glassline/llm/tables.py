@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shared_folder(df: DataFrame, name: str) -> str:
+    """The address of a new folder in the shared work folder, for files that tasks write."""
+    path = fresh_work_path(df.sparkSession, "llm", name)
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
+def open_folder(address: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of an address and the path of the folder in it, made if it is missing."""
+    files, root = pafs.FileSystem.from_uri(address)
+    files.create_dir(root, recursive=True)
+    return files, root
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null counts as empty."""
     return column.fill_null("").cast(pa.binary()).to_pylist()

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glassline.llm.tables import store
-from glassline.session import fresh_work_path
+from glassline.llm.tables import open_folder, shared_folder, store
 
 _MAX_WORDS = 1 << 20
 _IDS_AT_ONCE = 1 << 22
@@ -57,8 +56,7 @@ def _write_files(folder: str, tokenizer: str, end_id: int, width: str):
         if first is None:
             return
         encode = _word_encoder(tokenizer)
-        files, root = pafs.FileSystem.from_uri(folder)
-        files.create_dir(root, recursive=True)
+        files, root = open_folder(folder)
         # Another attempt at this task writes other files, and the manifest lists only those
         # of the attempt that succeeded.
         name = f"{root}/{part:06d}-{uuid.uuid4().hex}"
@@ -89,6 +87,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
                       text_col: str = "text", folder: str | None = None) -> DataFrame:
     """Encode all texts and write them to ``folder``, a new one in the work folder by default.
 
+    A folder is given as an address with its scheme, such as ``file:///data/tokens``.
+
     ``tokenizer`` is the JSON text of a tokenizer whose words do not depend on the white space
     around them; special tokens are not added, but every document ends with ``end_id``. The
     folder must be one that all executors reach. A null or empty text has only ``end_id``.
@@ -97,9 +97,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
     Returns the manifest, in order: ``part, folder, file, width`` (of an id, as numpy names
     it), ``documents, tokens`` (in the file), ``base`` (ids in all files before it).
     """
-    spark = docs.sparkSession
-    folder = folder or fresh_work_path(spark, "llm", "token_files")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = folder or shared_folder(docs, "token_files")
     model = json.loads(tokenizer)
     largest = max([end_id, *model["model"]["vocab"].values(),
                    *[t["id"] for t in model.get("added_tokens", [])]])
@@ -124,7 +122,7 @@ def read_token_files(manifest: DataFrame, id_type: T.DataType, id_col: str = "do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                files, root = pafs.FileSystem.from_uri(row["folder"])
+                files, root = open_folder(row["folder"])
                 name = f"{root}/{row['file']}"
                 with files.open_input_file(f"{name}.offsets") as f:
                     offsets = np.frombuffer(f.read(), "<u8").astype(np.int64)
