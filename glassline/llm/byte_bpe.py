@@ -32,6 +32,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 BLOCK_BYTES = 32 << 20
 _WORDS_AT_ONCE = 1 << 19
+_TEXTS_AT_ONCE = 1000
 
 # Cuts a text only where the split pattern does: contractions, letters and digits, other
 # characters, white space. Python counts four control characters as white space that are not.
@@ -75,21 +76,23 @@ class _Block:
         self.size += len(text)
 
     def write(self, files, name: str, id_type: pa.DataType, homes: np.ndarray) -> None:
-        """Write ids, lengths, the slice of each word, and the numbers as planes of bytes.
+        """Write ids, lengths, the slice of each word, and the numbers byte by byte.
 
         Early words are the frequent ones, so the high bytes are mostly 0 and shrink well.
         """
-        planes = np.concatenate(self.numbers).view(np.uint8).reshape(-1, 4).T.ravel()
+        numbers = np.concatenate(self.numbers)
+        self.numbers = []
+        columns = [pa.array(self.ids, id_type), pa.array(self.lengths, pa.int64()), pa.array(homes)]
         with files.open_output_stream(name) as out:
-            for column in (pa.array(self.ids, id_type), pa.array(self.lengths, pa.int64()),
-                           pa.array(homes), pa.array(planes)):
+            for column in (*columns, *(pa.array((numbers >> np.uint32(8 * i)).astype(np.uint8))
+                                       for i in range(4))):
                 part = _pack(column)
                 out.write(len(part).to_bytes(8, "little") + part)
 
 
 def _read_block(files, name: str) -> list[pa.Array]:
     with files.open_input_stream(name) as source:
-        return [_unpack(source.read(int.from_bytes(source.read(8), "little")))[0] for _ in range(4)]
+        return [_unpack(source.read(int.from_bytes(source.read(8), "little")))[0] for _ in range(7)]
 
 
 def _number_words(folder: str, slices: int, id_type: pa.DataType, block_bytes: int):
@@ -112,13 +115,14 @@ def _number_words(folder: str, slices: int, id_type: pa.DataType, block_bytes: i
 
         block = _Block()
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                block.add(key, text or "")
+            for key, text in zip(batch.column(0), batch.column(1)):
+                block.add(key.as_py(), text.as_py() or "")
                 if block.size >= block_bytes:
                     yield finish(block)
                     block = _Block()
         if block.ids:
             yield finish(block)
+        pa.default_memory_pool().release_unused()
     return run
 
 
@@ -150,7 +154,7 @@ def _assemble(folder: str, schema: pa.Schema):
         files, root = open_folder(folder)
         for batch in batches:
             for name, slices in zip(batch["block"], batch["slices"]):
-                ids, lengths, homes, planes = _read_block(files, f"{root}/{name}")
+                ids, lengths, homes, *planes = _read_block(files, f"{root}/{name}")
                 found = [_unpack(t.as_py()) for t in slices.values.field("tokens")]
                 in_order = np.concatenate([f[0].flatten().to_numpy() for f in found]).astype(np.int64)
                 tokens = np.concatenate([f[1].flatten().to_numpy() for f in found])
@@ -158,19 +162,20 @@ def _assemble(folder: str, schema: pa.Schema):
                 length, start = np.empty_like(in_order), np.empty_like(in_order)
                 length[order] = in_order
                 start[order] = np.cumsum(in_order) - in_order
-                words = np.ascontiguousarray(planes.to_numpy().reshape(4, -1).T).view(np.uint32).ravel()
-                yield from _documents(ids, np.cumsum(lengths.to_numpy()), words, length, start,
+                yield from _documents(ids, np.cumsum(lengths.to_numpy()), planes, length, start,
                                       tokens, schema)
+                pa.default_memory_pool().release_unused()
     return run
 
 
-def _documents(ids, ends, words, length, start, tokens, schema) -> Iterator[pa.RecordBatch]:
+def _documents(ids, ends, planes, length, start, tokens, schema) -> Iterator[pa.RecordBatch]:
     """Token ids of the documents of a block, some documents at a time."""
     first = 0
     while first < len(ends):
         begin = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, begin + _WORDS_AT_ONCE, "right")))
-        own = words[begin:ends[last - 1]]
+        own = sum(p[begin:ends[last - 1]].to_numpy().astype(np.int64) << 8 * i
+                  for i, p in enumerate(planes))
         counts = length[own]
         offsets = np.concatenate([[0], np.cumsum(counts)])
         at = np.arange(offsets[-1]) + np.repeat(start[own] - offsets[:-1], counts)
@@ -228,8 +233,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
                      for i in range(0, len(tokens), _WORDS_AT_ONCE))
             return b"".join(p.to_pybytes() for p in parts)
 
-        for batch in batches:
-            out = [spell(ids or b"") for ids in batch[ids_col].to_pylist()]
+        for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches
+                      for i in range(0, b.num_rows, _TEXTS_AT_ONCE)):
+            out = [spell(ids.as_py() or b"") for ids in batch[ids_col]]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in columns],
                                               pa.array(out, pa.binary())], names=schema.names)
 

@@ -23,8 +23,8 @@ SLOTS = 1 << 16
 UNKNOWN = "und"
 _PASSAGE = 16
 _SEQUENCE = 4
-_MAX_WORDS = 1 << 20
-_TEXTS_AT_ONCE = 256
+_MAX_WORDS = 300_000
+_CELLS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -180,8 +180,10 @@ def labeler(model: Model) -> Callable[[list[str | None]], tuple[list[str], list[
         spots = [s[s >= 0] for s in spots]
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         order = sorted((k for k in range(len(texts)) if len(spots[k])), key=lambda k: -len(spots[k]))
-        for start in range(0, len(order), _TEXTS_AT_ONCE) if model.languages else ():
-            group = order[start:start + _TEXTS_AT_ONCE]
+        while order and model.languages:
+            # The longest texts come first and few at a time: all are padded to the longest.
+            size = max(1, _CELLS_AT_ONCE // len(spots[order[0]]))
+            group, order = order[:size], order[size:]
             lengths = np.array([len(spots[k]) for k in group])
             fit = np.zeros((lengths.max(), len(group), len(model.languages)), np.float32)
             for i, k in enumerate(group):

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from glassline.session import fresh_work_path
 
 
+TEXTS_AT_ONCE = 2000
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.
 
@@ -44,9 +47,9 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 def add_columns(docs: DataFrame, text_col: str, fields: list[T.StructField],
                 compute: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
-    """Append columns that Python computes from a text column, one Arrow batch at a time.
+    """Append columns that Python computes from a text column, some texts at a time.
 
-    ``compute`` runs once per task and returns the function applied to each batch. A
+    ``compute`` runs once per task and returns the function applied to each part. A
     column of ``docs`` with the name of a new one is replaced; rows are neither moved nor
     reordered.
     """
@@ -56,7 +59,8 @@ def add_columns(docs: DataFrame, text_col: str, fields: list[T.StructField],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = compute()
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches
+                      for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             columns = batch.columns
             yield pa.RecordBatch.from_arrays([*columns[1:], *function(columns[0])],
                                              names=[f.name for f in schema.fields])
