@@ -9,6 +9,7 @@ the files; the sums of the ids in all files before a file make its base.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -21,8 +22,12 @@ from pyspark.sql import types as T
 
 from glassline.llm.tables import open_folder, shared_folder, store
 
-_MAX_WORDS = 1 << 20
-_IDS_AT_ONCE = 1 << 22
+_MAX_WORDS = 300_000
+_TEXTS_AT_ONCE = 500
+_IDS_AT_ONCE = 1 << 20
+# A run of letters with punctuation behind it, which no tokenizer rule joins. The small form of
+# one letter ends in a mark that joins with punctuation.
+_LETTERS = re.compile(r"([^\W\d_İ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _word_encoder(tokenizer: str):
@@ -33,18 +38,44 @@ def _word_encoder(tokenizer: str):
     """
     from tokenizers import Tokenizer
     library = Tokenizer.from_str(tokenizer)
-    known: dict[str, np.ndarray] = {}
-
-    def encode(text: str) -> list[np.ndarray]:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > _MAX_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = library.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(known.__getitem__, words))
+    vocabulary = library.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    known: dict[str, bytes] = {"": b""}
+
+    def encode_each(words: list[str]) -> None:
+        """Encode many words in one go, and cut the ids where a token ends a word.
+
+        None of the words may be one that the tokenizer drops.
+        """
+        ids = np.array(library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        cuts = np.flatnonzero(ends[ids]) + 1
+        if len(words) > 1 and len(cuts) == len(words) and len(ids) == cuts[-1]:
+            data = ids.tobytes()
+            known.update((w, data[4 * i:4 * j]) for w, i, j in
+                         zip(words, [0, *cuts.tolist()], cuts.tolist()))
+        elif len(words) == 1:
+            known[words[0]] = ids.tobytes()
+        else:  # some word has more parts than one
+            encode_each(words[:len(words) // 2])
+            encode_each(words[len(words) // 2:])
+
+    def learn(words: set[str]) -> None:
+        parts = {w: m.groups() for w in words if (m := _LETTERS.fullmatch(w))}
+        new = [x for x in {x for pair in parts.values() for x in pair} if x not in known]
+        for start in range(0, len(new), 1000):
+            encode_each(new[start:start + 1000])
+        known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
+        for word in words - parts.keys():
+            encode_each([word])
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > _MAX_WORDS:
+            known.clear()
+            known[""] = b""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        learn({w for words in split for w in words if w not in known})
+        return [b"".join(map(known.__getitem__, words)) for words in split]
     return encode
 
 
@@ -68,10 +99,12 @@ def _write_files(folder: str, tokenizer: str, end_id: int, width: str):
             while batch is not None:
                 documents.write_batch(pa.RecordBatch.from_arrays(
                     [batch.column(0)], schema=pa.schema([first.schema.field(0)])))
-                for text in batch.column(1).to_pylist():
-                    ids = np.frombuffer(encode(text or ""), "<u4")
-                    tokens.write(ids.astype(width).tobytes() + np.array([end_id], width).tobytes())
-                    lengths.append(len(ids) + 1)
+                for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                    texts = batch.column(1).slice(start, _TEXTS_AT_ONCE).fill_null("").to_pylist()
+                    for found in encode(texts):
+                        ids = np.append(np.frombuffer(found, "<u4"), end_id)
+                        tokens.write(ids.astype(width).tobytes())
+                        lengths.append(len(ids))
                 batch = next(batches, None)
         offsets = np.cumsum(np.array(lengths, np.uint64)).astype("<u8")
         with files.open_output_stream(f"{name}.offsets") as out:
