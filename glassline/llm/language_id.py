@@ -63,7 +63,8 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
     """How well each word fits each language."""
     slots, owners = features(words)
-    return np.column_stack([np.bincount(owners, w[slots], len(words)) for w in weights.T])
+    scores = [np.bincount(owners, w[slots], len(words)) for w in weights.T]
+    return np.array(scores).reshape(-1, len(words)).T
 
 
 def marginals(fit: np.ndarray, changes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
