@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glassline.functions import columns as C
-from glassline.operators.lookup import sized_lookup
 
 PAIR_COLUMNS = ["change_id", "change_ts", "installation_guid", "after_installer_guid",
                 "after_employee_guid", "after_punch_out_at", "after_last_updated",
@@ -78,12 +77,12 @@ def resolve_changed_documents(detected: DataFrame, documents: DataFrame,
     installation_guid, document_guid``.
 
     The installation-to-document map is built only for changed installations (a
-    map-side-combined distinct), then joined by size-checked broadcast, so a hot
-    installation's many changes never meet on one task.
+    map-side-combined distinct), then joined: adaptive execution broadcasts it when it
+    is small and splits a hot installation's changes otherwise.
     """
     changed = detected.select("change_id", "change_ts", "installation_guid")
     keys = changed.select("installation_guid").distinct()
-    mapping = sized_lookup(document_map(keys, documents, installations, installers))
+    mapping = document_map(keys, documents, installations, installers)
     return (changed.join(mapping, "installation_guid")
             .dropDuplicates(["change_id", "document_guid"])
             .select("change_id", "change_ts", "installation_guid", "document_guid"))

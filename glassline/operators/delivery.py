@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassline.functions import columns as C
+from glassline.session import fresh_work_path
+from glassline.sources.sinks import materialize
 
 REPLY_SCHEMA = "request_id string, reply string, error string"
 
@@ -65,10 +67,13 @@ def _sender(transport):
 def deliver_requests(rendered: DataFrame, transport) -> DataFrame:
     """Send every rendered request once; ``request_id, reply, error`` per request.
 
+    The replies are stored before this returns, so using the result sends nothing again.
+
     ``transport`` is any picklable object with ``send(request_id, body_bytes)`` returning
     ``(reply_text_or_None, error_text_or_None)``.
     """
-    return rendered.select("request_id", "xml").mapInPandas(_sender(transport), REPLY_SCHEMA)
+    sent = rendered.select("request_id", "xml").mapInPandas(_sender(transport), REPLY_SCHEMA)
+    return materialize(sent, fresh_work_path(rendered.sparkSession, "replies"))
 
 
 def settle_outbox(outbox: DataFrame, replies: DataFrame,

@@ -172,12 +172,15 @@ def settle_queue(queue: DataFrame, claims: DataFrame, acks: DataFrame) -> DataFr
 
     ``claims``: ``queue_id, batch_key`` of the rows exported in each batch;
     ``acks``: ``batch_key, reply``. 'true' gives sent, 'false' failed, anything else
-    (or no reply) returns the row to pending.
+    (or no reply) returns the row to pending. Of several replies about a row, one that
+    says sent counts before one that says failed.
     """
     cols = queue.columns
+    status = C.ack_status("reply")
+    weight = F.when(status == SENT, 2).when(status == FAILED, 1).otherwise(0)
     verdict = (claims.select("queue_id", "batch_key").distinct()
                .join(acks.select("batch_key", "reply"), "batch_key", "left")
-               .select("queue_id", C.ack_status("reply").alias("_status")))
+               .groupBy("queue_id").agg(F.max_by(status, weight).alias("_status")))
     return (queue.join(verdict, "queue_id", "left")
             .withColumn("submission_result",
                         F.coalesce(F.col("_status"), F.col("submission_result")))

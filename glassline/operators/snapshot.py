@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from glassline import schemas
 from glassline.functions import columns as C
-from glassline.operators.lookup import DEFAULT_BROADCAST_ROWS, sized_lookup
 
 DEFAULT_DATABASE = "jobs"
 SERIAL_SETTING = "SerialNo"
@@ -75,7 +74,7 @@ def _restrict(docs: DataFrame, documents: DataFrame | None) -> DataFrame:
     return select_by_keys(docs, documents, "document_guid")
 
 
-def _lookups(src: dict[str, DataFrame], max_broadcast_rows: int) -> dict[str, DataFrame]:
+def _lookups(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     emp = src["employees"]
     managers = emp.select(F.col("employee_guid").alias("manager_guid"),
                           F.col("employee_id").alias("mgr_employee_id"),
@@ -89,8 +88,8 @@ def _lookups(src: dict[str, DataFrame], max_broadcast_rows: int) -> dict[str, Da
                        F.col("name").alias("emp_name"), F.col("email").alias("emp_email"),
                        *[F.col(f"phone{i}").alias(f"emp_phone{i}") for i in range(1, 5)])
     return {
-        "branch_mgr": sized_lookup(branch_mgr, max_broadcast_rows),
-        "staff": sized_lookup(staff, max_broadcast_rows),
+        "branch_mgr": branch_mgr,
+        "staff": staff,
     }
 
 
@@ -104,24 +103,22 @@ def _customers(parties: DataFrame) -> DataFrame:
         F.col("comm_preference").alias("cust_comm_preference"))
 
 
-def insurer_names(documents: DataFrame, parties: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def insurer_names(documents: DataFrame, parties: DataFrame) -> DataFrame:
     """``insurer_guid, ins_name`` for the insurers the given documents reference.
 
     The distinct of referenced insurer keys is combined map-side, so a handful of
-    insurers shared by most jobs costs one small row per task; the resulting lookup is
-    broadcast when its size is proven small.
+    insurers shared by most jobs costs one small row per task; adaptive
+    execution broadcasts the resulting lookup when it turns out small.
     """
     referenced = (documents.select("insurer_guid").where(F.col("insurer_guid").isNotNull())
                   .distinct())
     names = (parties.select(F.col("party_guid").alias("insurer_guid"),
                             F.col("name").alias("ins_name"))
              .join(referenced, "insurer_guid", "left_semi"))
-    return sized_lookup(names, max_broadcast_rows)
+    return names
 
 
-def joined_sources(src: dict[str, DataFrame], documents: DataFrame | None = None,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def joined_sources(src: dict[str, DataFrame], documents: DataFrame | None = None) -> DataFrame:
     """Every (document, primary installer row) with the raw values the snapshot reads.
 
     Seven required inner joins and two optional left joins; a NULL key never matches.
@@ -130,7 +127,7 @@ def joined_sources(src: dict[str, DataFrame], documents: DataFrame | None = None
     docs = _restrict(src["job_documents"], documents).select(
         "document_guid", "document_number", "quoted_at", "is_deleted", "installation_guid",
         "branch_guid", "vehicle_guid", "customer_guid", "insurer_guid", "claim_guid")
-    look = _lookups(src, max_broadcast_rows)
+    look = _lookups(src)
     installations = src["installations"].select(
         "installation_guid", "install_date", "install_time", "is_issue_with_part",
         "is_unable_to_complete_install")
@@ -139,7 +136,7 @@ def joined_sources(src: dict[str, DataFrame], documents: DataFrame | None = None
         "punch_out_at")
     vehicles = src["vehicles"].select("vehicle_guid", F.col("make").alias("veh_make"))
     claims = src["claims"].select("claim_guid", "claim_number")
-    insurers = insurer_names(docs, src["parties"], max_broadcast_rows)
+    insurers = insurer_names(docs, src["parties"])
 
     jobs = (docs
             .join(look["branch_mgr"], "branch_guid")
@@ -168,8 +165,8 @@ def join_job_core(src: dict[str, DataFrame], documents: DataFrame | None = None)
             .join(primary_installers(src["installers"])
                   .select("installer_guid", "installation_guid", "employee_guid"),
                   "installation_guid")
-            .join(sized_lookup(branch_mgr), "branch_guid")
-            .join(sized_lookup(emp_keys), "employee_guid")
+            .join(branch_mgr, "branch_guid")
+            .join(emp_keys, "employee_guid")
             .join(src["vehicles"].select("vehicle_guid"), "vehicle_guid")
             .join(src["parties"].select(F.col("party_guid").alias("customer_guid")),
                   "customer_guid")
@@ -194,10 +191,10 @@ def join_customer_types(documents: DataFrame, parties: DataFrame,
     as an insurer (codes 2, 3).
 
     Left joins with the code test inside the join condition, so no job is filtered
-    out. ``party_types`` is ``type_guid, treat_as``; it is small (one row per type) and
-    joined by a size-checked broadcast.
+    out. ``party_types`` is ``type_guid, treat_as``; adaptive
+    execution chooses how to join it by its size.
     """
-    types = sized_lookup(party_types.select("type_guid", "treat_as"))
+    types = party_types.select("type_guid", "treat_as")
     cust_t = types.filter(F.col("treat_as").isin(1, 4)).select(
         F.col("type_guid").alias("cust_type_guid")).distinct()
     ins_t = types.filter(F.col("treat_as").isin(2, 3)).select(
@@ -208,9 +205,9 @@ def join_customer_types(documents: DataFrame, parties: DataFrame,
     return (documents.select("document_guid", "customer_guid", "insurer_guid")
             .join(cust, "customer_guid", "left")
             .join(ins, "insurer_guid", "left")
-            .join(F.broadcast(cust_t.withColumn("cust_ok", F.lit(True))), "cust_type_guid",
+            .join(cust_t.withColumn("cust_ok", F.lit(True)), "cust_type_guid",
                   "left")
-            .join(F.broadcast(ins_t.withColumn("ins_ok", F.lit(True))), "ins_type_guid",
+            .join(ins_t.withColumn("ins_ok", F.lit(True)), "ins_type_guid",
                   "left")
             .select("document_guid",
                     F.coalesce("cust_ok", F.lit(False)).alias("customer_is_customer"),
@@ -218,12 +215,12 @@ def join_customer_types(documents: DataFrame, parties: DataFrame,
 
 
 def insurer_type_lookup(documents: DataFrame, parties: DataFrame) -> DataFrame:
-    """``insurer_guid, ins_type_guid`` for referenced insurers (size-checked broadcast)."""
+    """``insurer_guid, ins_type_guid`` for referenced insurers ."""
     referenced = (documents.select("insurer_guid").where(F.col("insurer_guid").isNotNull())
                   .distinct())
-    return sized_lookup(parties.select(F.col("party_guid").alias("insurer_guid"),
-                                       F.col("type_guid").alias("ins_type_guid"))
-                        .join(referenced, "insurer_guid", "left_semi"))
+    return (parties.select(F.col("party_guid").alias("insurer_guid"),
+                           F.col("type_guid").alias("ins_type_guid"))
+            .join(referenced, "insurer_guid", "left_semi"))
 
 
 def collapse_snapshot(joined: DataFrame) -> DataFrame:
@@ -289,10 +286,9 @@ def shape_snapshot(collapsed: DataFrame, location_id: Column,
 
 
 def promise_snapshot(src: dict[str, DataFrame], documents: DataFrame | None = None,
-                     database: str = DEFAULT_DATABASE,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     database: str = DEFAULT_DATABASE) -> DataFrame:
     """The snapshot of every job (or of the given ``documents``), one row per merged group."""
-    joined = joined_sources(src, documents, max_broadcast_rows)
+    joined = joined_sources(src, documents)
     return shape_snapshot(collapse_snapshot(joined), site_serial(src["site_settings"]),
                           database)
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassline.operators import queueing as Q
-from glassline.operators.lookup import sized_lookup
 
 _REPLY_SCHEMA = "timezone array<struct<timezoneId: string>>, _corrupt_record string"
 
@@ -64,7 +63,7 @@ def enrich_timezone(queue: DataFrame, zones: DataFrame) -> tuple[DataFrame, Data
     """
     unique = (zones.filter(F.col("time_zone").isNotNull())
               .groupBy("latitude", "longitude").agg(F.min("time_zone").alias("_zone")))
-    table = sized_lookup(unique)
+    table = unique
     cols = queue.columns
     needs = Q.filter_needs_timezone(queue).select("queue_id").withColumn("_needs", F.lit(True))
     joined = (queue.join(needs, "queue_id", "left")

@@ -39,20 +39,9 @@ def _check_schema(found: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-# Paths whose footers already passed the check in this process, with the schema checked.
-_CHECKED: dict[str, str] = {}
-
-
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
-    """Read Parquet at ``path`` with a declared schema, failing on mismatched columns.
-
-    The footer check runs once per path and schema in a process; later reads of the
-    same table reuse it.
-    """
-    if _CHECKED.get(path) != schema.json():
-        found = spark.read.parquet(path).schema
-        _check_schema(found, schema, name)
-        _CHECKED[path] = schema.json()
+    """Read Parquet at ``path`` with a declared schema, failing on mismatched columns."""
+    _check_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
