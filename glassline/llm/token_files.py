@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from glassline.llm.tables import open_folder, shared_folder, store
 
-_MAX_WORDS = 300_000
+_MAX_WORDS = 700_000
 _TEXTS_AT_ONCE = 500
 _IDS_AT_ONCE = 1 << 20
 # A run of letters with punctuation behind it, which no tokenizer rule joins. The small form of
