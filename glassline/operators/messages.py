@@ -18,9 +18,16 @@ from glassline.functions import columns as C
 REJECTED, ACKNOWLEDGED, ACCEPTED = "rejected", "acknowledged", "accepted"
 DEFAULT_MAX_ELEMENTS = 1000
 
-_XML_SCHEMA = "element array<map<string,string>>, _corrupt_record string"
+_XML_SCHEMA = "element array<string>, _corrupt_record string"
 _XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
+_XML_MISC = r"(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*+)*+"
+# One root element with nothing but comments and white space around it.
+_XML_WHOLE = (r"(?s)^\uFEFF?\s*+" + _XML_MISC + r"<([^\s/>]+)(?:[^>]*/>|.*</\1\s*+>)\s*+"
+              + _XML_MISC + "$")
+_XML_FIELD = r"(?s)<([^\s/>]+)[^>]*>(.*?)</\1>"
 _WS = r"^\s+|\s+$"
+# Stand for an escaped '<' in XML text and for the start of a JSON text that opens with '['.
+_LESS, _TEXT = "\ue000", "\ue001"
 
 
 def body_format(content_type: Column | str) -> Column:
@@ -40,23 +47,36 @@ def distinct_bodies(bodies: DataFrame) -> DataFrame:
             .select("body_id", "_b.received_at", "_b.content_type", "_b.body"))
 
 
-def _dedupe_lower_keys(m: Column) -> Column:
-    """Lower-case the keys of a string map; when two keys meet, the first one wins."""
-    entries = F.transform(F.map_entries(m), lambda e: F.struct(
-        F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-    kept = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, F.lit(1), i), lambda x: x["key"] == e["key"]))
-    return F.map_from_entries(kept)
+def _field_maps(fields: Column) -> Column:
+    """Maps from an array of ``keys, values``: keys in lower case, values without
+    surrounding white space, missing values left out; of equal keys the first counts."""
+    tidy = F.transform(fields, lambda f: F.struct(
+        F.transform(f["keys"], F.lower).alias("keys"),
+        F.transform(f["values"], lambda v: F.regexp_replace(v, _WS, "")).alias("values")))
+    return F.transform(tidy, lambda f: F.map_from_entries(F.filter(
+        F.zip_with(f["keys"], f["values"], lambda k, v: F.struct(k.alias("key"), v.alias("value"))),
+        lambda e, i: e["value"].isNotNull() & (F.array_position(f["keys"], e["key"]) == i + 1))))
 
 
-def _trim_values(m: Column) -> Column:
-    return F.transform_values(m, lambda k, v: F.regexp_replace(v, _WS, ""))
+def _xml_elements(elements: Column) -> Column:
+    """Field maps from the inner XML of each element, whose tags stand in body order."""
+    return _field_maps(F.transform(elements, lambda e: F.struct(
+        F.regexp_extract_all(e, F.lit(_XML_FIELD), F.lit(1)).alias("keys"),
+        F.transform(F.regexp_extract_all(e, F.lit(_XML_FIELD), F.lit(2)),
+                    lambda v: F.replace(v, F.lit(_LESS), F.lit("<"))).alias("values"))))
 
 
 def _json_value(v: Column) -> Column:
     """A JSON item value as text: lists by their first item, scalars as their text."""
     first = F.get(F.from_json(v, "array<string>"), 0)
-    return F.when(F.startswith(F.ltrim(v), F.lit("[")), first).otherwise(v)
+    return F.replace(F.when(F.startswith(v, F.lit("[")), first).otherwise(v),
+                     F.lit(_TEXT), F.lit(""))
+
+
+def _json_elements(items: Column) -> Column:
+    return _field_maps(F.transform(items, lambda m: F.struct(
+        F.map_keys(m).alias("keys"),
+        F.transform(F.map_values(m), _json_value).alias("values"))))
 
 
 def parse_bodies(bodies: DataFrame) -> DataFrame:
@@ -68,17 +88,17 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     b = distinct_bodies(bodies).withColumn("format", body_format("content_type"))
     blank = F.coalesce(F.trim(F.regexp_replace("body", r"\s", " ")) == "", F.lit(True))
 
-    xml = F.from_xml(F.col("body"), _XML_SCHEMA, _XML_OPTIONS)
-    xml_ok = xml["_corrupt_record"].isNull()
-    xml_elements = F.transform(xml["element"], lambda m: _trim_values(_dedupe_lower_keys(m)))
+    xml = F.from_xml(F.replace("body", F.lit("&lt;"), F.lit(_LESS)), _XML_SCHEMA, _XML_OPTIONS)
+    xml_ok = F.col("body").rlike(_XML_WHOLE) & xml["_corrupt_record"].isNull()
+    xml_elements = _xml_elements(xml["element"])
 
-    keys = F.json_object_keys("body")
-    json_ok = F.coalesce(F.size(keys) > 0, F.lit(False))
-    inner = F.try_element_at(F.map_values(F.from_json("body", "map<string,string>")), F.lit(1))
+    # As the only item of a list, an object with text behind it does not parse.
+    marked = F.regexp_replace("body", r'(?<!\\)"(?=\s*\[)', '"' + _TEXT)
+    objects = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>")
+    json_ok = F.coalesce((F.size(objects) == 1) & (F.size(F.get(objects, 0)) > 0), F.lit(False))
+    inner = F.get(F.map_values(F.get(objects, 0)), 0)
     items = F.from_json(inner, "struct<element: array<map<string,string>>>")["element"]
-    json_elements = F.transform(items, lambda m: _trim_values(F.map_filter(
-        F.transform_values(_dedupe_lower_keys(m), lambda k, v: _json_value(v)),
-        lambda k, v: v.isNotNull())))
+    json_elements = _json_elements(items)
 
     parsed = (F.when(F.col("format") == "xml", F.when(xml_ok, F.struct(xml_elements.alias("e"))))
               .when(F.col("format") == "json", F.when(json_ok, F.struct(json_elements.alias("e")))))

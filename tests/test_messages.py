@@ -61,6 +61,39 @@ def test_fields_and_types(spark):
     assert typed[9].delete_flag is True and typed[9].installer_order is None
 
 
+def _fields(spark, content_type, body):
+    rows = M.flatten_elements(M.parse_bodies(_bodies(spark, [(1, content_type, body)])))
+    return [r.fields for r in rows.orderBy("position").collect()]
+
+
+def test_first_of_repeated_tags_counts(spark):
+    body = ("<R><Element><QueueID>1</QueueID><A>a</A><B>b</B><C>c</C><D>&lt;/D&gt; &amp;amp;</D>"
+            "<queueid>2</queueid><QueueID>3</QueueID></Element></R>")
+    assert _fields(spark, "text/xml", body) == [
+        {"queueid": "1", "a": "a", "b": "b", "c": "c", "d": "</D> &amp;"}]
+
+
+def test_texts_that_look_like_lists_stay_whole(spark):
+    body = json.dumps({"x": {"element": [{
+        "Name": "[Unit 5] Smith", "Note": '["x","y"]', "Quote": 'say "[no]"',
+        "First": ["[a] b", "c"], "Padded": "  [z]", "Names": ["x", "y"]}]}})
+    assert _fields(spark, "application/json", body) == [
+        {"name": "[Unit 5] Smith", "note": '["x","y"]', "quote": 'say "[no]"',
+         "first": "[a] b", "padded": "[z]", "names": "x"}]
+
+
+def test_only_whole_bodies_parse(spark):
+    rows = [(1, "text/xml", "<R><Element><A>1</A></Element></R><oops"),
+            (2, "text/xml", "<R><Element><A>1</A></Element></R> loose"),
+            (3, "application/json", '{"x": {"element": [{"a": 1}]}} loose'),
+            (4, "text/xml", "<R><Element>text</Element></R>\n<!-- end -->\n"),
+            (5, "application/json", '{"x": {"element": [{"a": 1}]}}\n')]
+    got = {r.body_id: (r.outcome, r.element_count)
+           for r in M.screen_bodies(M.parse_bodies(_bodies(spark, rows))).collect()}
+    assert got == {1: ("rejected", 0), 2: ("rejected", 0), 3: ("rejected", 0),
+                   4: ("accepted", 1), 5: ("accepted", 1)}
+
+
 def test_duplicate_body_ids_count_once(spark):
     rows = BODIES + [(1, "application/xml", BODIES[0][2])]
     counts = {r.outcome: (r.bodies, r.elements)
