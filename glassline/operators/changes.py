@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glassline import schemas
 from glassline.functions import columns as C
 
 PAIR_COLUMNS = ["change_id", "change_ts", "installation_guid", "after_installer_guid",
@@ -237,3 +238,24 @@ def touch_installations(installations: DataFrame, touches: DataFrame) -> DataFra
     return (installations.join(latest, "installation_guid", "left")
             .withColumn("last_updated", F.greatest("last_updated", "_touched"))
             .select(*cols))
+
+
+def sync_installers(installers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The installers table after the change feed: one row per ``installer_guid``.
+
+    An installer's last change (by ``change_ts``, then ``change_id``) replaces, adds or
+    removes its row, unless the row was updated after that change. Applying the same feed
+    again changes nothing.
+    """
+    cols = schemas.SOURCE_SCHEMAS["installers"].names
+    rows = (installers.groupBy("installer_guid")
+            .agg(F.max_by(F.struct(*cols), F.struct("last_updated", *cols)).alias("_row")))
+    after = F.col("image") == "after"
+    last = (changes.groupBy("installer_guid")
+            .agg(F.max_by(F.struct("change_ts", F.when(after, F.struct(*cols)).alias("row")),
+                          F.struct("change_ts", "change_id", after)).alias("_last")))
+    keep = F.col("_last").isNull() | F.coalesce(
+        F.col("_row.last_updated") > F.col("_last.change_ts"), F.lit(False))
+    return (rows.join(last, "installer_guid", "full_outer")
+            .select(F.when(keep, F.col("_row")).otherwise(F.col("_last.row")).alias("_row"))
+            .where("_row IS NOT NULL").select("_row.*"))

@@ -276,6 +276,13 @@ def assemble_requests(elements: DataFrame, batch_key: str = "body_id",
         F.transform("_items", lambda x: x["element"]).alias("elements"))
 
 
+def outbox_requests(bodies: DataFrame, max_elements: int = DEFAULT_MAX_ELEMENTS,
+                    legacy: bool = False) -> DataFrame:
+    """Pending requests, with nested elements, of every accepted body."""
+    elements = nest_elements(conform_types(flatten_elements(parse_bodies(bodies))), legacy)
+    return assemble_requests(elements, "body_id", max_elements)
+
+
 def _wire_element(e: Column, legacy: bool) -> Column:
     promise = (e["Promise"]
                .withField("DateQuoted", C.iso_seconds(e["Promise"]["DateQuoted"]))

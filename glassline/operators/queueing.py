@@ -129,12 +129,16 @@ def filter_pending(queue: DataFrame, status_col: str = "submission_result") -> D
     return queue.filter(F.col(status_col) == UNSENT)
 
 
-def filter_needs_timezone(queue: DataFrame) -> DataFrame:
-    """Rows with no usable zone, not in process or sent, and both coordinates present."""
+def needs_timezone() -> Column:
+    """True for a row with no usable zone, not in process or sent, and both coordinates."""
     blank = F.coalesce(F.rtrim(F.col("time_zone")), F.lit("")) == ""
-    return queue.filter(blank & ~F.coalesce(F.col("submission_result").isin(IN_PROCESS, SENT),
-                                            F.lit(False))
-                        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return (blank & ~F.coalesce(F.col("submission_result").isin(IN_PROCESS, SENT), F.lit(False))
+            & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+def filter_needs_timezone(queue: DataFrame) -> DataFrame:
+    """Rows that still need a time zone looked up."""
+    return queue.filter(needs_timezone())
 
 
 def latest_per_document(queue: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassline.operators import queueing as Q
+from glassline.session import fresh_work_path
+from glassline.sources import sinks
 
 _REPLY_SCHEMA = "timezone array<struct<timezoneId: string>>, _corrupt_record string"
 
@@ -40,7 +42,9 @@ def coordinates_to_look_up(queue: DataFrame) -> DataFrame:
 
 def lookup_zones(coordinates: DataFrame, service) -> DataFrame:
     """Ask ``service.lookup(latitude, longitude) -> reply text or None`` once per pair,
-    in parallel on the executors; returns ``latitude, longitude, reply``."""
+    in parallel on the executors; returns ``latitude, longitude, reply``.
+
+    The replies are stored before anything reads them, so later steps ask nothing again."""
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             replies = []
@@ -51,7 +55,8 @@ def lookup_zones(coordinates: DataFrame, service) -> DataFrame:
                     replies.append(None)
             yield pdf.assign(reply=replies)
     schema = "latitude decimal(18,8), longitude decimal(18,8), reply string"
-    return coordinates.select("latitude", "longitude").mapInPandas(ask, schema)
+    asked = coordinates.select("latitude", "longitude").mapInPandas(ask, schema)
+    return sinks.materialize(asked, fresh_work_path(coordinates.sparkSession, "zone_replies"))
 
 
 def enrich_timezone(queue: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,17 +66,14 @@ def enrich_timezone(queue: DataFrame, zones: DataFrame) -> tuple[DataFrame, Data
     released to pending (status 0) whether or not a zone was found; other rows are
     unchanged. ``zones`` is made unique per pair before the join.
     """
-    unique = (zones.filter(F.col("time_zone").isNotNull())
-              .groupBy("latitude", "longitude").agg(F.min("time_zone").alias("_zone")))
-    table = unique
+    table = (zones.filter(F.col("time_zone").isNotNull())
+             .groupBy("latitude", "longitude").agg(F.min("time_zone").alias("_zone")))
     cols = queue.columns
-    needs = Q.filter_needs_timezone(queue).select("queue_id").withColumn("_needs", F.lit(True))
-    joined = (queue.join(needs, "queue_id", "left")
-              .join(table, ["latitude", "longitude"], "left"))
-    flagged = F.coalesce(F.col("_needs"), F.lit(False))
-    after = (joined.withColumn("time_zone", F.when(flagged, F.col("_zone"))
-                               .otherwise(F.col("time_zone")))
-             .withColumn("submission_result", F.when(flagged, F.lit(Q.UNSENT))
+    after = (queue.withColumn("_needs", Q.needs_timezone())
+             .join(table, ["latitude", "longitude"], "left")
+             .withColumn("time_zone", F.when(F.col("_needs"), F.col("_zone"))
+                         .otherwise(F.col("time_zone")))
+             .withColumn("submission_result", F.when(F.col("_needs"), F.lit(Q.UNSENT))
                          .otherwise(F.col("submission_result")))
              .select(*cols))
     unresolved = coordinates_to_look_up(queue).join(table, ["latitude", "longitude"],

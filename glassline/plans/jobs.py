@@ -8,8 +8,6 @@ read back.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +16,13 @@ from glassline.functions import columns as C
 from glassline.operators import changes as CH
 from glassline.operators import queueing as Q
 from glassline.operators import snapshot as S
-from glassline.session import fresh_work_path, work_path
+from glassline.session import fresh_work_path
 from glassline.sources import sinks
 from glassline.sources import tables as T
 
 BACKFILL_NOW = "2026-01-01 00:00:00"
 
 
-def _location_tag(location: str) -> str:
-    return hashlib.sha1(location.encode()).hexdigest()[:12]
-
-
 # ---------------------------------------------------------------- sources
 
 def read_sources(spark: SparkSession, location: str) -> DataFrame:
@@ -62,6 +56,14 @@ def promise_snapshot(spark: SparkSession, location: str,
     return S.promise_snapshot(T.read_sources(spark, location), database=database)
 
 
+def sync_installers(spark: SparkSession, location: str) -> DataFrame:
+    """The installers table brought up to date from the change feed, written to a new folder
+    under the shared work folder and read back."""
+    synced = CH.sync_installers(T.read_table(spark, location, "installers"),
+                                _changes(spark, location))
+    return sinks.materialize(synced, fresh_work_path(spark, "installers"))
+
+
 def primary_installers(spark: SparkSession, location: str) -> DataFrame:
     """Installer rows with order 0."""
     return S.primary_installers(T.read_table(spark, location, "installers"))
@@ -213,11 +215,12 @@ def backfill_queue_to(spark: SparkSession, location: str, out: str,
     The load is keyed by its parameters, so a rerun replaces its own partition and
     leaves one copy. Returns the written queue rows, read back.
     """
-    validated = Q.validate_rows(S.promise_snapshot(T.read_sources(spark, location),
-                                                   database=database))
+    validated = sinks.materialize(
+        Q.validate_rows(S.promise_snapshot(T.read_sources(spark, location), database=database)),
+        fresh_work_path(spark, "validated"))
     accepted, rejected = Q.split_valid(validated)
     rows = Q.number_new_rows(accepted, now, after)
-    load_id = f"backfill-{after}-{now.replace(' ', 'T').replace(':', '')}"
+    load_id = f"backfill-{database}-{after}-{now.replace(' ', 'T').replace(':', '')}"
     sinks.append_queue(rows, f"{out}/queue", load_id)
     sinks.write_partition(rejected, f"{out}/quarantine", load_id)
     return sinks.read_partition(spark, f"{out}/queue", load_id, schemas.QUEUE_SCHEMA)
@@ -225,9 +228,9 @@ def backfill_queue_to(spark: SparkSession, location: str, out: str,
 
 def backfill_queue(spark: SparkSession, location: str, now: str = BACKFILL_NOW,
                    after: int = 0) -> DataFrame:
-    """Initial queue load of the source folder into the shared work folder."""
-    out = work_path(spark, "backfill", _location_tag(location))
-    return backfill_queue_to(spark, location, out, now, after)
+    """Initial queue load of the source folder into a new folder under the shared work folder,
+    so that the result of an earlier load stays readable."""
+    return backfill_queue_to(spark, location, fresh_work_path(spark, "backfill"), now, after)
 
 
 # ---------------------------------------------------------------- change capture
@@ -373,9 +376,8 @@ def outbox_requests(spark: SparkSession, location: str,
     """Pending requests (with nested elements) built from every accepted body in one
     batch run; the ingest stream leaves the same requests."""
     from glassline.operators import messages as M
-    elements = M.nest_elements(M.conform_types(M.flatten_elements(_parsed(spark, location))),
-                               legacy)
-    return M.assemble_requests(elements, "body_id", max_elements)
+    bodies = T.read_posted_bodies(spark, T.table_path(location, "posted_bodies"))
+    return M.outbox_requests(bodies, max_elements, legacy)
 
 
 def render_request_xml(spark: SparkSession, location: str, access_key: str = "",
@@ -405,6 +407,60 @@ def deliver_pending(spark: SparkSession, outbox: DataFrame, transport, out: str,
     return D.settle_outbox(state, replies)
 
 
+def sent_messages(spark: SparkSession, location: str) -> DataFrame:
+    """Every element of accepted bodies with its declared columns and ``sent_at``, the time
+    its body was first received."""
+    bodies = T.read_posted_bodies(spark, T.table_path(location, "posted_bodies"))
+    times = bodies.groupBy("body_id").agg(F.min("received_at").alias("sent_at"))
+    return conform_element_types(spark, location).join(times, "body_id")
+
+
+def reconcile_sent_jobs(spark: SparkSession, location: str) -> DataFrame:
+    """Jobs the partner never heard of, or whose last message no longer holds."""
+    from glassline.operators import reconcile as R
+    return R.reconcile_sent_jobs(sent_messages(spark, location), promise_snapshot(spark, location))
+
+
+def resend_failed_messages(spark: SparkSession, messages: DataFrame, outcomes: DataFrame,
+                           outbox: str, resend_id: str,
+                           max_elements: int = 1000) -> DataFrame:
+    """Put failed messages that no newer one replaces back into ``outbox/requests``.
+
+    ``messages`` are ``sent_messages``, ``outcomes`` the settled requests (``body_id, chunk,
+    request_status``). The new requests form partition ``resend_id``, so a rerun replaces them.
+    Returns ``body_id, position, queue_id, document_guid, promise_id`` of each message.
+    """
+    from glassline.operators import messages as M
+    from glassline.operators import reconcile as R
+    again = sinks.materialize(R.failed_messages(messages, outcomes, max_elements),
+                              fresh_work_path(spark, "resend"))
+    requests = M.assemble_requests(M.nest_elements(again), "body_id", max_elements)
+    renamed = F.sha2(F.concat_ws(":", F.lit(resend_id), "request_id"), 256)
+    sinks.append_outbox(requests.withColumn("request_id", renamed), f"{outbox}/requests", resend_id)
+    return again.select("body_id", "position", "queue_id", "document_guid", "promise_id")
+
+
+# ---------------------------------------------------------------- time zones
+
+def parse_timezone_replies(spark: SparkSession, location: str) -> DataFrame:
+    """The time zone that the service gave for each pair of coordinates."""
+    from glassline.operators import timezones as TZ
+    return TZ.parse_timezone_replies(
+        T.read_timezone_replies(spark, T.table_path(location, "timezone_replies")))
+
+
+def enrich_timezone(spark: SparkSession, location: str) -> DataFrame:
+    """The backfilled queue with time zones. ``zone_unresolved`` marks the rows whose
+    coordinates have no usable answer."""
+    from glassline.operators import timezones as TZ
+    after, unresolved = TZ.enrich_timezone(backfill_queue(spark, location),
+                                           parse_timezone_replies(spark, location))
+    missing = unresolved.withColumn("zone_unresolved", F.lit(True))
+    return (after.join(missing, ["latitude", "longitude"], "left")
+            .select(*after.columns, F.coalesce("zone_unresolved", F.lit(False))
+                    .alias("zone_unresolved")))
+
+
 # ---------------------------------------------------------------- queue export
 
 def export_batches(queue: DataFrame, max_elements: int = 1000) -> DataFrame:
@@ -494,7 +550,7 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
 
 def replay_capture_history(spark: SparkSession, location: str, threshold: int = 1) -> DataFrame:
     """The whole queue rebuilt in one batch from the full change history."""
-    out = work_path(spark, "replay", _location_tag(location))
+    out = fresh_work_path(spark, "replay")
     rows = capture_from_changes(spark, location, _changes(spark, location),
                                 _touches(spark, location), out, "replay", threshold)
     return rows.select(*schemas.QUEUE_COLUMNS)

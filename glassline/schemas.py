@@ -57,6 +57,9 @@ INSTALLER_CHANGES = _struct(
 INSTALLATION_TOUCHES = _struct(
     ("touch_id", LONG), ("installation_guid", S), ("touched_at", TS), ("captured_at", TS))
 
+# The time-zone service's answer for each pair of coordinates.
+TIMEZONE_REPLIES = _struct(("latitude", DEC), ("longitude", DEC), ("reply", S))
+
 POSTED_BODIES = _struct(
     ("body_id", LONG), ("received_at", TS), ("content_type", S), ("body", S))
 

@@ -1,12 +1,15 @@
 """Idempotent Parquet sinks.
 
-Every write goes to one partition named by its load or micro-batch id, with dynamic
-partition overwrite: writing the same id again replaces that partition only, so a
-rerun or a replayed micro-batch leaves exactly one copy.
+Every write goes to one partition named by its load or micro-batch id: writing the same
+id again replaces that partition only, so a rerun or a replayed micro-batch leaves exactly
+one copy.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +19,12 @@ PARTITION_COLUMN = "batch_id"
 
 def write_partition(df: DataFrame, path: str, batch_id: str | int,
                     partition_col: str = PARTITION_COLUMN) -> None:
-    """Replace partition ``batch_id`` of the Parquet table at ``path`` with ``df``."""
-    (df.withColumn(partition_col, F.lit(str(batch_id)))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(path))
+    """Replace partition ``batch_id`` of the Parquet table at ``path`` with ``df``.
+
+    The partition's folder is written by name, so a frame without rows empties it and still
+    leaves its columns to read.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{partition_col}={quote(str(batch_id), safe='')}")
 
 
 def append_queue(rows: DataFrame, path: str, batch_id: str | int) -> None:
@@ -65,6 +68,17 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType,
         raise
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A log table with the columns it was written with, without the partition column;
+    an empty frame of ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.parquet(path).drop(PARTITION_COLUMN)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` (a new folder) and read it back.
 
@@ -89,9 +103,11 @@ def write_bucketed(df: DataFrame, path: str, batch_id: str | int, key: str,
                    buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace micro-batch ``batch_id`` of a log laid out by hash bucket of ``key``.
 
-    Readers that need only some keys read only their buckets (partition pruning).
+    Readers that need only some keys read only their buckets (partition pruning). Rows are
+    gathered by bucket first, so that a bucket gets few files; large buckets are split.
     """
     (df.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
+     .hint("rebalance", BUCKET_COLUMN)
      .withColumn(PARTITION_COLUMN, F.lit(str(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN, PARTITION_COLUMN).parquet(path))

@@ -126,3 +126,8 @@ def read_posted_bodies(spark: SparkSession, path: str, streaming: bool = False)
     if streaming:
         return spark.readStream.schema(schema).parquet(path)
     return read_typed(spark, path, schema, "posted_bodies")
+
+
+def read_timezone_replies(spark: SparkSession, path: str) -> DataFrame:
+    """The time-zone service's answers, one per pair of coordinates."""
+    return read_typed(spark, path, schemas.TIMEZONE_REPLIES, "timezone_replies").dropDuplicates()

@@ -182,7 +182,8 @@ REQUEST_COLUMNS = ["request_id", "body_id", "chunk", "element_count", "first_que
 
 def stored_requests(spark: SparkSession, out: str) -> DataFrame:
     """Every request the ingest stream stored (with its nested elements)."""
-    return spark.read.parquet(f"{out}/requests").drop(sinks.PARTITION_COLUMN)
+    none = M.outbox_requests(spark.createDataFrame([], schemas.POSTED_BODIES))
+    return sinks.read_stored(spark, f"{out}/requests", none.schema)
 
 
 def run_to_completion(query: StreamingQuery, timeout_seconds: int = 1800) -> None:
@@ -264,10 +265,13 @@ STATUS_SCHEMA = TT.StructType([TT.StructField("request_id", TT.StringType()),
                                TT.StructField("request_status", TT.IntegerType())])
 
 
-def current_outbox(spark: SparkSession, out: str) -> DataFrame:
-    """Stored requests with their latest status (pending when never settled)."""
+def current_outbox(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Stored requests with their latest status (pending when never settled), or with the
+    status they had before delivery round ``before``."""
     requests = stored_requests(spark, out)
     log = sinks.read_table_or_empty(spark, f"{out}/status", STATUS_SCHEMA)
+    if before is not None:
+        log = _batch_before(log, before)
     version = F.col(sinks.PARTITION_COLUMN).cast("long")
     latest = (log.groupBy("request_id")
               .agg(F.max_by("request_status", version).alias("_status")))
@@ -279,15 +283,16 @@ def current_outbox(spark: SparkSession, out: str) -> DataFrame:
 def deliver_round(spark: SparkSession, out: str, transport, attempt_id: int,
                   access_key: str, namespace: str | None = None) -> DataFrame:
     """One delivery round over the current outbox: send every pending request, write
-    the replies (``out/replies``) and then the settled statuses (``out/status``) under
+    the replies (``out/replies``) and then the statuses that changed (``out/status``) under
     ``attempt_id``. Run it at start-up and on a schedule (every 30 seconds); an
     unanswered request stays pending and is sent again next round. Rerunning an
     attempt id replaces its own output."""
     from glassline.plans import jobs as J
-    settled = J.deliver_pending(spark, current_outbox(spark, out), transport, out,
-                                attempt_id, access_key, namespace)
-    sinks.write_partition(settled.select("request_id", "request_status"),
-                          f"{out}/status", attempt_id)
+    pending = current_outbox(spark, out, before=attempt_id).where("request_status = 0")
+    settled = J.deliver_pending(spark, pending, transport, out, attempt_id, access_key,
+                                namespace)
+    sinks.write_partition(settled.where("request_status <> 0")
+                          .select("request_id", "request_status"), f"{out}/status", attempt_id)
     return current_outbox(spark, out).drop("elements")
 
 
