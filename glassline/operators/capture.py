@@ -4,7 +4,7 @@ Every (document, insert) opens a generation: the document's fresh snapshot rows
 new queue rows, numbered in change order. Every amendment overwrites the nine
 amendable columns of its generation's latest row and refreshes its update time.
 Snapshot rows are validated first, so a rejected row takes no id and is never an
-amendment's target.
+amendment's target. Rows that are in the queue already stay as they are until amended.
 """
 
 from __future__ import annotations
@@ -23,60 +23,72 @@ def generations(routed: DataFrame) -> DataFrame:
                     F.col("change_ts").alias("opened_at")))
 
 
-def open_generation_rows(routed: DataFrame, accepted: DataFrame, after: int = 0,
+def ranked_rows(accepted: DataFrame) -> DataFrame:
+    """Snapshot rows with ``gen_rank``, their place among the rows of their document."""
+    in_document = Window.partitionBy("document_guid").orderBy(
+        *Q.queue_order(schemas.SNAPSHOT_COLUMNS))
+    return (accepted.select(*schemas.SNAPSHOT_COLUMNS)
+            .withColumn("gen_rank", F.row_number().over(in_document)))
+
+
+def open_generation_rows(routed: DataFrame, ranked: DataFrame, after: int = 0,
                          prior: DataFrame | None = None) -> DataFrame:
-    """New queue rows: each generation's document snapshot rows, numbered by
-    (opening change time, opening change id, then the queue order of the row).
+    """The rows that each generation opens, before amendments.
 
-    With ``prior`` (earlier rows of the same documents, with ``opened_by`` and
-    ``gen_rank``), a generation already in the queue keeps its ids, so ids that have
-    reached the partner never change; only new generations take ids after ``after``.
-    Adds ``generation``, ``opened_by`` and ``gen_rank`` (row within the generation).
+    A generation that is new takes its document's ``ranked_rows`` and ids after ``after``, by
+    (opening change time, opening change id, queue order of the row). A generation that
+    ``prior`` holds (queue rows with ``opened_by`` and ``gen_rank``) keeps those rows with
+    their ids and values, whatever the source tables say by now. Adds ``generation``,
+    ``opened_by``, ``gen_rank`` and ``stored_at``, the update time of a kept row.
     """
     gens = generations(routed)
-    in_gen = Window.partitionBy("document_guid", "opened_by").orderBy(
-        *Q.queue_order(schemas.SNAPSHOT_COLUMNS))
-    rows = (gens.join(accepted.select(*schemas.SNAPSHOT_COLUMNS), "document_guid")
-            .withColumn("gen_rank", F.row_number().over(in_gen)))
+    key = ["document_guid", "opened_by"]
+    fresh = gens if prior is None else gens.join(prior.select(*key).distinct(), key, "left_anti")
     order = ([F.col("opened_at").asc(), F.col("opened_by").asc()]
              + Q.queue_order(schemas.SNAPSHOT_COLUMNS))
+    numbered = Q.assign_sequential_ids(fresh.join(ranked, "document_guid"), order, after)
+    opened = Q.finish_queue_rows(
+        numbered.withColumn("stored_at", F.lit(None).cast("timestamp_ntz")), F.col("opened_at"),
+        carry=["generation", "opened_by", "gen_rank", "stored_at"])
     if prior is None:
-        numbered = Q.assign_sequential_ids(rows, order, after)
-    else:
-        keys = ["document_guid", "opened_by", "gen_rank"]
-        known = rows.join(prior.select(*keys, "queue_id"), keys, "left")
-        kept = known.filter(F.col("queue_id").isNotNull())
-        fresh = Q.assign_sequential_ids(known.filter(F.col("queue_id").isNull())
-                                        .drop("queue_id"), order, after)
-        numbered = kept.unionByName(fresh)
-    return (Q.finish_queue_rows(numbered, F.col("opened_at"))
-            .join(numbered.select("queue_id", "generation", "opened_by", "gen_rank"),
-                  "queue_id"))
-
-
-def amendments(routed: DataFrame, opened: DataFrame) -> DataFrame:
+        return opened
+    kept = (prior.withColumnRenamed("last_updated", "stored_at").join(gens, key)
+            .withColumnRenamed("opened_at", "last_updated").select(*opened.columns))
+    return opened.unionByName(kept)
+
+
+def amendments(routed: DataFrame, opened: DataFrame, ranked: DataFrame) -> DataFrame:
     """Amendments aimed at the latest row (largest queue id) of their generation.
 
-    The amended values are those of the fresh snapshot, which for the target row are
-    its own current values; ``amend_ts`` is the amending change's time.
+    An amendment newer than the stored row brings the document's values of today; an older
+    one, or one about a job that no longer passes the queue rules, leaves the row's own.
+    ``amend_ts`` is the amending change's time.
     """
     targets = (opened.groupBy("document_guid", "generation")
-               .agg(F.max_by(F.struct(*Q.AMENDABLE, "queue_id"), F.col("queue_id"))
-                    .alias("_t")))
+               .agg(F.max_by(F.struct(*Q.AMENDABLE, "queue_id", "gen_rank", "stored_at"),
+                             F.col("queue_id")).alias("_t"))
+               .withColumn("gen_rank", F.col("_t.gen_rank"))
+               .join(ranked.select("document_guid", "gen_rank",
+                                   F.struct(*Q.AMENDABLE).alias("_now")),
+                     ["document_guid", "gen_rank"], "left"))
     amends = routed.filter(F.col("action") == "amend").select(
         "document_guid", "generation", "change_id", "change_ts")
+    newer = F.col("_now").isNotNull() & F.coalesce(
+        F.col("change_ts") > F.col("_t.stored_at"), F.lit(True))
     return (amends.join(targets, ["document_guid", "generation"])
             .select(F.col("_t.queue_id").alias("queue_id"),
-                    *[F.col(f"_t.{c}").alias(c) for c in Q.AMENDABLE],
+                    *[F.when(newer, F.col("_now")[c]).otherwise(F.col("_t")[c]).alias(c)
+                      for c in Q.AMENDABLE],
                     F.struct("change_ts", "change_id").alias("amend_order"),
                     F.col("change_ts").alias("amend_ts")))
 
 
 def capture_queue(routed: DataFrame, accepted: DataFrame, after: int = 0,
                   legacy: bool = False, prior: DataFrame | None = None) -> DataFrame:
-    """The queue rows that routed changes leave (from an empty queue, or keeping the
-    ids of ``prior`` rows), with ``opened_by`` and ``gen_rank`` for later increments."""
-    opened = open_generation_rows(routed, accepted, after, prior)
-    amended = Q.amend_queue(opened.drop("generation"), amendments(routed, opened),
+    """The queue rows that routed changes leave (from an empty queue, or keeping
+    ``prior`` rows), with ``opened_by`` and ``gen_rank`` for later increments."""
+    ranked = ranked_rows(accepted)
+    opened = open_generation_rows(routed, ranked, after, prior)
+    amended = Q.amend_queue(opened, amendments(routed, opened, ranked),
                             legacy=legacy)
     return amended.select(*schemas.QUEUE_COLUMNS, "opened_by", "gen_rank")

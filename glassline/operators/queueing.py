@@ -102,14 +102,16 @@ def queue_order(columns: list[str]) -> list[Column]:
 
 
 def finish_queue_rows(numbered: DataFrame, last_updated: Column,
-                      time_zone: Column | None = None) -> DataFrame:
-    """Add ``time_zone``, ``promise_id`` and ``last_updated``; queue columns in order."""
+                      time_zone: Column | None = None, carry: list[str] | None = None) -> DataFrame:
+    """Add ``time_zone``, ``promise_id`` and ``last_updated``; queue columns in order, then
+    the columns to ``carry`` along."""
     tz = time_zone if time_zone is not None else F.lit(None).cast("string")
     out = (numbered.withColumn("time_zone", tz)
            .withColumn("promise_id", C.promise_id("location_id", "document_number", "queue_id"))
            .withColumn("last_updated", last_updated.cast("timestamp_ntz")))
     types = dict(schemas.QUEUE_FIELDS)
-    return out.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.QUEUE_COLUMNS])
+    return out.select(*[F.col(c).cast(types[c]).alias(c) for c in schemas.QUEUE_COLUMNS],
+                      *(carry or []))
 
 
 def assign_queue_ids(rows: DataFrame, after: int = 0) -> DataFrame:

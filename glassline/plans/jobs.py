@@ -521,7 +521,7 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
     ``out/quarantine``, and the documents handled to ``out/documents``.
 
     Detect, resolve, route (debounce), snapshot the changed documents from the current
-    tables, validate, number (keeping ``prior`` rows' ids), amend, optionally add time
+    tables, validate, number (keeping ``prior`` rows), amend, optionally add time
     zones, write. ``changes`` must hold every change of the installations it names.
     Returns the written rows, read back (with ``opened_by`` and ``gen_rank``).
     """
@@ -552,7 +552,8 @@ def replay_capture_history(spark: SparkSession, location: str, threshold: int =
     """The whole queue rebuilt in one batch from the full change history."""
     out = fresh_work_path(spark, "replay")
     rows = capture_from_changes(spark, location, _changes(spark, location),
-                                _touches(spark, location), out, "replay", threshold)
+                                _touches(spark, location), out, "replay", threshold,
+                                zones=parse_timezone_replies(spark, location))
     return rows.select(*schemas.QUEUE_COLUMNS)
 
 
@@ -573,10 +574,11 @@ def amend_queue(spark: SparkSession, location: str, threshold: int = 1) -> DataF
     accepted, _ = Q.split_valid(sinks.materialize(
         Q.validate_rows(S.promise_snapshot(src, documents=docs)),
         fresh_work_path(spark, "validated")))
-    opened = sinks.materialize(K.open_generation_rows(routed, accepted),
+    ranked = K.ranked_rows(accepted)
+    opened = sinks.materialize(K.open_generation_rows(routed, ranked),
                                fresh_work_path(spark, "opened"))
-    amends = K.amendments(routed, opened)
-    amended = Q.amend_queue(opened.drop("generation"), amends)
+    amends = K.amendments(routed, opened, ranked)
+    amended = Q.amend_queue(opened, amends)
     return (amended.join(amends.select("queue_id").distinct(), "queue_id", "left_semi")
             .select("queue_id", "document_guid", "last_updated", "submission_result",
                     *Q.AMENDABLE))

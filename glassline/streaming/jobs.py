@@ -201,15 +201,17 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: int = 1800) -> Non
 def stream_capture(spark: SparkSession, location: str, changes_source: str,
                    touches_path: str, out: str, checkpoint: str, threshold: int = 1,
                    available_now: bool = True, processing_time: str | None = None,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None,
+                   zones: DataFrame | None = None) -> StreamingQuery:
     """Keep the queue current from the installer change feed, one increment per batch.
 
     Each micro-batch appends its images to ``out/changes`` (laid out by hash bucket of
     the installation, so a batch reads back only the buckets it touched) and
     recomputes only the documents whose installations it touched, from those installations' full change
     history (detect, debounce, snapshot, validate, number, amend). Generations already
-    in the queue keep their ids; new ones are numbered after the largest id so far
-    (kept in the small ``out/ids`` log). The documents' rows are written as version
+    in the queue keep their rows; new ones are numbered after the largest id so far
+    (kept in the small ``out/ids`` log). Rows without a time zone take it from ``zones``
+    (``latitude, longitude, time_zone``) when given. The documents' rows are written as version
     ``batch_id``; the current queue holds, per document, its latest version. A replayed
     batch reads only versions before its own and rewrites its own, so a restart
     changes nothing.
@@ -232,7 +234,7 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
         after = ids.agg(F.max("max_id")).first()[0] or 0
         touches = T.read_installation_touches(spark, touches_path)
         written = J.capture_from_changes(spark, location, history, touches, out, batch_id,
-                                         threshold, after=after, prior=prior)
+                                         threshold, after=after, prior=prior, zones=zones)
         top = written.agg(F.max("queue_id").alias("m")).first()["m"]
         sinks.write_partition(spark.createDataFrame([(max(top or 0, after),)], ids_schema),
                               f"{out}/ids", batch_id)

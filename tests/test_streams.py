@@ -123,6 +123,33 @@ def test_capture_stream_equals_history_replay(spark, sf_small):
     assert len(ids) == len(set(ids))
 
 
+def test_queued_rows_keep_their_values(spark, sf_small):
+    changes = T.read_installer_changes(spark, T.table_path(sf_small, "installer_changes"))
+    touches = T.read_installation_touches(spark, T.table_path(sf_small, "installation_touches"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    half = changes.where("change_ts < '2025-01-01'")
+    zones = jobs.parse_timezone_replies(spark, sf_small)
+    first = jobs.capture_from_changes(spark, sf_small, half, touches, base, 0, zones=zones)
+    assert first.where("time_zone IS NOT NULL").count() > 0
+    # Since then every customer was renamed and every other job became invalid (made up).
+    later = os.path.join(base, "later")
+    os.mkdir(later)
+    for name in schemas.SOURCE_TABLES:
+        if name != "parties":
+            os.symlink(T.table_path(sf_small, name), T.table_path(later, name))
+    renamed = F.when(F.crc32("party_guid") % 2 == 0, F.lit("New Name"))
+    (T.read_table(spark, sf_small, "parties").withColumn("name", renamed)
+     .write.parquet(T.table_path(later, "parties")))
+    top = first.agg(F.max("queue_id")).first()[0]
+    second = jobs.capture_from_changes(spark, later, changes, touches, base, 1, after=top,
+                                       prior=first, zones=zones)
+    fixed = ["queue_id", "document_guid", "promise_id", "customer_first_name",
+             "customer_last_name", "time_zone"]
+    assert _same(first.select(*fixed), second.where(F.col("queue_id") <= top).select(*fixed))
+    new = second.where(F.col("queue_id") > top).select("customer_last_name").distinct()
+    assert [r[0] for r in new.collect()] == ["Name"]
+
+
 def test_delivery_rounds_retry_only_pending(spark, sf_small):
     class _Answers:
         """A made-up partner for the test: accepts some requests, silent otherwise."""
