@@ -73,11 +73,16 @@ def gram_counts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
             .groupBy("slot").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")))
 
 
-def log_ratios(counts: DataFrame, smoothing: float = 20.0) -> np.ndarray:
+def log_ratios(counts: DataFrame, smoothing: float = 20.0, coverage: float = 12.0) -> np.ndarray:
     """For each slot, how much likelier it is in trusted text than in the corpus.
 
     Logarithms of the ratio of two smoothed multinomials, as whole numbers of 1/65536, so
     that sums do not depend on their order.
+
+    A small trusted sample lacks many grams by chance, so trusted text is taken for a mixture
+    of the sample and the corpus. The sample makes half of it once it has ``coverage`` grams
+    for each slot in use, and a fifth of it with half as many; without trusted text all
+    ratios are 0.
     """
     found = np.zeros((2, SLOTS))
     for slot, corpus, trusted in counts.select("slot", "corpus", "trusted").toLocalIterator():
@@ -85,6 +90,8 @@ def log_ratios(counts: DataFrame, smoothing: float = 20.0) -> np.ndarray:
     share = max(found[1].sum(), 1.0) / max(found[0].sum(), 1.0)
     # The prior follows the corpus, so a rare gram says little either way.
     ratio = (found[1] + smoothing * share) / (share * (found[0] + smoothing))
+    covered = (found[1].sum() / max(np.count_nonzero(found[0]), 1) / coverage) ** 2
+    ratio = (covered * ratio + 1) / (covered + 1)
     return np.round(np.log(ratio) * _SCALE).astype(np.int64)
 
 
