@@ -74,7 +74,8 @@ def _compare_lists(min_cosine: float, min_shared: int):
         for one in a[3].T:
             for other in b[3].T:
                 shared += one[:, None] == other[None, :]
-        left, right = np.nonzero(np.triu(shared, 1) >= min_shared if same else shared >= min_shared)
+        least = min(min_shared, a[3].shape[1])  # there may be fewer pivots than that
+        left, right = np.nonzero(np.triu(shared, 1) >= least if same else shared >= least)
         kept = []
         for start in range(0, len(left), _PAIRS_AT_ONCE):
             i, j = left[start:start + _PAIRS_AT_ONCE], right[start:start + _PAIRS_AT_ONCE]
@@ -113,7 +114,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Returns one row per row of ``vectors``: the id, ``n_links`` (other vectors linked to it),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its
     own id). No pair below ``min_cosine`` is linked; a pair above it is missed if it shares
-    under ``min_shared`` of its ``nearest`` pivots. By default there are about twice as many
+    under ``min_shared`` of its ``nearest`` pivots, or not the only one there is. By default there are about twice as many
     pivots as the square root of the number of vectors, so lists grow as slowly as pivots do.
 
     Null and zero vectors, those with a null, infinite or undefined component and those of

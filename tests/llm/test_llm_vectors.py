@@ -29,6 +29,19 @@ def test_links_and_groups_match_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_in_a_narrow_cone_are_linked(spark):
+    random = np.random.default_rng(1)
+    vectors = 1 + 0.3 * random.normal(size=(60, 16))
+    vectors = np.concatenate([vectors, vectors[:20] + 0.01 * random.normal(size=(20, 16))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (unit @ unit.T).min() > 0.7
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table, min_cosine=0.99).collect()}
+    wanted = (unit @ unit.T >= 0.99).sum(axis=1) - 1
+    assert wanted.sum() >= 40 and [found[i] for i in range(80)] == wanted.tolist()
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(1000, 1100)] + [(7, 7), (None, 3)]
     table = spark.createDataFrame(links, "a long, b long")
