@@ -50,6 +50,14 @@ def choose_pivots(vectors: DataFrame, count: int, max_cosine: float = 0.7) -> np
     return pivots
 
 
+def list_length(pivots: int) -> int:
+    """How many nearest pivots describe a vector: 8, and one more each time pivots double from 128.
+
+    With a fixed number, close vectors share fewer of them the more pivots there are.
+    """
+    return 8 + math.ceil(math.log2(max(pivots, 128) / 128))
+
+
 def _nearest_pivots(pivots: np.ndarray, nearest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,14 +115,15 @@ def _compare_lists(min_cosine: float, min_shared: int):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           min_cosine: float = 0.9, nearest: int = 8, min_shared: int = 2,
+                           min_cosine: float = 0.9, nearest: int | None = None, min_shared: int = 2,
                            pivots: int | None = None) -> DataFrame:
     """Link vectors with a cosine of at least ``min_cosine``.
 
     Returns one row per row of ``vectors``: the id, ``n_links`` (other vectors linked to it),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its
     own id). No pair below ``min_cosine`` is linked; a pair above it is missed if it shares
-    under ``min_shared`` of its ``nearest`` pivots, or not the only one there is. By default there are about twice as many
+    under ``min_shared`` of its ``nearest`` pivots, or not the only one there is (see
+    ``list_length`` for how many are the default). By default there are about twice as many
     pivots as the square root of the number of vectors, so lists grow as slowly as pivots do.
 
     Null and zero vectors, those with a null, infinite or undefined component and those of
@@ -134,7 +143,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     points = choose_pivots(compared.select("vector"), pivots or 64 * math.ceil(math.sqrt(usual[1]) / 32))
     described = f"node long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, near array<int>"
     near = (compared.select("node", "copies", "vector").mapInArrow(
-        _nearest_pivots(points, nearest), described)
+        _nearest_pivots(points, nearest or list_length(len(points))), described)
             if len(points) else spark.createDataFrame([], described))
     near = store(near, "nearest_pivots")
     listed = near.select(F.explode("near").alias("pivot"), F.struct("*").alias("member"))

@@ -42,6 +42,19 @@ def test_vectors_in_a_narrow_cone_are_linked(spark):
     assert wanted.sum() >= 40 and [found[i] for i in range(80)] == wanted.tolist()
 
 
+def test_close_pairs_are_found_among_many_pivots(spark):
+    random = np.random.default_rng(2)
+    first, other = random.normal(size=(2, 2000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([first, 0.901 * first + np.sqrt(1 - 0.901 ** 2) * other])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table, pivots=2000).where("n_links > 0").count()
+    assert found >= 0.995 * len(vectors)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(1000, 1100)] + [(7, 7), (None, 3)]
     table = spark.createDataFrame(links, "a long, b long")
