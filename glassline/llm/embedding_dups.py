@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +59,22 @@ def list_length(pivots: int) -> int:
     return 8 + math.ceil(math.log2(max(pivots, 128) / 128))
 
 
-def _nearest_pivots(pivots: np.ndarray, nearest: int):
+def _nearest_pivots(pivots: dict[int, np.ndarray], nearest: int | None):
+    """The nearest pivots of each vector among those of its length, numbered over all lengths."""
+    starts = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())])))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = np.argsort(-(_unit(_matrix(batch["vector"], batch.num_rows)) @ pivots.T),
-                                  axis=1, kind="stable")[:, :nearest].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["node"], batch["copies"], batch["vector"], pa.array(list(near))],
-                    names=["node", "copies", "vector", "near"])
+            sizes = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                if size in pivots:
+                    part, points = batch.filter(pa.array(sizes == size)), pivots[size]
+                    near = np.argsort(-(_unit(_matrix(part["vector"], part.num_rows)) @ points.T),
+                                      axis=1, kind="stable")[:, :nearest or list_length(len(points))]
+                    near = (near + starts[size]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["node"], part["copies"], part["vector"], pa.array(list(near))],
+                        names=["node", "copies", "vector", "near"])
     return run
 
 
@@ -126,8 +134,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``list_length`` for how many are the default). By default there are about twice as many
     pivots as the square root of the number of vectors, so lists grow as slowly as pivots do.
 
-    Null and zero vectors, those with a null, infinite or undefined component and those of
-    another length than most link with nothing. Equal vectors are compared once and counted
+    Null and zero vectors and those with a null, infinite or undefined component link with
+    nothing, others only with vectors of their own length, which have their own pivots. Equal vectors are compared once and counted
     as often as they occur. A group whose rows all lack an id has no ``component_id``.
     """
     spark = vectors.sparkSession
@@ -137,14 +145,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     classes = store(rows.where(usable).groupBy("vector")
                     .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
                     .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    lengths = classes.groupBy(F.size("vector").alias("size")).count()
-    usual = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
-    compared = classes.where(F.size("vector") == usual[0])
-    points = choose_pivots(compared.select("vector"), pivots or 64 * math.ceil(math.sqrt(usual[1]) / 32))
+    lengths = classes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"))
+    points = {size: choose_pivots(classes.where(F.size("vector") == size).select("vector"),
+                                  pivots or 64 * math.ceil(math.sqrt(rows) / 32))
+              for size, rows in lengths.where("rows > 1").orderBy("size").collect()}
     described = f"node long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, near array<int>"
-    near = (compared.select("node", "copies", "vector").mapInArrow(
-        _nearest_pivots(points, nearest or list_length(len(points))), described)
-            if len(points) else spark.createDataFrame([], described))
+    near = (classes.select("node", "copies", "vector").mapInArrow(
+        _nearest_pivots(points, nearest), described)
+            if points else spark.createDataFrame([], described))
     near = store(near, "nearest_pivots")
     listed = near.select(F.explode("near").alias("pivot"), F.struct("*").alias("member"))
     # One row for each pivot, of which there are as many as the driver has just sent out.

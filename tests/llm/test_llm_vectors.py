@@ -55,6 +55,16 @@ def test_close_pairs_are_found_among_many_pivots(spark):
     assert found >= 0.995 * len(vectors)
 
 
+def test_each_length_has_its_own_links(spark):
+    random = np.random.default_rng(3)
+    rows = [v for size, n in ((16, 60), (8, 20)) for v in random.normal(size=(n, size))]
+    rows += [v + 0.01 for v in rows]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(table, min_cosine=0.99).collect()}
+    assert all(found[i].n_links == 1 and found[i].component_id == i % 80 for i in range(160))
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(1000, 1100)] + [(7, 7), (None, 3)]
     table = spark.createDataFrame(links, "a long, b long")
