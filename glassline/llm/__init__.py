@@ -10,6 +10,9 @@
 * ``secret_scan``     - finds credentials with one automaton for all rules.
 * ``language_id``     - labels the language of words and documents.
 * ``token_files``     - flat token-id files with document offsets.
+* ``merkle``          - Merkle trees over the rows of a dataset, with a proof for every row.
+* ``source_audit``    - how the sources of each language differ in their words.
+* ``piece_bpe``       - SentencePiece encoding and decoding by prefix tables.
 * ``components``      - connected components of a link table.
 * ``jobs``            - each of these over the tables of a folder.
 

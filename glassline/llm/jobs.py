@@ -14,8 +14,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassline.llm import (byte_bpe, embedding_dups, language_id, line_dedup, mixing, personal_data,
-                           quality, secret_scan, simhash, token_files)
+from glassline.llm import (byte_bpe, embedding_dups, language_id, line_dedup, merkle, mixing,
+                           personal_data, piece_bpe, quality, secret_scan, simhash, source_audit,
+                           token_files)
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -119,3 +120,42 @@ def write_token_ids(spark: SparkSession, location: str, tokenizer_dir: str | Non
     return (token_files.read_token_files(manifest, docs.schema["doc_id"].dataType)
             .select("doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                     F.crc32("token_ids").alias("ids_crc32")))
+
+
+def encode_pieces(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    vocabulary = piece_bpe.read_vocabulary(_tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    coded = piece_bpe.decode(piece_bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def verify_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Prove that every document belongs to the dataset, and that edited ones do not.
+
+    Half of the documents, chosen by their ids, are checked after their line feeds were deleted.
+    """
+    docs = _table(spark, location, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    edited = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    without = F.replace("text", F.lit("\n"), F.lit(""))
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                       F.when(edited, leaf(without)).alias("edited"))
+    proofs = merkle.prove(merkle.build(rows, "source", "doc_id"))
+    folded = merkle.fold(F.coalesce("edited", "leaf"), F.col("path"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root",
+                          F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def audit_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which terms."""
+    counts, groups = source_audit.count_terms(_table(spark, location, "documents"), min_docs=30)
+    return source_audit.audit_sources(counts, groups, top_terms=50)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -67,3 +69,12 @@ def add_columns(docs: DataFrame, text_col: str, fields: list[T.StructField],
 
     return docs.select(F.col(text_col).alias("input text"),
                        *[docs[f"`{f.name}`"] for f in kept]).mapInArrow(run, schema)
+
+
+def process_cache(name: str) -> dict:
+    """A dict that lives as long as the Python process, for the tasks that follow each other in it.
+
+    It is lost with the process, so it may only hold what any task can work out again.
+    """
+    module = sys.modules.setdefault("_corpus_task_cache", types.ModuleType("_corpus_task_cache"))
+    return vars(module).setdefault(name, {})

@@ -8,6 +8,7 @@ the files; the sums of the ids in all files before a file make its base.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glassline.llm.tables import open_folder, shared_folder, store
+from glassline.llm.tables import open_folder, process_cache, shared_folder, store
 
-_MAX_WORDS = 700_000
+_MAX_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 500
 _IDS_AT_ONCE = 1 << 20
 # A run of letters with punctuation behind it, which no tokenizer rule joins. The small form of
@@ -34,14 +35,19 @@ def _word_encoder(tokenizer: str):
     """A function from a text to the token ids of its words, each encoded once.
 
     For tokenizers that drop white space: words between spaces and line feeds do not
-    influence each other. Words are forgotten when there are too many of them.
+    influence each other. Tasks that follow each other in one process share the words they
+    know. Words are forgotten when there are too many of them.
     """
-    from tokenizers import Tokenizer
-    library = Tokenizer.from_str(tokenizer)
-    vocabulary = library.get_vocab()
-    ends = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    known: dict[str, bytes] = {"": b""}
+    kept = process_cache(f"token_files {hashlib.sha256(tokenizer.encode()).hexdigest()}")
+    if not kept:
+        from tokenizers import Tokenizer
+        library = Tokenizer.from_str(tokenizer)
+        vocabulary = library.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        kept.update(library=library, ends=ends, known={"": b""})
+    library, ends = kept["library"], kept["ends"]
+    known: dict[str, bytes] = kept["known"]
 
     def encode_each(words: list[str]) -> None:
         """Encode many words in one go, and cut the ids where a token ends a word.
