@@ -7,7 +7,6 @@ results do not depend on the order of additions.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,21 +14,31 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from glassline.llm.tables import store
+from glassline.llm.tables import add_columns, store, utf8
 from glassline.session import fresh_work_path
 
 _CELLS_AT_ONCE = 500_000
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Stands in every document, so that no vocabulary is empty. No term holds a space.
-_MARK = " "
+_MARK = b" "
 
 
-def terms_of(text: Column) -> Column:
-    """Runs of letters and characters beyond ASCII, with A-Z as a-z."""
-    folded = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(folded, F.lit(_TERM), F.lit(0))
+def split_terms(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with ``terms`` in place of the text: the mark, then all terms in order.
+
+    Terms are runs of letters and characters beyond ASCII, with A-Z as a-z.
+    """
+    def start():
+        table = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256)).lower()
+
+        def run(texts: pa.Array) -> list[pa.Array]:
+            found = [[_MARK, *text.translate(table).split()] for text in utf8(texts)]
+            return [pa.array(found, pa.list_(pa.binary())).cast(pa.list_(pa.string()))]
+        return run
+
+    return add_columns(docs, text_col, [T.StructField("terms", T.ArrayType(T.StringType()))],
+                       start).drop(text_col)
 
 
 def _language_counts(docs: DataFrame, min_docs: int) -> DataFrame:
@@ -42,7 +51,8 @@ def _language_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     return (model.transform(docs).select("lang", "source", cells.alias("cell"))
             .groupBy("lang", "source", F.col("cell.at").alias("at"))
             .agg(F.sum("cell.n").cast("long").alias("n"))
-            .join(names, "at").where(F.col("term") != _MARK).select("lang", "source", "term", "n"))
+            .join(names, "at").where(F.col("term") != _MARK.decode())
+            .select("lang", "source", "term", "n"))
 
 
 def count_terms(docs: DataFrame, min_docs: int = 30, text_col: str = "text", lang_col: str = "lang",
@@ -58,8 +68,7 @@ def count_terms(docs: DataFrame, min_docs: int = 30, text_col: str = "text", lan
                           for c in (lang_col, source_col, text_col))
     # One pass over the texts lays the terms out by language. Folder names need plain characters.
     path = fresh_work_path(spark, "llm", "terms")
-    (docs.select(lang.alias("lang"), source.alias("source"),
-                 F.concat(F.array(F.lit(_MARK)), terms_of(text)).alias("terms"))
+    (split_terms(docs.select(lang.alias("lang"), source.alias("source"), text.alias("text")), "text")
      .withColumn("part", F.concat(F.lit("x"), F.hex("lang"))).write.partitionBy("part").parquet(path))
     rows = spark.read.schema("lang string, source string, terms array<string>, part string").parquet(path)
     groups = store(rows.groupBy("lang", "source").agg(F.count("*").alias("docs")), "term_groups")
