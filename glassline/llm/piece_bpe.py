@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from glassline.llm.tables import add_columns, process_cache
 
 SPACE = "▁"
-_MAX_PARTS = 700_000
-_MAX_PAIRS = 2_000_000
+_MAX_PARTS = 400_000
+_MAX_PAIRS = 500_000
 _TOKENS = T.ArrayType(T.IntegerType())
 
 
@@ -113,11 +113,13 @@ def _part_encoder(vocabulary: Vocabulary):
     for piece, token in ids.items():
         automaton.add_word(piece, (token, len(piece)))
     automaton.make_automaton()
-    joins = {(ids[p[:i]], ids[p[i:]]): formed[t] for p, t in ids.items() for i in range(1, len(p))
-             if p[:i] in ids and p[i:] in ids}
+    size = len(pieces)
+    # A pair of tokens is one number here, which takes less memory.
+    joins = {ids[p[:i]] * size + ids[p[i:]]: formed[t] for p, t in ids.items()
+             for i in range(1, len(p)) if p[:i] in ids and p[i:] in ids}
     library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
     single_bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-    apart: dict[tuple[int, int], bool] = {}
+    apart: dict[int, bool] = {}
 
     def stay_apart(a: int, b: int) -> bool:
         """Whether merging the text of two tokens ends in these two tokens.
@@ -125,8 +127,8 @@ def _part_encoder(vocabulary: Vocabulary):
         Takes their merges back, latest first, and looks for one across the border that would
         have come before the merge taken back. Among equal merges the leftmost comes first.
         """
-        before = len(formed)
-        while joins.get((a, b), before) >= before:
+        before = size
+        while joins.get(a * size + b, before) >= before:
             if formed[a] > formed[b]:
                 before, a = formed[a], right[a]
             elif formed[b] >= 0:
@@ -145,12 +147,12 @@ def _part_encoder(vocabulary: Vocabulary):
                 if before is None:  # only the start of the part has no token before it
                     last[end + 1] = found
                     continue
-                pair = (before[0], found[0])
+                pair = before[0] * size + found[0]
                 fits = apart.get(pair)
                 if fits is None:
                     if len(apart) > _MAX_PAIRS:
                         apart.clear()
-                    fits = apart[pair] = stay_apart(*pair)
+                    fits = apart[pair] = stay_apart(before[0], found[0])
                 if fits:
                     last[end + 1] = found
         tokens, end = [], len(part)
