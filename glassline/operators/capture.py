@@ -39,7 +39,7 @@ def open_generation_rows(routed: DataFrame, ranked: DataFrame, after: int = 0,
     (opening change time, opening change id, queue order of the row). A generation that
     ``prior`` holds (queue rows with ``opened_by`` and ``gen_rank``) keeps those rows with
     their ids and values, whatever the source tables say by now. Adds ``generation``,
-    ``opened_by``, ``gen_rank`` and ``stored_at``, the update time of a kept row.
+    ``opened_by``, ``opened_at``, ``gen_rank`` and ``stored_at``, the update time of a kept row.
     """
     gens = generations(routed)
     key = ["document_guid", "opened_by"]
@@ -49,11 +49,11 @@ def open_generation_rows(routed: DataFrame, ranked: DataFrame, after: int = 0,
     numbered = Q.assign_sequential_ids(fresh.join(ranked, "document_guid"), order, after)
     opened = Q.finish_queue_rows(
         numbered.withColumn("stored_at", F.lit(None).cast("timestamp_ntz")), F.col("opened_at"),
-        carry=["generation", "opened_by", "gen_rank", "stored_at"])
+        carry=["generation", "opened_by", "opened_at", "gen_rank", "stored_at"])
     if prior is None:
         return opened
-    kept = (prior.withColumnRenamed("last_updated", "stored_at").join(gens, key)
-            .withColumnRenamed("opened_at", "last_updated").select(*opened.columns))
+    kept = (prior.withColumnRenamed("last_updated", "stored_at").drop("opened_at").join(gens, key)
+            .withColumn("last_updated", F.col("opened_at")).select(*opened.columns))
     return opened.unionByName(kept)
 
 
@@ -86,9 +86,9 @@ def amendments(routed: DataFrame, opened: DataFrame, ranked: DataFrame) -> DataF
 def capture_queue(routed: DataFrame, accepted: DataFrame, after: int = 0,
                   legacy: bool = False, prior: DataFrame | None = None) -> DataFrame:
     """The queue rows that routed changes leave (from an empty queue, or keeping
-    ``prior`` rows), with ``opened_by`` and ``gen_rank`` for later increments."""
+    ``prior`` rows), with ``opened_by``, ``opened_at`` and ``gen_rank`` for later increments."""
     ranked = ranked_rows(accepted)
     opened = open_generation_rows(routed, ranked, after, prior)
     amended = Q.amend_queue(opened, amendments(routed, opened, ranked),
                             legacy=legacy)
-    return amended.select(*schemas.QUEUE_COLUMNS, "opened_by", "gen_rank")
+    return amended.select(*schemas.QUEUE_COLUMNS, "opened_by", "opened_at", "gen_rank")

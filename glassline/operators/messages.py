@@ -338,3 +338,16 @@ def export_flat_xml(queue: DataFrame, batch_key: str = "batch_key") -> DataFrame
                    {"rowTag": "PromiseChangeElements", "indent": ""})
     return grouped.select(batch_key, F.size("_rows").cast("int").alias("element_count"),
                           F.regexp_replace(doc, r"\n$", "").alias("body"))
+
+
+def posted_batch(batch_key: str) -> list[Column]:
+    """The columns of a posted body for exported batches (``batch_key, body``).
+
+    The body id is made of the batch's dispatch run and queue-id range, so no two batches share
+    one: the run's seconds since 1970 in the upper bits, the range in the lower 30.
+    """
+    run = F.to_timestamp_ntz(F.split_part(batch_key, F.lit("#"), F.lit(1)),
+                             F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    chunk = F.split_part(batch_key, F.lit("#"), F.lit(2)).cast("long")
+    return [(F.shiftleft(C.epoch_seconds(run), 30) + chunk).alias("body_id"),
+            run.alias("received_at"), F.lit("application/xml").alias("content_type"), F.col("body")]

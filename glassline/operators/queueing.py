@@ -280,11 +280,13 @@ def dispatch_batches(resolved: DataFrame) -> DataFrame:
                  F.countDistinct("document_guid").alias("documents")))
 
 
-def dispatch_batch_keys(pending: DataFrame, max_elements: int = 1000) -> DataFrame:
-    """Add ``batch_key``: the dispatch run that picks a row up (from its update time)
+def dispatch_batch_keys(pending: DataFrame, max_elements: int = 1000,
+                        run_col: str | None = None) -> DataFrame:
+    """Add ``batch_key``: the dispatch run that picks a row up (``run_col``, or by its update time)
     plus a queue-id range of ``max_elements`` ids, so no batch holds more than
     ``max_elements`` rows. No window is needed, so a run with very many rows still
     spreads over many tasks."""
-    slot = F.date_format(dispatch_slot("last_updated"), "yyyy-MM-dd'T'HH:mm:ss")
+    run = F.col(run_col) if run_col else dispatch_slot("last_updated")
+    slot = F.date_format(run, "yyyy-MM-dd'T'HH:mm:ss")
     chunk = F.floor((F.col("queue_id") - 1) / F.lit(max_elements)).cast("long")
     return pending.withColumn("batch_key", F.concat_ws("#", slot, chunk.cast("string")))

@@ -480,10 +480,7 @@ def receive_batches(batches: DataFrame) -> DataFrame:
     """Acknowledgements our own message endpoint gives exported batches: 'true' when a
     body is stored or acknowledged, 'false' when it is rejected."""
     from glassline.operators import messages as M
-    posted = batches.select(F.abs(F.xxhash64("batch_key")).alias("body_id"),
-                            F.lit(None).cast("timestamp_ntz").alias("received_at"),
-                            F.lit("application/xml").alias("content_type"), "body",
-                            "batch_key")
+    posted = batches.select("batch_key", *M.posted_batch("batch_key"))
     screened = M.parse_bodies(posted.drop("batch_key")).select("body_id", "outcome")
     return (posted.select("body_id", "batch_key").join(screened, "body_id")
             .select("batch_key", F.when(F.col("outcome") == M.REJECTED, "false")
@@ -514,16 +511,17 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
                          touches: DataFrame, out: str, version: str | int,
                          threshold: int = 1, after: int = 0,
                          database: str = S.DEFAULT_DATABASE,
-                         zones: DataFrame | None = None,
-                         prior: DataFrame | None = None) -> DataFrame:
+                         zones=None, prior: DataFrame | None = None) -> DataFrame:
     """Queue rows for the documents ``changes`` touch, written as version ``version``
     of ``out/queue``; snapshot rows that break the queue rules go to
-    ``out/quarantine``, and the documents handled to ``out/documents``.
+    ``out/quarantine``, the documents handled to ``out/documents`` and the routed changes to
+    ``out/routed``.
 
     Detect, resolve, route (debounce), snapshot the changed documents from the current
     tables, validate, number (keeping ``prior`` rows), amend, optionally add time
-    zones, write. ``changes`` must hold every change of the installations it names.
-    Returns the written rows, read back (with ``opened_by`` and ``gen_rank``).
+    zones (a table, or a function that gives it for the rows and the version), write.
+    ``changes`` must hold every change of the installations it names.
+    Returns the written rows, read back (with ``opened_by``, ``opened_at`` and ``gen_rank``).
     """
     from glassline.operators import capture as K
     from glassline.operators import timezones as TZ
@@ -532,14 +530,18 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
     resolved = CH.resolve_changed_documents(detected, src["job_documents"],
                                             src["installations"], src["installers"])
     resolved = sinks.materialize(resolved, fresh_work_path(spark, "resolved"))
-    routed = sinks.materialize(CH.route_changes(resolved, changes, touches, threshold),
-                               fresh_work_path(spark, "routed"))
+    sinks.write_partition(CH.route_changes(resolved, changes, touches, threshold),
+                          f"{out}/routed", version)
+    routed = sinks.read_partition(spark, f"{out}/routed", version)
     docs = resolved.select("document_guid").distinct()
     validated = sinks.materialize(
         Q.validate_rows(S.promise_snapshot(src, documents=docs, database=database)),
         fresh_work_path(spark, "validated"))
     accepted, rejected = Q.split_valid(validated)
     queue = K.capture_queue(routed, accepted, after, prior=prior)
+    if callable(zones):
+        queue = sinks.materialize(queue, fresh_work_path(spark, "unzoned"))
+        zones = zones(queue, version)
     if zones is not None:
         queue = TZ.enrich_timezone(queue, zones)[0]
     sinks.append_queue(queue, f"{out}/queue", version)

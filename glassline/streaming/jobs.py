@@ -14,23 +14,27 @@ Common rules:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TT
 from pyspark.sql.streaming import StreamingQuery
 
 from glassline import schemas
-from glassline.functions import columns as C
 from glassline.operators import changes as CH
 from glassline.operators import messages as M
-from glassline.sources import sinks
+from glassline.operators import queueing as Q
+from glassline.operators import timezones as TZ
 from glassline.session import fresh_work_path
+from glassline.sources import sinks
 from glassline.sources import tables as T
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _batch_before(df: DataFrame, batch_id: int) -> DataFrame:
+def versions_before(df: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of a log that were written before a batch."""
     return df.filter(F.col(sinks.PARTITION_COLUMN).cast("long") < batch_id)
 
 
@@ -198,11 +202,79 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: int = 1800) -> Non
 
 # ---------------------------------------------------------------- queue capture
 
+CLOCK_SCHEMA = TT.StructType([TT.StructField("horizon", TT.TimestampNTZType())])
+DUE_SCHEMA = TT.StructType(schemas.INSTALLER_CHANGES.fields
+                           + [TT.StructField("dispatch_at", TT.TimestampNTZType())])
+
+
+def release_changes(spark: SparkSession, images: DataFrame | None, out: str, version: int,
+                    lateness: str) -> DataFrame:
+    """The change images whose dispatch run has come, with that run (``dispatch_at``).
+
+    The clock stands at the latest arrival less ``lateness`` (an interval such as
+    ``14 days``). Images wait in ``out/waiting`` until it reaches their run, so changes that
+    arrive out of order, but no later than that, are released in the order of their times. One
+    that is later still joins the next run. Without ``images`` the clock goes on to the last run
+    that anything waits for. Images released before are left out.
+    """
+    version_of = F.col(sinks.PARTITION_COLUMN).cast("long")
+    clock = versions_before(sinks.read_table_or_empty(spark, f"{out}/clock", CLOCK_SCHEMA), version)
+    before, last = clock.agg(F.max("horizon"), F.max(version_of)).first()
+    waiting = (sinks.read_table_or_empty(spark, f"{out}/waiting", DUE_SCHEMA)
+               .where(version_of == F.lit(last)).drop(sinks.PARTITION_COLUMN))
+    if images is not None:
+        run = Q.dispatch_slot("change_ts")
+        if before is not None:
+            run = F.greatest(run, Q.dispatch_slot(F.lit(before).cast("timestamp_ntz")
+                                                  + F.expr("INTERVAL 1 MICROSECOND")))
+        known = sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES,
+                                   images.select("installation_guid").distinct(),
+                                   "installation_guid", version - 1)
+        copy = ["change_id", "image", "installer_guid"]
+        waiting = waiting.unionByName(images.withColumn("dispatch_at", run)
+                                      .join(known.select(*copy), copy, "left_anti"))
+        waiting = waiting.groupBy(*schemas.INSTALLER_CHANGES.names).agg(
+            F.min("dispatch_at").alias("dispatch_at"))
+        now = F.max("captured_at") - F.expr(f"INTERVAL {lateness}")
+    else:
+        now = F.max("dispatch_at")
+    waiting = sinks.materialize(waiting, fresh_work_path(spark, "waiting"))
+    horizon = max(filter(None, [before, waiting.agg(now).first()[0]]), default=None)
+    due = F.coalesce(F.col("dispatch_at") <= F.lit(horizon).cast("timestamp_ntz"), F.lit(False))
+    sinks.write_partition(waiting.where(~due), f"{out}/waiting", version)
+    sinks.write_partition(spark.createDataFrame([(horizon,)], CLOCK_SCHEMA), f"{out}/clock", version)
+    return waiting.where(due)
+
+
+def capture_images(spark: SparkSession, location: str, images: DataFrame, touches_path: str,
+                   out: str, version: int, threshold: int = 1, zones=None) -> DataFrame:
+    """Bring the queue under ``out`` up to date with some change images, as version ``version``.
+
+    See ``stream_capture``. Returns the rows of the documents that the images touch.
+    """
+    from glassline.plans import jobs as J
+    ids_schema = TT.StructType([TT.StructField("max_id", TT.LongType())])
+    sinks.write_bucketed(images, f"{out}/changes", version, "installation_guid")
+    touched = images.select("installation_guid").distinct()
+    history = sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES,
+                                 touched, "installation_guid", version).dropDuplicates()
+    prior = captured_rows(spark, out, version - 1)
+    ids = versions_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), version)
+    after = ids.agg(F.max("max_id")).first()[0] or 0
+    touches = T.read_installation_touches(spark, touches_path)
+    written = J.capture_from_changes(spark, location, history, touches, out, version,
+                                     threshold, after=after, prior=prior, zones=zones)
+    top = written.agg(F.max("queue_id").alias("m")).first()["m"]
+    sinks.write_partition(spark.createDataFrame([(max(top or 0, after),)], ids_schema),
+                          f"{out}/ids", version)
+    return written
+
+
 def stream_capture(spark: SparkSession, location: str, changes_source: str,
                    touches_path: str, out: str, checkpoint: str, threshold: int = 1,
                    available_now: bool = True, processing_time: str | None = None,
-                   max_files_per_trigger: int | None = None,
-                   zones: DataFrame | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, zones=None,
+                   lateness: str | None = None, after_capture=None) -> StreamingQuery:
     """Keep the queue current from the installer change feed, one increment per batch.
 
     Each micro-batch appends its images to ``out/changes`` (laid out by hash bucket of
@@ -211,54 +283,157 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
     history (detect, debounce, snapshot, validate, number, amend). Generations already
     in the queue keep their rows; new ones are numbered after the largest id so far
     (kept in the small ``out/ids`` log). Rows without a time zone take it from ``zones``
-    (``latitude, longitude, time_zone``) when given. The documents' rows are written as version
-    ``batch_id``; the current queue holds, per document, its latest version. A replayed
+    when given: a table (``latitude, longitude, time_zone``), or a function that gives it for the
+    rows (see ``growing_zones``). The documents' rows are written as a version of their own;
+    the current queue holds, per document, its latest version. A replayed
     batch reads only versions before its own and rewrites its own, so a restart
     changes nothing.
+
+    With ``lateness``, changes are held back until their dispatch run is that far behind the
+    latest arrival (see ``release_changes``), so ids follow the order of change times whatever
+    the order of arrival; ``finish_capture`` takes in the rest. ``after_capture(version, due,
+    rows)`` is called with each version that is written.
     """
-    from glassline.plans import jobs as J
     reader = spark.readStream.schema(schemas.INSTALLER_CHANGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(changes_source)
-    ids_schema = TT.StructType([TT.StructField("max_id", TT.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        images = T.split_change_images(batch)[0]
-        sinks.write_bucketed(images, f"{out}/changes", batch_id, "installation_guid")
-        touched = images.select("installation_guid").distinct()
-        history = sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES,
-                                     touched, "installation_guid", batch_id).dropDuplicates()
-        prior = _current_rows(spark, out, before=batch_id)
-        ids = _batch_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), batch_id)
-        after = ids.agg(F.max("max_id")).first()[0] or 0
-        touches = T.read_installation_touches(spark, touches_path)
-        written = J.capture_from_changes(spark, location, history, touches, out, batch_id,
-                                         threshold, after=after, prior=prior, zones=zones)
-        top = written.agg(F.max("queue_id").alias("m")).first()["m"]
-        sinks.write_partition(spark.createDataFrame([(max(top or 0, after),)], ids_schema),
-                              f"{out}/ids", batch_id)
+        images, version = T.split_change_images(batch)[0], 2 * batch_id
+        due = images if lateness is None else release_changes(spark, images, out, version, lateness)
+        rows = capture_images(spark, location, due.select(*schemas.INSTALLER_CHANGES.names),
+                              touches_path, out, version, threshold, zones)
+        if after_capture is not None:
+            after_capture(version, due, rows)
 
     return _start(feed, handle, checkpoint, available_now, processing_time, "capture_queue")
 
 
-def _current_rows(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    doc_schema = TT.StructType([TT.StructField("document_guid", TT.StringType())])
-    docs = sinks.read_table_or_empty(spark, f"{out}/documents", doc_schema)
-    row_schema = TT.StructType(schemas.QUEUE_SCHEMA.fields + [
-        TT.StructField("opened_by", TT.LongType()), TT.StructField("gen_rank", TT.IntegerType())])
-    rows = sinks.read_table_or_empty(spark, f"{out}/queue", row_schema)
+def finish_capture(spark: SparkSession, location: str, touches_path: str, out: str,
+                   threshold: int = 1, zones=None, after_capture=None) -> None:
+    """Take in all changes that a stopped capture stream with ``lateness`` still holds back.
+
+    The stream can go on afterwards. Versions of the stream are even, this one is the odd number
+    behind its last, so that running it again after a failure replaces what it wrote.
+    """
+    clock = sinks.read_table_or_empty(spark, f"{out}/clock", CLOCK_SCHEMA)
+    last = clock.agg(F.max(F.col(sinks.PARTITION_COLUMN).cast("long"))).first()[0]
+    if last is None:
+        return
+    version = last | 1
+    due = release_changes(spark, None, out, version, "0 seconds")
+    rows = capture_images(spark, location, due.select(*schemas.INSTALLER_CHANGES.names),
+                          touches_path, out, version, threshold, zones)
+    if after_capture is not None:
+        after_capture(version, due, rows)
+
+
+ROW_SCHEMA = TT.StructType(schemas.QUEUE_SCHEMA.fields + [
+    TT.StructField("opened_by", TT.LongType()), TT.StructField("opened_at", TT.TimestampNTZType()),
+    TT.StructField("gen_rank", TT.IntegerType())])
+COMPACTED_SCHEMA = TT.StructType([TT.StructField("folder", TT.StringType())])
+
+
+def _log(spark: SparkSession, out: str, before: int | None = None
+         ) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """The queue log as its last compaction left it, and since then: compacted rows, documents
+    and row versions written later, and the last version in the compacted rows (-1 if none)."""
+    document = TT.StructType([TT.StructField("document_guid", TT.StringType())])
+    docs = sinks.read_table_or_empty(spark, f"{out}/documents", document)
+    rows = sinks.read_table_or_empty(spark, f"{out}/queue", ROW_SCHEMA)
+    pointers = sinks.read_table_or_empty(spark, f"{out}/compacted", COMPACTED_SCHEMA)
     if before is not None:
-        docs, rows = _batch_before(docs, before), _batch_before(rows, before)
+        docs, rows, pointers = (versions_before(df, before) for df in (docs, rows, pointers))
+    version = F.col(sinks.PARTITION_COLUMN).cast("long")
+    upto, folder = pointers.agg(F.max(version), F.max_by("folder", version)).first()
+    if upto is None:
+        return spark.createDataFrame([], ROW_SCHEMA), docs, rows, -1
+    base = spark.read.schema(ROW_SCHEMA).parquet(f"{out}/{folder}")
+    return base, docs.where(version > upto), rows.where(version > upto), upto
+
+
+def captured_rows(spark: SparkSession, out: str, version: int | None = None) -> DataFrame:
+    """The queue as of a version (by default the last) with the change that opened each row."""
+    base, docs, rows, _ = _log(spark, out, None if version is None else version + 1)
     version = F.col(sinks.PARTITION_COLUMN).cast("long")
     latest = docs.groupBy("document_guid").agg(F.max(version).alias("_v"))
-    return (rows.withColumn("_v", version).join(latest, ["document_guid", "_v"], "left_semi")
-            .drop("_v", sinks.PARTITION_COLUMN))
+    newer = (rows.withColumn("_v", version).join(latest, ["document_guid", "_v"], "left_semi")
+             .drop("_v", sinks.PARTITION_COLUMN))
+    return base.join(latest, "document_guid", "left_anti").unionByName(newer)
 
 
 def current_queue(spark: SparkSession, out: str) -> DataFrame:
     """The queue the capture stream leaves: each document's latest version."""
-    return _current_rows(spark, out).select(*schemas.QUEUE_COLUMNS)
+    return captured_rows(spark, out).select(*schemas.QUEUE_COLUMNS)
+
+
+def queue_log(spark: SparkSession, out: str) -> DataFrame:
+    """All versions of queue rows that readers of the log have to go through."""
+    base, _, rows, _ = _log(spark, out)
+    return base.unionByName(rows.drop(sinks.PARTITION_COLUMN)).select(*schemas.QUEUE_COLUMNS)
+
+
+def compact_queue_log(spark: SparkSession, out: str) -> None:
+    """Store the current queue as one table, so that readers skip the versions behind it.
+
+    The new table lies in a folder of its own. Only when it is complete does an entry in
+    ``out/compacted`` point to it, so the queue can be read at any time and a compaction that
+    was cut off has no effect. The stream must not be running. Older versions stay on disk for a
+    replayed batch; partitions up to the entry's number are no longer read once another batch
+    has followed. Compacting a log without newer versions does nothing.
+    """
+    _, docs, _, _ = _log(spark, out)
+    last = docs.agg(F.max(F.col(sinks.PARTITION_COLUMN).cast("long"))).first()[0]
+    if last is None:
+        return
+    folder = f"queue_upto_{last}_{uuid.uuid4().hex}"
+    captured_rows(spark, out).hint("rebalance").write.parquet(f"{out}/{folder}")
+    sinks.write_partition(spark.createDataFrame([(folder,)], COMPACTED_SCHEMA),
+                          f"{out}/compacted", last)
+
+
+# ---------------------------------------------------------------- time zones
+
+ZONE_SCHEMA = TT.StructType([TT.StructField("latitude", schemas.DEC),
+                             TT.StructField("longitude", schemas.DEC),
+                             TT.StructField("time_zone", TT.StringType())])
+
+
+def growing_zones(spark: SparkSession, out: str, ask):
+    """A ``zones`` function for ``stream_capture`` that looks up coordinates as rows need them.
+
+    ``ask(coordinates)`` gives ``latitude, longitude, reply`` for the pairs it is given, for
+    example ``lookup_zones`` with a service. Answers go to ``out/zones``, one partition per
+    version. Coordinates with a zone are never asked for again; those without are, each time a
+    later change needs them.
+    """
+    def zones(queue: DataFrame, version: str | int) -> DataFrame:
+        known = known_zones(spark, out)
+        missing = TZ.coordinates_to_look_up(queue).join(known, ["latitude", "longitude"], "left_anti")
+        found = TZ.parse_timezone_replies(ask(missing))
+        # A replayed version keeps what it had found and adds the rest.
+        mine = (sinks.read_table_or_empty(spark, f"{out}/zones", ZONE_SCHEMA)
+                .where(F.col(sinks.PARTITION_COLUMN) == str(version)).drop(sinks.PARTITION_COLUMN))
+        both = sinks.materialize(mine.unionByName(found), fresh_work_path(spark, "zones"))
+        sinks.write_partition(both, f"{out}/zones", version)
+        return known_zones(spark, out)
+    return zones
+
+
+def known_zones(spark: SparkSession, out: str) -> DataFrame:
+    """The zone of every pair of coordinates that has one so far."""
+    log = sinks.read_table_or_empty(spark, f"{out}/zones", ZONE_SCHEMA)
+    return (log.where("time_zone IS NOT NULL").groupBy("latitude", "longitude")
+            .agg(F.min("time_zone").alias("time_zone")))
+
+
+def branch_zones(spark: SparkSession, out: str) -> DataFrame:
+    """The coordinates in the current queue: zone, first change that queued a row with them,
+    and number of rows."""
+    return (captured_rows(spark, out).groupBy("latitude", "longitude")
+            .agg(F.max("time_zone").alias("time_zone"), F.min("opened_at").alias("first_change_ts"),
+                 F.count("*").alias("queue_rows")))
 
 
 # ---------------------------------------------------------------- outbox delivery
@@ -273,7 +448,7 @@ def current_outbox(spark: SparkSession, out: str, before: int | None = None) ->
     requests = stored_requests(spark, out)
     log = sinks.read_table_or_empty(spark, f"{out}/status", STATUS_SCHEMA)
     if before is not None:
-        log = _batch_before(log, before)
+        log = versions_before(log, before)
     version = F.col(sinks.PARTITION_COLUMN).cast("long")
     latest = (log.groupBy("request_id")
               .agg(F.max_by("request_status", version).alias("_status")))
@@ -315,62 +490,3 @@ def stream_deliver(spark: SparkSession, out: str, transport, checkpoint: str,
     return (ticks.writeStream.queryName("deliver_outbox").foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=processing_time).start())
-
-
-# ---------------------------------------------------------------- queue export
-
-EXPORT_STATUS_SCHEMA = TT.StructType([TT.StructField("queue_id", TT.LongType()),
-                                      TT.StructField("last_updated", TT.TimestampNTZType()),
-                                      TT.StructField("submission_result", TT.IntegerType())])
-
-
-def queue_with_export_status(spark: SparkSession, capture_out: str, export_out: str,
-                             before_round: int | None = None) -> DataFrame:
-    """The capture stream's current queue with the latest export status applied.
-
-    An export status belongs to the row version it was exported from (same
-    ``last_updated``); once the row is amended, the status no longer applies and the
-    row is pending again.
-    """
-    queue = current_queue(spark, capture_out)
-    log = sinks.read_table_or_empty(spark, f"{export_out}/status", EXPORT_STATUS_SCHEMA)
-    if before_round is not None:
-        log = _batch_before(log, before_round)
-    version = F.col(sinks.PARTITION_COLUMN).cast("long")
-    latest = (log.groupBy("queue_id", "last_updated")
-              .agg(F.max_by("submission_result", version).alias("_status")))
-    cols = queue.columns
-    return (queue.join(latest, ["queue_id", "last_updated"], "left")
-            .withColumn("submission_result", F.coalesce("_status", "submission_result"))
-            .select(*cols))
-
-
-def export_round(spark: SparkSession, capture_out: str, export_out: str, round_id: int,
-                 acks_for=None, max_elements: int = M.DEFAULT_MAX_ELEMENTS) -> DataFrame:
-    """One drain of the queue: pending rows become flat XML bodies (written to
-    ``export_out/bodies`` with the posted-body schema, where the ingest stream reads
-    them), are claimed, and are settled from each batch's acknowledgement
-    (``acks_for(batches)`` gives ``batch_key, reply``; by default the answers of our own
-    message endpoint). Statuses go to ``export_out/status`` under ``round_id``.
-    Returns the queue after the round."""
-    from glassline.operators import queueing as Q
-    from glassline.plans import jobs as J
-    acks_for = acks_for or J.receive_batches
-    queue = queue_with_export_status(spark, capture_out, export_out, before_round=round_id)
-    keyed = Q.dispatch_batch_keys(Q.filter_pending(queue), max_elements).withColumn(
-        "batch_key", F.concat_ws("@", F.lit(str(round_id)), "batch_key"))
-    batches = sinks.materialize(M.export_flat_xml(keyed, "batch_key"),
-                                fresh_work_path(spark, "export"))
-    posted = batches.select(F.abs(F.xxhash64("batch_key")).alias("body_id"),
-                            F.to_timestamp_ntz(F.regexp_extract("batch_key", "@([^#]+)#", 1),
-                                               F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-                            .alias("received_at"),
-                            F.lit("application/xml").alias("content_type"), "body")
-    sinks.write_partition(posted, f"{export_out}/bodies", round_id)
-    claims = keyed.select("queue_id", "last_updated", "batch_key")
-    acks = acks_for(batches)
-    statuses = (claims.join(acks, "batch_key", "left")
-                .select("queue_id", "last_updated",
-                        C.ack_status("reply").cast("int").alias("submission_result")))
-    sinks.write_partition(statuses, f"{export_out}/status", round_id)
-    return queue_with_export_status(spark, capture_out, export_out)

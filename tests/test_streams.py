@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import defaultdict
+from itertools import combinations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from glassline import schemas
 from glassline.plans import jobs
 from glassline.sources import tables as T
+from glassline.streaming import export as X
 from glassline.streaming import jobs as S
 from helpers import rows_of_spark
 
@@ -204,23 +208,133 @@ def test_stream_deliver_runs_rounds_on_a_timer(spark, sf_small):
     assert statuses == {2}
 
 
-def test_capture_export_ingest_end_to_end(spark, sf_small):
+def _expected_messages(spark, location):
+    """Messages by run, worked out row by row from the routed changes and the replayed queue."""
+    rows = jobs.capture_from_changes(
+        spark, location, jobs.read_installer_changes(spark, location),
+        jobs.read_installation_touches(spark, location), tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+        "all").collect()
+    by_opener = defaultdict(list)
+    for row in sorted(rows, key=lambda r: r.queue_id):
+        by_opener[row.document_guid, row.opened_by].append(row)
+    runs = {r.change_id: r.dispatch_at for r in jobs.assign_dispatch_slots(spark, location).collect()}
+    routed = defaultdict(list)
+    for r in jobs.route_changes(spark, location).collect():
+        routed[r.document_guid].append(r)
+    found = {}
+    for document, changes in routed.items():
+        opened = []
+        for r in sorted(changes, key=lambda r: (r.change_ts, r.change_id)):
+            if r.action == "insert":
+                opened = by_opener[document, r.change_id]
+            for row in opened if r.action == "insert" else opened[-1:]:
+                key = runs[r.change_id], row.queue_id
+                update = r.action != "insert" and found.get(key, (True,))[-1]
+                found[key] = (*key, document, row.promise_id, row.employee_id, row.date_completed,
+                              r.change_id, update)
+    return sorted(map(str, found.values()))
+
+
+def _export(spark, location, stage, out, lateness, **options):
+    S.run_to_completion(X.stream_export(
+        spark, location, stage, T.table_path(location, "installation_touches"), out, f"{out}-checkpoint",
+        lateness=lateness, max_files_per_trigger=2, **options))
+
+
+@pytest.mark.parametrize("arrival", ["captured_at", "change_id % 7"])
+def test_export_stream_sends_each_row_at_its_run(spark, sf_small, arrival):
+    raw = spark.read.schema(schemas.INSTALLER_CHANGES).parquet(T.table_path(sf_small, "installer_changes"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage, out = os.path.join(base, "stage"), os.path.join(base, "out")
+    writers = _stage(raw, F.expr(arrival), stage, parts=2)
+    # The second order of arrival is made up and has changes that are late by up to two years.
+    lateness = "15 days" if arrival == "captured_at" else "800 days"
+    writers[0]()
+    _export(spark, sf_small, stage, out, lateness)
+    early = X.sent_messages(spark, out).count()
+    writers[1]()
+    _export(spark, sf_small, stage, out, lateness)
+    X.finish_export(spark, sf_small, T.table_path(sf_small, "installation_touches"), out)
+    sent = X.sent_messages(spark, out)
+    expected = _expected_messages(spark, sf_small)
+    assert sorted(str(tuple(r)) for r in sent.collect()) == expected
+    assert early > 0 or arrival != "captured_at"
+    assert early < len(expected)
+    # Running the last step again sends nothing and changes nothing.
+    X.finish_export(spark, sf_small, T.table_path(sf_small, "installation_touches"), out,
+                    acks_for=lambda batches: pytest.fail("sent again"))
+    assert X.sent_messages(spark, out).count() == len(expected)
+
+
+def test_unanswered_rows_go_out_with_the_next_run(spark, sf_small):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stage = os.path.join(base, "stage")
-    spark.read.schema(schemas.INSTALLER_CHANGES).parquet(
-        T.table_path(sf_small, "installer_changes")).write.parquet(stage)
-    capture, export, outbox = (os.path.join(base, n) for n in ("capture", "export", "outbox"))
-    S.run_to_completion(S.stream_capture(spark, sf_small, stage,
-                                         T.table_path(sf_small, "installation_touches"),
-                                         capture, os.path.join(base, "c1")))
-    queue_rows = S.current_queue(spark, capture).count()
-    after = S.export_round(spark, capture, export, 0, max_elements=25)
-    assert {r.submission_result for r in after.collect()} == {2}
-    again = S.export_round(spark, capture, export, 1, max_elements=25)
-    assert again.filter("submission_result = 0").count() == 0
-    assert spark.read.parquet(f"{export}/bodies").filter("batch_id = '1'").count() == 0
-    S.run_to_completion(S.stream_ingest(spark, f"{export}/bodies", outbox,
+    stage, out, outbox = (os.path.join(base, n) for n in ("stage", "out", "outbox"))
+    raw = spark.read.schema(schemas.INSTALLER_CHANGES).parquet(T.table_path(sf_small, "installer_changes"))
+    writers = _stage(raw, "captured_at", stage, parts=2)
+    writers[0]()
+    # The made-up endpoint is silent at first.
+    _export(spark, sf_small, stage, out, "0 seconds", max_elements=25,
+            acks_for=lambda b: b.select("batch_key", F.lit(None).cast("string").alias("reply")))
+    assert X.sent_messages(spark, out).count() == 0
+    assert {r[0] for r in X.exported_queue(spark, out).select("submission_result").collect()} == {0}
+    writers[1]()
+    _export(spark, sf_small, stage, out, "0 seconds", max_elements=25)
+    X.finish_export(spark, sf_small, T.table_path(sf_small, "installation_touches"), out,
+                    max_elements=25)
+    queue = X.exported_queue(spark, out)
+    assert {r.submission_result for r in queue.collect()} == {2}
+    # The endpoint stores what was sent to it.
+    bodies = (spark.read.parquet(f"{out}/bodies").select(*schemas.POSTED_BODIES.names))
+    bodies.write.parquet(os.path.join(base, "posted"))
+    S.run_to_completion(S.stream_ingest(spark, os.path.join(base, "posted"), outbox,
                                         os.path.join(base, "c2")))
     stored = S.stored_requests(spark, outbox)
-    assert stored.agg(F.sum("element_count")).first()[0] == queue_rows
+    assert (stored.agg(F.sum("element_count")).first()[0]
+            == spark.read.parquet(f"{out}/messages").count() >= queue.count())
     assert max(r.element_count for r in stored.collect()) <= 25
+
+
+def test_compacted_log_holds_the_replayed_queue_and_capture_goes_on(spark, sf_small):
+    raw = spark.read.schema(schemas.INSTALLER_CHANGES).parquet(T.table_path(sf_small, "installer_changes"))
+    touches = T.table_path(sf_small, "installation_touches")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage, out, ckpt = (os.path.join(base, n) for n in ("stage", "out", "ckpt"))
+    asked = []
+
+    def ask(coordinates):
+        """The made-up service knows nothing about the first coordinates that it is asked for."""
+        asked.append(sorted(map(tuple, coordinates.collect())))
+        replies = T.read_timezone_replies(spark, T.table_path(sf_small, "timezone_replies"))
+        return coordinates.join(replies, ["latitude", "longitude"], "left").withColumn(
+            "reply", F.lit(None).cast("string") if len(asked) == 1 else F.col("reply"))
+
+    options = {"zones": S.growing_zones(spark, out, ask), "lateness": "15 days"}
+    for part in _stage(raw, "captured_at", stage, parts=2):
+        part()
+        S.run_to_completion(S.stream_capture(spark, sf_small, stage, touches, out, ckpt, **options))
+        before = S.current_queue(spark, out)
+        rows = sorted(map(str, rows_of_spark(before)))
+        S.compact_queue_log(spark, out)
+        assert sorted(map(str, rows_of_spark(S.queue_log(spark, out)))) == rows
+        assert _same(S.current_queue(spark, out), before)
+    S.finish_capture(spark, sf_small, touches, out, zones=options["zones"])
+    versions = S.queue_log(spark, out).count()
+    S.compact_queue_log(spark, out)
+    S.compact_queue_log(spark, out)
+    log = S.queue_log(spark, out)
+    assert versions > log.count() == log.select("queue_id").distinct().count()
+    replayed = jobs.replay_capture_history(spark, sf_small)
+    fixed = [c for c in replayed.columns if c != "time_zone"]
+    assert _same(log.select(*fixed), replayed.select(*fixed))
+    assert len(os.listdir(os.path.join(out, "compacted"))) >= 2
+
+    # Known coordinates are asked for once, the unanswered ones again.
+    zones = {(r.latitude, r.longitude): r.time_zone
+             for r in jobs.parse_timezone_replies(spark, sf_small).collect()}
+    for earlier, later in combinations(asked[1:], 2):
+        assert not [c for c in set(earlier) & set(later) if zones.get(c)]
+    assert set(asked[0]) & set().union(*asked[1:])
+    for row in S.branch_zones(spark, out).collect():
+        mine = replayed.where((F.col("latitude") == row.latitude) & (F.col("longitude") == row.longitude))
+        assert row.queue_rows == mine.count()
+        assert row.time_zone in (None, zones.get((row.latitude, row.longitude)))
