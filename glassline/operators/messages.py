@@ -26,6 +26,9 @@ _XML_WHOLE = (r"(?s)^\uFEFF?\s*+" + _XML_MISC + r"<([^\s/>]+)(?:[^>]*/>|.*</\1\s
               + _XML_MISC + "$")
 _XML_FIELD = r"(?s)<([^\s/>]+)[^>]*>(.*?)</\1>"
 _WS = r"^\s+|\s+$"
+# The next JSON number outside texts, behind everything since the last one.
+_JSON_NUMBER = (r"""\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)"""
+                r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[\s,}\]])")
 # Stand for an escaped '<' in XML text and for the start of a JSON text that opens with '['.
 _LESS, _TEXT = "\ue000", "\ue001"
 
@@ -75,10 +78,30 @@ def _json_value(v: Column) -> Column:
 
 def _json_elements(items: Column) -> Column:
     return _field_maps(F.transform(items, lambda m: F.struct(
-        F.map_keys(m).alias("keys"),
+        F.transform(F.map_keys(m), lambda k: F.replace(k, F.lit(_TEXT), F.lit(""))).alias("keys"),
         F.transform(F.map_values(m), _json_value).alias("values"))))
 
 
+def _single_root(body: Column) -> Column:
+    """Whether the first element of an XML text that ends with its closing tag is the whole text.
+
+    Only a text that opens the same tag again after closing it needs its tags counted.
+    """
+    root = F.regexp_extract(F.regexp_replace(body, "(?s)^\uFEFF?\\s*+" + _XML_MISC, ""), r"^<([^\s/>]+)", 1)
+    tags = F.regexp_extract_all(
+        body, F.concat(F.lit("(?s)</?\\Q"), root, F.lit("\\E(?:\\s[^>]*+)?+>")), F.lit(0))
+
+    def step(state: Column, tag: Column) -> Column:
+        change = F.when(F.startswith(tag, F.lit("</")), -1).when(F.endswith(tag, F.lit("/>")), 0).otherwise(1)
+        depth = state["depth"] + change
+        return F.struct(depth.alias("depth"), (state["roots"] + (depth == 0).cast("int")).alias("roots"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+    closed = F.instr(body, F.concat(F.lit("</"), root))
+    again = F.contains(F.substr(body, closed), F.concat(F.lit("<"), root))
+    return F.when((closed > 0) & again, F.aggregate(tags, start, step)["roots"] == 1).otherwise(True)
+
+
 def parse_bodies(bodies: DataFrame) -> DataFrame:
     """Screen and parse distinct bodies.
 
@@ -89,13 +112,17 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     blank = F.coalesce(F.trim(F.regexp_replace("body", r"\s", " ")) == "", F.lit(True))
 
     xml = F.from_xml(F.replace("body", F.lit("&lt;"), F.lit(_LESS)), _XML_SCHEMA, _XML_OPTIONS)
-    xml_ok = F.col("body").rlike(_XML_WHOLE) & xml["_corrupt_record"].isNull()
+    xml_ok = (F.col("body").rlike(_XML_WHOLE) & xml["_corrupt_record"].isNull()
+              & _single_root(F.col("body")))
     xml_elements = _xml_elements(xml["element"])
 
-    # As the only item of a list, an object with text behind it does not parse.
-    marked = F.regexp_replace("body", r'(?<!\\)"(?=\s*\[)', '"' + _TEXT)
+    # Only a whole object parses both as the single item of a list and in front of another key.
+    quoted = F.regexp_replace("body", _JSON_NUMBER, '$1"$2"')  # numbers keep their text
+    marked = F.regexp_replace(quoted, r'(?<!\\)"(?=\s*\[)', '"' + _TEXT)
     objects = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>")
-    json_ok = F.coalesce((F.size(objects) == 1) & (F.size(F.get(objects, 0)) > 0), F.lit(False))
+    behind = F.from_json(F.concat(F.lit('{"body":'), marked, F.lit(f',"{_TEXT}":1}}')), f"`{_TEXT}` int")
+    json_ok = F.coalesce((F.size(objects) == 1) & (F.size(F.get(objects, 0)) > 0), F.lit(False)) \
+        & behind[_TEXT].isNotNull()
     inner = F.get(F.map_values(F.get(objects, 0)), 0)
     items = F.from_json(inner, "struct<element: array<map<string,string>>>")["element"]
     json_elements = _json_elements(items)

@@ -66,12 +66,14 @@ def failed_messages(messages: DataFrame, outcomes: DataFrame,
                     max_elements: int = M.DEFAULT_MAX_ELEMENTS) -> DataFrame:
     """Messages whose request failed and that no newer message about the document replaces.
 
-    ``outcomes``: ``body_id, chunk, request_status`` of each request. A failed message that
+    ``outcomes``: ``body_id, chunk, request_status`` of each request. A body and chunk that was
+    sent again has several; it counts as failed only if all of them did. A failed message that
     names no document is always included.
     """
     chunk = F.floor(F.col("position") / F.lit(max_elements)).cast("int")
-    settled = (messages.withColumn("chunk", chunk)
-               .join(outcomes.select("body_id", "chunk", "request_status"), ["body_id", "chunk"]))
+    # Failed is the largest status.
+    outcomes = outcomes.groupBy("body_id", "chunk").agg(F.min("request_status").alias("request_status"))
+    settled = messages.withColumn("chunk", chunk).join(outcomes, ["body_id", "chunk"])
     nameless = settled.where("coalesce(document_guid, '') = ''")
     cols = messages.columns
     last = last_messages(settled.withColumn("_guid", F.col("document_guid")))

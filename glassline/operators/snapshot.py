@@ -7,12 +7,11 @@ the columns are transformed (names split, phones picked, appointment combined).
 
 Plan shape, chosen for very large tables:
 
-* document-level lookups (vehicle, customer, claim) are equi-joins that Spark shuffles on
+* lookups (vehicle, customer, claim, branch, employee) are equi-joins that Spark shuffles on
   their keys, or broadcasts at run time when adaptive execution sees a small side;
-* branch+manager and employee lookups are broadcast only after a bounded size probe;
 * insurers are few but shared by a large share of all jobs (a hot key): the lookup is
-  cut to the insurers actually referenced (a map-side-combined distinct) before the
-  size probe, so the hot key is never shuffled onto one task;
+  cut to the insurers actually referenced (a map-side-combined distinct) first, which leaves
+  it small enough for that;
 * the merge of equal rows is a hash aggregate with map-side combine, hashed on all
   grouping columns, so one document with many installer rows still spreads out.
 """

@@ -2,8 +2,7 @@
 
 Rows lacking a zone are matched to a zone table keyed by (latitude, longitude), built
 from the time-zone service's replies. There are far fewer coordinate pairs than rows
-(one per branch site), so the table is broadcast after a size check; rows and the
-service never meet one call per row.
+(one per branch site); the service is never called once per row.
 """
 
 from __future__ import annotations

@@ -94,6 +94,33 @@ def test_only_whole_bodies_parse(spark):
                    4: ("accepted", 1), 5: ("accepted", 1)}
 
 
+def test_text_behind_the_root_is_rejected(spark):
+    element = '{"x": {"element": [{"a": 1}]}}'
+    bodies = {"text/xml": ["<R><Element/></R><R><Element/></R>", "<R><Element/></R><R/>",
+                           "<R><Element><R>in</R><R/></Element></R>", "<R><Element/></R>",
+                           "<R><Element/></R><!-- end -->"],
+              "application/json": [element + "] oops", element + "] {}", element + '}, "y": {"z": 1}',
+                                   element + ', "y": 1', element + " 1", element]}
+    rows = [(i, kind, body) for i, (kind, body) in enumerate(
+        (kind, body) for kind, some in bodies.items() for body in some)]
+    got = M.screen_bodies(M.parse_bodies(_bodies(spark, rows))).orderBy("body_id").collect()
+    assert [r.outcome for r in got] == ["rejected"] * 2 + ["accepted"] * 3 + ["rejected"] * 5 + ["accepted"]
+
+
+def test_json_numbers_keep_their_text(spark):
+    body = ('{"x": {"element": [{"a": 1.50, "b": -0.0e+10, "c": "1.50, 2", "d": [1.0, 2], "e": true, '
+            '"f": "\\"3, 4", "[g]": 12, "[h": ["y"], "i": null}]}}')
+    assert _fields(spark, "application/json", body) == [
+        {"a": "1.50", "b": "-0.0e+10", "c": "1.50, 2", "d": "1.0", "e": "true", "f": '"3, 4',
+         "[g]": "12", "[h": "y"}]
+    many = json.dumps({"x": {"element": [{"a": "text, 1", "b": 2.5}] * 30_000}})
+    assert len(_fields(spark, "application/json", many)) == 30_000
+    wrong = [(i, "application/json", f'{{"x": {{"element": [{{"a": {n}}}]}}}}')
+             for i, n in enumerate(["01", "1.", "-", ".5", "1 2"])]
+    got = M.screen_bodies(M.parse_bodies(_bodies(spark, wrong))).collect()
+    assert {r.outcome for r in got} == {"rejected"}
+
+
 def test_duplicate_body_ids_count_once(spark):
     rows = BODIES + [(1, "application/xml", BODIES[0][2])]
     counts = {r.outcome: (r.bodies, r.elements)
@@ -119,13 +146,14 @@ def _python_parse(body: str, fmt: str):
              if text(v) is not None} for it in items]
 
 
-def test_parse_matches_python_parsers(spark, sf_medium):
-    parsed = M.parse_bodies(T.read_posted_bodies(spark, T.table_path(sf_medium, "posted_bodies")))
+def test_parse_matches_python_parsers(spark, sf_large):
+    parsed = M.parse_bodies(T.read_posted_bodies(spark, T.table_path(sf_large, "posted_bodies")))
     accepted = {r.body_id: (r.format, r.body) for r in
                 parsed.filter("outcome = 'accepted'").select("body_id", "format", "body").collect()}
     got = {}
     for r in M.flatten_elements(parsed).collect():
         got.setdefault(r.body_id, {})[r.position] = dict(r.fields)
+    assert {fmt for fmt, _ in accepted.values()} == {"xml", "json"}
     for body_id, (fmt, body) in accepted.items():
         expected = _python_parse(body, fmt)
         assert [got[body_id][i] for i in range(len(expected))] == expected

@@ -88,6 +88,10 @@ def test_resend_leaves_out_replaced_messages(spark):
     stored = streams.stored_requests(spark, outbox)
     assert sorted((r.body_id, r.element_count, r.request_status) for r in stored.collect()) == [
         (1, 2, 0), (3, 2, 0)]
+    # Once the first body was sent again with success, only the third is left.
+    later = outcomes.union(spark.createDataFrame([(1, 0, 2)], outcomes.schema))
+    again = jobs.resend_failed_messages(spark, messages, later, outbox, "second outage")
+    assert {r.body_id for r in again.collect()} == {3}
 
 
 def test_empty_rewrite_empties_the_partition(spark):
