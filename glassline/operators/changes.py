@@ -259,3 +259,52 @@ def sync_installers(installers: DataFrame, changes: DataFrame) -> DataFrame:
     return (rows.join(last, "installer_guid", "full_outer")
             .select(F.when(keep, F.col("_row")).otherwise(F.col("_last.row")).alias("_row"))
             .where("_row IS NOT NULL").select("_row.*"))
+
+
+HISTORY_COLUMNS = ["installation_guid", "employee_guid", "installer_order", "punch_out_at"]
+_ALWAYS = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
+
+def _next_to(points: DataFrame, value: str, name: str, later: bool, bucket_seconds: int) -> DataFrame:
+    """Add ``name``: a struct with the ``value`` of the installer's previous or next point.
+
+    The neighbour is in the same time bucket, or at the edge of the next one that has points, so
+    an installer with very many changes spreads over many tasks.
+    """
+    shift, edge = (F.lead, F.min_by) if later else (F.lag, F.max_by)
+    key = ["installer_guid", "_b"]
+    points = points.withColumn("_b", _bucket(F.col("since"), bucket_seconds))
+    edges = (points.groupBy(*key).agg(edge(F.struct(value), "since").alias("_own"))
+             .select(*key, shift("_own").over(Window.partitionBy("installer_guid").orderBy("_b"))
+                     .alias("_edge")))
+    inside = shift(F.struct(value)).over(Window.partitionBy(*key).orderBy("since"))
+    return (points.withColumn("_inside", inside).join(edges, key)
+            .withColumn(name, F.coalesce("_inside", "_edge")).drop("_b", "_inside", "_edge"))
+
+
+def installer_history(installers: DataFrame, changes: DataFrame,
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Who was on which job from when (inclusive) to when (exclusive), for every installer record.
+
+    Each change sets a record to its after-image, or ends it if there is none; before the first
+    change its before-image holds. Of several changes at one instant the last counts, and equal
+    neighbours are one version. A record without changes holds always (both ends NULL).
+    """
+    state = F.struct(*HISTORY_COLUMNS)
+    after = F.col("image") == "after"
+    by_change = changes.groupBy("installer_guid", "change_ts", "change_id").agg(
+        F.max(F.when(after, state)).alias("state"), F.max(F.when(~after, state)).alias("before"))
+    points = by_change.groupBy("installer_guid", F.col("change_ts").alias("since")).agg(
+        F.max_by(F.struct("state"), "change_id").alias("_s")).select("installer_guid", "since", "_s.state")
+    first = (by_change.groupBy("installer_guid")
+             .agg(F.min_by(F.struct("before"), F.struct("change_ts", "change_id")).alias("_s"))
+             .select("installer_guid", F.expr(_ALWAYS).alias("since"), F.col("_s.before").alias("state")))
+    unchanged = (installers.join(changes.select("installer_guid").distinct(), "installer_guid", "left_anti")
+                 .select("installer_guid", F.expr(_ALWAYS).alias("since"), state.alias("state")))
+    points = _next_to(points.unionByName(first).unionByName(unchanged), "state", "_last", False,
+                      bucket_seconds)
+    turns = points.where(F.col("_last").isNull() | ~F.col("state").eqNullSafe(F.col("_last.state")))
+    return (_next_to(turns.drop("_last"), "since", "_until", True, bucket_seconds)
+            .where("state IS NOT NULL")
+            .select("installer_guid", F.nullif("since", F.expr(_ALWAYS)).alias("valid_from"),
+                    F.col("_until.since").alias("valid_to"), "state.*"))

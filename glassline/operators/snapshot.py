@@ -327,3 +327,41 @@ def register_snapshot_function(spark: SparkSession, snapshot: DataFrame,
     spark.sql(
         f"CREATE TEMPORARY FUNCTION {function}(document STRING) RETURNS TABLE ({cols}) "
         f"RETURN SELECT * FROM {view} WHERE document_guid = document")
+
+
+def explain_missing_jobs(src: dict[str, DataFrame], validated: DataFrame) -> DataFrame:
+    """Every job without a row that the queue accepts, with all reasons.
+
+    ``validated`` holds the snapshot rows with their ``violations``. A job without snapshot rows
+    lists the records it lacks; one whose rows are all rejected is ``invalid`` and lists the
+    columns they break.
+    """
+    found = validated.groupBy("document_guid").agg(
+        F.bool_or(F.size("violations") == 0).alias("accepted"),
+        F.array_intersect(F.array(*map(F.lit, schemas.SNAPSHOT_COLUMNS)),
+                          F.flatten(F.collect_set("violations"))).alias("broken"))
+    known = F.lit(True)
+    staff = src["employees"].select("employee_guid", known.alias("is_staff")).distinct()
+    branches = (src["branches"].join(staff, F.col("manager_guid") == F.col("employee_guid"), "left")
+                .groupBy("branch_guid").agg(F.count("is_staff").alias("managers")))
+    crews = (primary_installers(src["installers"]).join(staff, "employee_guid", "left")
+             .groupBy("installation_guid").agg(F.count("is_staff").alias("crew")))
+
+    def keys(table: str, key: str, name: str, flag: str) -> DataFrame:
+        return src[table].select(F.col(key).alias(name)).distinct().withColumn(flag, known)
+
+    jobs = (src["job_documents"].join(found, "document_guid", "left")
+            .where(~F.coalesce("accepted", F.lit(False)))
+            .join(keys("installations", "installation_guid", "installation_guid", "has_installation"),
+                  "installation_guid", "left")
+            .join(crews, "installation_guid", "left").join(branches, "branch_guid", "left")
+            .join(keys("vehicles", "vehicle_guid", "vehicle_guid", "has_vehicle"), "vehicle_guid", "left")
+            .join(keys("parties", "party_guid", "customer_guid", "has_customer"), "customer_guid", "left"))
+    lacks = {"installation": F.col("has_installation").isNull(), "installer": F.col("crew").isNull(),
+             "branch": F.col("managers").isNull(), "manager": F.col("managers") == 0,
+             "employee": F.col("crew") == 0, "vehicle": F.col("has_vehicle").isNull(),
+             "customer": F.col("has_customer").isNull(), "invalid": F.col("accepted").isNotNull()}
+    return jobs.select(
+        "document_guid",
+        F.array_compact(F.array(*[F.when(test, name) for name, test in lacks.items()])).alias("reasons"),
+        F.coalesce("broken", F.array().cast("array<string>")).alias("violations"))

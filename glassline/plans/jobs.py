@@ -64,6 +64,11 @@ def sync_installers(spark: SparkSession, location: str) -> DataFrame:
     return sinks.materialize(synced, fresh_work_path(spark, "installers"))
 
 
+def installer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Who was on which job from when to when."""
+    return CH.installer_history(T.read_table(spark, location, "installers"), _changes(spark, location))
+
+
 def primary_installers(spark: SparkSession, location: str) -> DataFrame:
     """Installer rows with order 0."""
     return S.primary_installers(T.read_table(spark, location, "installers"))
@@ -206,6 +211,12 @@ def quarantine_reason_counts(spark: SparkSession, location: str) -> DataFrame:
     return Q.quarantine_reason_counts(validate_snapshot_rows(spark, location))
 
 
+def explain_missing_jobs(spark: SparkSession, location: str) -> DataFrame:
+    """Why jobs never reach the queue: the records they lack or the columns they break."""
+    return S.explain_missing_jobs(T.read_sources(spark, location),
+                                  validate_snapshot_rows(spark, location))
+
+
 def backfill_queue_to(spark: SparkSession, location: str, out: str,
                       now: str = BACKFILL_NOW, after: int = 0,
                       database: str = S.DEFAULT_DATABASE) -> DataFrame:
@@ -421,6 +432,35 @@ def reconcile_sent_jobs(spark: SparkSession, location: str) -> DataFrame:
     return R.reconcile_sent_jobs(sent_messages(spark, location), promise_snapshot(spark, location))
 
 
+def queue_corrections_to(spark: SparkSession, location: str, out: str, now: str = BACKFILL_NOW,
+                         database: str = S.DEFAULT_DATABASE) -> DataFrame:
+    """Queue fresh messages for all jobs about which the partner knows outdated facts.
+
+    Every snapshot row of such a job that the queue accepts goes to ``out/queue``, with ids
+    behind the largest one sent so far; the others go to ``out/quarantine``. Until new messages
+    are sent, that id stays the same, and a rerun replaces its own rows.
+    """
+    from glassline.operators import reconcile as R
+    sent = sinks.materialize(sent_messages(spark, location), fresh_work_path(spark, "sent"))
+    snapshot = sinks.materialize(promise_snapshot(spark, location, database),
+                                 fresh_work_path(spark, "snapshot"))
+    stale = R.reconcile_sent_jobs(sent, snapshot).where("state = 'stale'").select(
+        F.col("document_guid").alias("stale_guid"))
+    outdated = snapshot.join(stale, F.upper("document_guid") == F.col("stale_guid"), "left_semi")
+    accepted, rejected = Q.split_valid(sinks.materialize(Q.validate_rows(outdated),
+                                                         fresh_work_path(spark, "validated")))
+    after = sent.agg(F.max("queue_id")).first()[0] or 0
+    load_id = f"corrections-{database}-{after}"
+    sinks.append_queue(Q.number_new_rows(accepted, now, after), f"{out}/queue", load_id)
+    sinks.write_partition(rejected, f"{out}/quarantine", load_id)
+    return sinks.read_partition(spark, f"{out}/queue", load_id, schemas.QUEUE_SCHEMA)
+
+
+def queue_corrections(spark: SparkSession, location: str, now: str = BACKFILL_NOW) -> DataFrame:
+    """Corrections for the jobs of a folder, queued in a new folder under the shared work folder."""
+    return queue_corrections_to(spark, location, fresh_work_path(spark, "corrections"), now)
+
+
 def resend_failed_messages(spark: SparkSession, messages: DataFrame, outcomes: DataFrame,
                            outbox: str, resend_id: str,
                            max_elements: int = 1000) -> DataFrame:

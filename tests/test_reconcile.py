@@ -94,6 +94,23 @@ def test_resend_leaves_out_replaced_messages(spark):
     assert {r.body_id for r in again.collect()} == {3}
 
 
+def test_corrections_queue_outdated_jobs_once(spark, sf_medium):
+    out = fresh_work_path(spark, "corrections")
+    states = jobs.reconcile_sent_jobs(spark, sf_medium).where("state = 'stale'").collect()
+    top = jobs.conform_element_types(spark, sf_medium).agg(F.max("queue_id")).first()[0]
+    stale = {r.document_guid for r in states}
+    expected = sorted((r.document_guid, r.employee_id or "") for r in
+                      jobs.validate_snapshot_rows(spark, sf_medium).collect()
+                      if r.document_guid.upper() in stale and not r.violations)
+    assert expected
+    for _ in range(2):
+        jobs.queue_corrections_to(spark, sf_medium, out)
+        rows = spark.read.parquet(f"{out}/queue").orderBy("queue_id").collect()
+        assert [r.queue_id for r in rows] == list(range(top + 1, top + 1 + len(expected)))
+        assert sorted((r.document_guid, r.employee_id or "") for r in rows) == expected
+        assert {(r.submission_result, r.time_zone) for r in rows} == {(0, None)}
+
+
 def test_empty_rewrite_empties_the_partition(spark):
     path = fresh_work_path(spark, "log")
     rows = spark.range(3)
