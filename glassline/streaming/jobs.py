@@ -81,6 +81,31 @@ def stream_touch_installations(spark: SparkSession, touches_source: str, out: st
     return stream.start()
 
 
+def stream_touch_index(spark: SparkSession, touches_source: str, out: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Lay out the touch feed by installation as it arrives, for the capture stream.
+
+    ``out/touches`` is a log in hash buckets of the installation, so a capture batch reads the
+    saves of its own installations and not the whole feed.
+    """
+    reader = spark.readStream.schema(schemas.INSTALLATION_TOUCHES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_bucketed(batch.dropDuplicates(), f"{out}/touches", batch_id, "installation_guid")
+
+    return _start(reader.parquet(touches_source), handle, checkpoint, available_now, processing_time,
+                  "touch_index")
+
+
+def indexed_touches(spark: SparkSession, out: str, installations: DataFrame) -> DataFrame:
+    """The saves of some installations (``installation_guid``) from the index under ``out``."""
+    return sinks.read_buckets(spark, f"{out}/touches", schemas.INSTALLATION_TOUCHES, installations,
+                              "installation_guid", 2 ** 62).dropDuplicates()
+
+
 def current_installations(spark: SparkSession, installations: DataFrame, out: str) -> DataFrame:
     """Installations with ``last_updated`` raised to the latest streamed save."""
     latest_schema = TT.StructType([schemas.INSTALLATION_TOUCHES["installation_guid"],
@@ -247,7 +272,8 @@ def release_changes(spark: SparkSession, images: DataFrame | None, out: str, ver
 
 
 def capture_images(spark: SparkSession, location: str, images: DataFrame, touches_path: str,
-                   out: str, version: int, threshold: int = 1, zones=None) -> DataFrame:
+                   out: str, version: int, threshold: int = 1, zones=None,
+                   touch_index: str | None = None) -> DataFrame:
     """Bring the queue under ``out`` up to date with some change images, as version ``version``.
 
     See ``stream_capture``. Returns the rows of the documents that the images touch.
@@ -261,7 +287,8 @@ def capture_images(spark: SparkSession, location: str, images: DataFrame, touche
     prior = captured_rows(spark, out, version - 1)
     ids = versions_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), version)
     after = ids.agg(F.max("max_id")).first()[0] or 0
-    touches = T.read_installation_touches(spark, touches_path)
+    touches = (indexed_touches(spark, touch_index, touched) if touch_index
+               else T.read_installation_touches(spark, touches_path))
     written = J.capture_from_changes(spark, location, history, touches, out, version,
                                      threshold, after=after, prior=prior, zones=zones)
     top = written.agg(F.max("queue_id").alias("m")).first()["m"]
@@ -274,7 +301,8 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
                    touches_path: str, out: str, checkpoint: str, threshold: int = 1,
                    available_now: bool = True, processing_time: str | None = None,
                    max_files_per_trigger: int | None = None, zones=None,
-                   lateness: str | None = None, after_capture=None) -> StreamingQuery:
+                   lateness: str | None = None, after_capture=None,
+                   touch_index: str | None = None) -> StreamingQuery:
     """Keep the queue current from the installer change feed, one increment per batch.
 
     Each micro-batch appends its images to ``out/changes`` (laid out by hash bucket of
@@ -291,7 +319,9 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
 
     With ``lateness``, changes are held back until their dispatch run is that far behind the
     latest arrival (see ``release_changes``), so ids follow the order of change times whatever
-    the order of arrival; ``finish_capture`` takes in the rest. ``after_capture(version, due,
+    the order of arrival; ``finish_capture`` takes in the rest. Saves are read from the table
+    ``touches_path``, or from the folder that ``stream_touch_index`` keeps, if ``touch_index``
+    names one. ``after_capture(version, due,
     rows)`` is called with each version that is written.
     """
     reader = spark.readStream.schema(schemas.INSTALLER_CHANGES)
@@ -303,7 +333,7 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
         images, version = T.split_change_images(batch)[0], 2 * batch_id
         due = images if lateness is None else release_changes(spark, images, out, version, lateness)
         rows = capture_images(spark, location, due.select(*schemas.INSTALLER_CHANGES.names),
-                              touches_path, out, version, threshold, zones)
+                              touches_path, out, version, threshold, zones, touch_index)
         if after_capture is not None:
             after_capture(version, due, rows)
 
@@ -311,7 +341,8 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
 
 
 def finish_capture(spark: SparkSession, location: str, touches_path: str, out: str,
-                   threshold: int = 1, zones=None, after_capture=None) -> None:
+                   threshold: int = 1, zones=None, after_capture=None,
+                   touch_index: str | None = None) -> None:
     """Take in all changes that a stopped capture stream with ``lateness`` still holds back.
 
     The stream can go on afterwards. Versions of the stream are even, this one is the odd number
@@ -324,7 +355,7 @@ def finish_capture(spark: SparkSession, location: str, touches_path: str, out: s
     version = last | 1
     due = release_changes(spark, None, out, version, "0 seconds")
     rows = capture_images(spark, location, due.select(*schemas.INSTALLER_CHANGES.names),
-                          touches_path, out, version, threshold, zones)
+                          touches_path, out, version, threshold, zones, touch_index)
     if after_capture is not None:
         after_capture(version, due, rows)
 
@@ -457,6 +488,23 @@ def current_outbox(spark: SparkSession, out: str, before: int | None = None) ->
             .drop("_status"))
 
 
+def pending_requests(spark: SparkSession, out: str, before: int) -> DataFrame:
+    """The requests that wait for delivery round ``before``, with their elements.
+
+    Narrow columns tell which requests wait; only the partitions that hold any are read whole.
+    """
+    none = M.outbox_requests(spark.createDataFrame([], schemas.POSTED_BODIES)).schema
+    requests = sinks.read_table_or_empty(spark, f"{out}/requests", none)
+    settled = versions_before(sinks.read_table_or_empty(spark, f"{out}/status", STATUS_SCHEMA), before)
+    waiting = sinks.materialize(
+        requests.where("request_status = 0").select("request_id", sinks.PARTITION_COLUMN)
+        .join(settled.where("request_status <> 0").select("request_id"), "request_id", "left_anti"),
+        fresh_work_path(spark, "pending"))
+    parts = [r[0] for r in waiting.select(sinks.PARTITION_COLUMN).distinct().collect()]
+    return (requests.where(F.col(sinks.PARTITION_COLUMN).isin(parts)).drop(sinks.PARTITION_COLUMN)
+            .join(waiting.select("request_id"), "request_id", "left_semi"))
+
+
 def deliver_round(spark: SparkSession, out: str, transport, attempt_id: int,
                   access_key: str, namespace: str | None = None) -> DataFrame:
     """One delivery round over the current outbox: send every pending request, write
@@ -465,7 +513,7 @@ def deliver_round(spark: SparkSession, out: str, transport, attempt_id: int,
     unanswered request stays pending and is sent again next round. Rerunning an
     attempt id replaces its own output."""
     from glassline.plans import jobs as J
-    pending = current_outbox(spark, out, before=attempt_id).where("request_status = 0")
+    pending = pending_requests(spark, out, attempt_id)
     settled = J.deliver_pending(spark, pending, transport, out, attempt_id, access_key,
                                 namespace)
     sinks.write_partition(settled.where("request_status <> 0")

@@ -308,7 +308,10 @@ def test_compacted_log_holds_the_replayed_queue_and_capture_goes_on(spark, sf_sm
         return coordinates.join(replies, ["latitude", "longitude"], "left").withColumn(
             "reply", F.lit(None).cast("string") if len(asked) == 1 else F.col("reply"))
 
-    options = {"zones": S.growing_zones(spark, out, ask), "lateness": "15 days"}
+    index = os.path.join(base, "index")
+    spark.read.parquet(touches).write.parquet(os.path.join(base, "saves"))
+    S.run_to_completion(S.stream_touch_index(spark, os.path.join(base, "saves"), index, os.path.join(base, "ckpt2")))
+    options = {"zones": S.growing_zones(spark, out, ask), "lateness": "15 days", "touch_index": index}
     for part in _stage(raw, "captured_at", stage, parts=2):
         part()
         S.run_to_completion(S.stream_capture(spark, sf_small, stage, touches, out, ckpt, **options))
@@ -317,7 +320,7 @@ def test_compacted_log_holds_the_replayed_queue_and_capture_goes_on(spark, sf_sm
         S.compact_queue_log(spark, out)
         assert sorted(map(str, rows_of_spark(S.queue_log(spark, out)))) == rows
         assert _same(S.current_queue(spark, out), before)
-    S.finish_capture(spark, sf_small, touches, out, zones=options["zones"])
+    S.finish_capture(spark, sf_small, touches, out, zones=options["zones"], touch_index=index)
     versions = S.queue_log(spark, out).count()
     S.compact_queue_log(spark, out)
     S.compact_queue_log(spark, out)
