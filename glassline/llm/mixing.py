@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glassline.llm.tables import store
 
+# Rates above this are split, as the table of their probabilities would grow long.
+_HIGH_RATE = 500
+
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "source") -> DataFrame:
     """Target weights that flatten the sources' sizes: ``source, weight``.
@@ -56,20 +60,34 @@ def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source_col: s
 
     ``rates`` has one mean number of copies per source (``source, rate``). The number of a
     document is found by inverting the Poisson distribution at a point that hashes its id and
-    the seed, so a rerun repeats it. Documents of a source without a rate do not appear.
+    the seed, so a rerun repeats it. A high rate is the sum of several equal ones, each with a
+    point of its own. Documents of a source without a rate do not appear.
     Returns the columns of ``docs``, in an order by hash that mixes all sources; equal rows
-    get equal numbers, and rows without an id share one number per source.
+    get equal numbers. A row without an id is told apart by its other columns.
     """
     # Once stored, the size of this table is known, and Spark sends it to the documents
     # instead of moving them, unless there are too many sources for that.
-    steps = store(rates.select(F.col("source").alias("mix source"),
-                               _poisson_steps(F.col("rate")).alias("mix steps")), "source_rates")
-    point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"doc.{id_col}")), 11) * 2.0 ** -53
-    copies = (docs.select(F.struct("*").alias("doc"))
+    parts = F.greatest(F.ceil(F.col("rate") / _HIGH_RATE), F.lit(1)).cast("int")
+    steps = store(rates.select(F.col("source").alias("mix source"), parts.alias("mix parts"),
+                               _poisson_steps(F.col("rate") / parts).alias("mix steps")), "source_rates")
+    key = F.col(f"doc.{id_col}")
+    others = [F.col(f"doc.`{f.name}`") for f in docs.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    key_hash = F.when(key.isNotNull(), F.xxhash64(F.lit(seed), key)).otherwise(
+        F.xxhash64(F.lit(seed), *others))
+
+    def draw(hashed: Column) -> Column:
+        point = F.shiftrightunsigned(hashed, 11) * 2.0 ** -53
+        return F.size(F.filter("mix steps", lambda s: s <= point))
+
+    more = F.aggregate(F.sequence(F.lit(1), F.col("mix parts") - 1), F.lit(0),
+                       lambda n, part: n + draw(F.xxhash64("key hash", part)))
+    times = draw(F.col("key hash")) + F.when(F.col("mix parts") > 1, more).otherwise(0)
+    copies = (docs.select(F.struct("*").alias("doc")).withColumn("key hash", key_hash)
               .join(steps, F.col(f"doc.{source_col}").eqNullSafe(F.col("mix source")))
-              .withColumn("times", F.size(F.filter("mix steps", lambda s: s <= point)))
+              .withColumn("times", times)
               .where("times > 0")
-              .select("doc", F.explode(F.sequence(F.lit(1), "times")).alias("copy")))
-    place = F.xxhash64(F.lit(seed), F.lit("order"), F.col(f"doc.{id_col}"), F.col("copy"))
+              .select("doc", "key hash", F.explode(F.sequence(F.lit(1), "times")).alias("copy")))
+    place = F.when(key.isNotNull(), F.xxhash64(F.lit(seed), F.lit("order"), key, F.col("copy"))).otherwise(
+        F.xxhash64(F.lit("order"), "key hash", "copy"))
     return (copies.withColumn("place", place).repartition("place")
             .sortWithinPartitions("place").select("doc.*"))

@@ -48,6 +48,7 @@ PREFIXES = r"^\(?(?:0[1-9]|00[1-9]|1[ .-]?\(?[2-9][0-9]{2})"
 GIVEN_NAMES = (r"\b(?:Anna|Maria|John|James|Mary|Peter|Paul|Michael|Thomas|Hans|Karl|Jean|Pierre"
                r"|Marie|Sophie|Carlos|José|Juan|Carmen|Ana|Luis|David|Sarah|Laura|Julia)\b")
 
+_GROUP = 100
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -65,9 +66,17 @@ def _matches(text: Column, kind: str) -> Column:
         return F.when(pair["value"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found")))
 
+    def add_group(state: Column, first: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("found"))
+        group = F.aggregate(F.slice(pairs, first, _GROUP), start, add)
+        return F.struct(group["at"].alias("at"),
+                        F.concat(state["found"], F.array(group["found"])).alias("found"))
+
+    # Arrays are copied with every span that joins them, so long lists of spans grow in groups.
     none = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    found = F.aggregate(pairs, start, add, lambda s: s["found"])
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+    found = F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(_GROUP)), start, add_group,
+                        lambda s: F.flatten(s["found"]))
     has_some = text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike(_PATTERNS[kind])
     return F.when(has_some, found).otherwise(none)
 

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from glassline.llm.tables import add_columns, process_cache
 
 SPACE = "▁"
-_MAX_PARTS = 400_000
-_MAX_PAIRS = 500_000
+_MAX_PARTS = 250_000
+_MAX_PAIRS = 300_000
 _TOKENS = T.ArrayType(T.IntegerType())
 
 

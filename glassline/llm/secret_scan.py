@@ -290,8 +290,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text",
         scan = make()
 
         def spans(text: bytes) -> list[dict]:
-            return [{"kind": kinds[i], "start": len(text[:start].decode()),
-                     "end": len(text[:end].decode())} for start, end, i in scan(text)]
+            found = scan(text)
+            if not found:
+                return []
+            # How many characters begin before each byte.
+            begins = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+            places = np.concatenate([[0], np.cumsum(begins, dtype=np.int32)])
+            return [{"kind": kinds[i], "start": places[start], "end": places[end]}
+                    for start, end, i in found]
         return lambda texts: [pa.array([spans(t) for t in utf8(texts)], pa.list_(item))]
 
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
