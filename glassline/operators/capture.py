@@ -32,14 +32,17 @@ def ranked_rows(accepted: DataFrame) -> DataFrame:
 
 
 def open_generation_rows(routed: DataFrame, ranked: DataFrame, after: int = 0,
-                         prior: DataFrame | None = None) -> DataFrame:
+                         prior: DataFrame | None = None,
+                         carried: DataFrame | None = None) -> DataFrame:
     """The rows that each generation opens, before amendments.
 
     A generation that is new takes its document's ``ranked_rows`` and ids after ``after``, by
     (opening change time, opening change id, queue order of the row). A generation that
     ``prior`` holds (queue rows with ``opened_by`` and ``gen_rank``) keeps those rows with
-    their ids and values, whatever the source tables say by now. Adds ``generation``,
-    ``opened_by``, ``opened_at``, ``gen_rank`` and ``stored_at``, the update time of a kept row.
+    their ids and values, whatever the source tables say by now. So do ``carried`` generations,
+    which earlier changes opened that are not in ``routed``; their update times stay too. Adds
+    ``generation``, ``opened_by``, ``opened_at``, ``gen_rank`` and ``stored_at``, the update time
+    of a kept row.
     """
     gens = generations(routed)
     key = ["document_guid", "opened_by"]
@@ -52,8 +55,12 @@ def open_generation_rows(routed: DataFrame, ranked: DataFrame, after: int = 0,
         carry=["generation", "opened_by", "opened_at", "gen_rank", "stored_at"])
     if prior is None:
         return opened
+    gens = gens.withColumn("_carried", F.lit(False))
+    if carried is not None:
+        gens = gens.unionByName(carried.select(*gens.columns[:-1], F.lit(True).alias("_carried")))
     kept = (prior.withColumnRenamed("last_updated", "stored_at").drop("opened_at").join(gens, key)
-            .withColumn("last_updated", F.col("opened_at")).select(*opened.columns))
+            .withColumn("last_updated", F.when(F.col("_carried"), F.col("stored_at"))
+                        .otherwise(F.col("opened_at"))).select(*opened.columns))
     return opened.unionByName(kept)
 
 
@@ -84,11 +91,12 @@ def amendments(routed: DataFrame, opened: DataFrame, ranked: DataFrame) -> DataF
 
 
 def capture_queue(routed: DataFrame, accepted: DataFrame, after: int = 0,
-                  legacy: bool = False, prior: DataFrame | None = None) -> DataFrame:
-    """The queue rows that routed changes leave (from an empty queue, or keeping
-    ``prior`` rows), with ``opened_by``, ``opened_at`` and ``gen_rank`` for later increments."""
+                  legacy: bool = False, prior: DataFrame | None = None,
+                  carried: DataFrame | None = None) -> DataFrame:
+    """The queue rows that routed changes leave (from an empty queue, or keeping ``prior``
+    rows, those of ``carried`` generations too), with ``opened_by``, ``opened_at`` and ``gen_rank`` for later increments."""
     ranked = ranked_rows(accepted)
-    opened = open_generation_rows(routed, ranked, after, prior)
+    opened = open_generation_rows(routed, ranked, after, prior, carried)
     amended = Q.amend_queue(opened, amendments(routed, opened, ranked),
                             legacy=legacy)
     return amended.select(*schemas.QUEUE_COLUMNS, "opened_by", "opened_at", "gen_rank")

@@ -155,14 +155,16 @@ def new_update_times(changes: DataFrame) -> DataFrame:
 
 def route_changes(resolved: DataFrame, changes: DataFrame, touches: DataFrame,
                   threshold: int = 1, legacy: bool = False,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  known: DataFrame | None = None) -> DataFrame:
     """Debounce: does each (document, change) open a new queue row or amend the latest?
 
     Per document, in (change_ts, change_id) order. A change whose gap exceeds
     ``threshold`` inserts. Otherwise the default rules insert the document's first
     change and amend later ones (NULL or negative gaps amend); the legacy rules amend
     only after an earlier insert and drop the change otherwise. ``generation`` counts
-    the document's inserts so far, this one included.
+    the document's inserts so far, this one included. ``known`` (``document_guid, generation``)
+    holds the inserts of earlier changes that are not among ``changes``.
     """
     prior = attach_prior_touch(changes, touches, bucket_seconds)
     rows = (resolved.select("document_guid", "change_id", "change_ts", "installation_guid")
@@ -192,19 +194,24 @@ def route_changes(resolved: DataFrame, changes: DataFrame, touches: DataFrame,
         (F.row_number().over(by_doc) == 1).alias("_first_bucket"),
         F.first("_first_gi").over(by_doc.rowsBetween(Window.unboundedPreceding,
                                                      Window.currentRow)).alias("_doc_first_gi"))
+    if known is None:
+        buckets = buckets.withColumn("_known", F.lit(0))
+    else:
+        buckets = (buckets.join(known.select("document_guid", F.col("generation").alias("_known")),
+                                "document_guid", "left").fillna(0, ["_known"]))
     rows = rows.join(buckets, ["document_guid", "_b"])
+    inserts_so_far = F.col("_known") + F.col("_gi_before") + F.col("_gi_run")
 
     if legacy:
-        inserts_so_far = F.col("_gi_before") + F.col("_gi_run")
         action = (F.when(F.col("_gi") == 1, "insert")
                   .when(inserts_so_far > 0, "amend").otherwise("drop"))
         generation = inserts_so_far
     else:
-        is_first = F.col("_first_bucket") & (F.col("_rn") == 1)
+        is_first = F.col("_first_bucket") & (F.col("_rn") == 1) & (F.col("_known") == 0)
         # Every row comes after the document's first change, which always inserts: it
         # adds one to the count unless it was already counted as a gap insert.
-        first_forced = F.when(F.col("_doc_first_gi") == 0, 1).otherwise(0)
-        generation = F.col("_gi_before") + F.col("_gi_run") + first_forced
+        first_forced = F.when((F.col("_doc_first_gi") == 0) & (F.col("_known") == 0), 1).otherwise(0)
+        generation = inserts_so_far + first_forced
         action = F.when(is_first | (F.col("_gi") == 1), "insert").otherwise("amend")
     return rows.select("document_guid", "change_id", "change_ts", "prior_touch",
                        "new_updated", "gap", action.alias("action"),

@@ -551,16 +551,19 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
                          touches: DataFrame, out: str, version: str | int,
                          threshold: int = 1, after: int = 0,
                          database: str = S.DEFAULT_DATABASE,
-                         zones=None, prior: DataFrame | None = None) -> DataFrame:
+                         zones=None, prior: DataFrame | None = None,
+                         carried: DataFrame | None = None) -> DataFrame:
     """Queue rows for the documents ``changes`` touch, written as version ``version``
     of ``out/queue``; snapshot rows that break the queue rules go to
-    ``out/quarantine``, the documents handled to ``out/documents`` and the routed changes to
-    ``out/routed``.
+    ``out/quarantine``, the documents whose rows are all written anew to ``out/documents``, the
+    routed changes to ``out/routed`` and what opened each generation to ``out/generations``.
 
     Detect, resolve, route (debounce), snapshot the changed documents from the current
     tables, validate, number (keeping ``prior`` rows), amend, optionally add time
     zones (a table, or a function that gives it for the rows and the version), write.
-    ``changes`` must hold every change of the installations it names.
+    ``changes`` must hold every change of the installations it names, except for documents whose
+    latest generation is in ``carried`` (``document_guid, generation, opened_by, opened_at``):
+    of these only later changes, and only rows of that generation and newer ones are written.
     Returns the written rows, read back (with ``opened_by``, ``opened_at`` and ``gen_rank``).
     """
     from glassline.operators import capture as K
@@ -570,7 +573,7 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
     resolved = CH.resolve_changed_documents(detected, src["job_documents"],
                                             src["installations"], src["installers"])
     resolved = sinks.materialize(resolved, fresh_work_path(spark, "resolved"))
-    sinks.write_partition(CH.route_changes(resolved, changes, touches, threshold),
+    sinks.write_partition(CH.route_changes(resolved, changes, touches, threshold, known=carried),
                           f"{out}/routed", version)
     routed = sinks.read_partition(spark, f"{out}/routed", version)
     docs = resolved.select("document_guid").distinct()
@@ -578,7 +581,12 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
         Q.validate_rows(S.promise_snapshot(src, documents=docs, database=database)),
         fresh_work_path(spark, "validated"))
     accepted, rejected = Q.split_valid(validated)
-    queue = K.capture_queue(routed, accepted, after, prior=prior)
+    opened = K.generations(routed)
+    if carried is not None:
+        carried = carried.where("generation > 0")
+        opened = opened.unionByName(carried.select(*opened.columns))
+    sinks.write_partition(opened, f"{out}/generations", version)
+    queue = K.capture_queue(routed, accepted, after, prior=prior, carried=carried)
     if callable(zones):
         queue = sinks.materialize(queue, fresh_work_path(spark, "unzoned"))
         zones = zones(queue, version)
@@ -586,7 +594,8 @@ def capture_from_changes(spark: SparkSession, location: str, changes: DataFrame,
         queue = TZ.enrich_timezone(queue, zones)[0]
     sinks.append_queue(queue, f"{out}/queue", version)
     sinks.write_partition(rejected, f"{out}/quarantine", version)
-    sinks.write_partition(docs, f"{out}/documents", version)
+    whole = docs if carried is None else docs.join(carried, "document_guid", "left_anti")
+    sinks.write_partition(whole, f"{out}/documents", version)
     return sinks.read_partition(spark, f"{out}/queue", version)
 
 

@@ -1,19 +1,24 @@
 """Typed readers for the operational tables and the change, touch and body feeds.
 
-Each table is read with its declared schema. Before the read, the file footers are
-checked, so that a missing or mistyped column fails the job instead of silently
-reading NULLs. Only the footer is touched for that check; no data is scanned.
+Each table is read with its declared schema. Before the read, the footers of all its files
+are checked, so that a missing or mistyped column fails the job instead of silently
+reading NULLs. Only footers are touched for that check; no data is scanned.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glassline import schemas
+from glassline.sources.files import open_address
 
 
 class SchemaMismatch(ValueError):
@@ -39,9 +44,36 @@ def _check_schema(found: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _footers(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add to each file the columns that its footer declares, as text."""
+    def columns(file: str) -> str:
+        try:
+            files, path = open_address(file)
+        except pa.ArrowInvalid:  # a store that only Spark reads: the file stands for itself
+            return file
+        return "\n".join(sorted(f"{f.name} {f.type}" for f in pq.read_schema(path, filesystem=files)))
+
+    for part in parts:
+        yield part.assign(columns=part["file"].map(columns))
+
+
+def _file_of_each_kind(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for every set of columns that occurs. Tasks read the footers."""
+    if len(files) < 2:
+        return files
+    found = (spark.createDataFrame([(f,) for f in files], "file string")
+             .mapInPandas(_footers, "file string, columns string"))
+    return [r[0] for r in found.groupBy("columns").agg(F.min("file")).select("min(file)").collect()]
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, failing on mismatched columns."""
-    _check_schema(spark.read.parquet(path).schema, schema, name)
+    stored = spark.read.parquet(path)
+    _check_schema(stored.schema, schema, name)
+    kinds = _file_of_each_kind(spark, stored.inputFiles())
+    if len(kinds) > 1:
+        for file in kinds:
+            _check_schema(spark.read.option("basePath", path).parquet(file).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 

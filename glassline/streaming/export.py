@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glassline import schemas
 from glassline.functions import columns as C
-from glassline.operators import capture as K
 from glassline.operators import messages as M
 from glassline.operators import queueing as Q
 from glassline.sources import sinks
@@ -49,7 +48,8 @@ def _changed_rows(spark: SparkSession, out: str, version: int, due: DataFrame,
     opened = ["document_guid", "opened_by"]
     last = rows.groupBy(*opened).agg(F.max("queue_id").alias("last_id"))
     targets = (rows.select(*opened, "queue_id").join(last, opened)
-               .join(K.generations(routed).drop("opened_at"), opened))
+               .join(sinks.read_partition(spark, f"{out}/generations", version).drop("opened_at"),
+                     opened))
     opens = F.col("action") == "insert"
     return (routed.join(runs, "change_id").join(targets, ["document_guid", "generation"])
             .where(opens | (F.col("queue_id") == F.col("last_id")))
@@ -76,7 +76,7 @@ def dispatch_runs(spark: SparkSession, out: str, version: int, due: DataFrame, r
                   acks_for=None, max_elements: int = M.DEFAULT_MAX_ELEMENTS) -> None:
     """Send what became pending with version ``version`` of the queue under ``out``.
 
-    ``due`` are the change images with their run, ``rows`` the queue rows of their documents.
+    ``due`` are the change images with their run, ``rows`` the queue rows written with them.
     ``acks_for(batches)`` sends ``batch_key, element_count, body`` and gives ``batch_key,
     reply``; by default our own message endpoint answers.
     """

@@ -271,26 +271,83 @@ def release_changes(spark: SparkSession, images: DataFrame | None, out: str, ver
     return waiting.where(due)
 
 
+STATE_SCHEMA = TT.StructType([
+    TT.StructField("installation_guid", TT.StringType()), TT.StructField("document_guid", TT.StringType()),
+    TT.StructField("generation", TT.IntegerType()), TT.StructField("opened_by", TT.LongType()),
+    TT.StructField("opened_at", TT.TimestampNTZType()),
+    TT.StructField("last_change", TT.StructType([TT.StructField("change_ts", TT.TimestampNTZType()),
+                                                 TT.StructField("change_id", TT.LongType())])),
+    TT.StructField("version", TT.LongType())])
+
+
+def document_state(spark: SparkSession, out: str, installations: DataFrame, version: int) -> DataFrame:
+    """What the capture stream knew as of a version about the documents of some installations.
+
+    One row per installation and document (NULL if it has none): the document's latest
+    ``generation`` (0 before its first row) with the change that opened it, and the
+    ``last_change`` of the installation.
+    """
+    log = sinks.read_buckets(spark, f"{out}/state", STATE_SCHEMA, installations,
+                             "installation_guid", version)
+    latest = log.groupBy("installation_guid").agg(F.max("version").alias("version"))
+    return log.join(latest, ["installation_guid", "version"], "left_semi")
+
+
+def _continued(images: DataFrame, state: DataFrame, documents: DataFrame) -> DataFrame:
+    """The state of installations that can go on from it: all their new images are later than
+    the last change, and none of their documents is new."""
+    first = images.groupBy("installation_guid").agg(
+        F.min(F.struct("change_ts", "change_id")).alias("_first"))
+    new = documents.join(state, ["installation_guid", "document_guid"], "left_anti")
+    return (state.join(first, "installation_guid").where(F.col("_first") > F.col("last_change"))
+            .drop("_first").join(new, "installation_guid", "left_anti"))
+
+
+def _store_state(spark: SparkSession, out: str, version: int, images: DataFrame, state: DataFrame,
+                 documents: DataFrame) -> None:
+    """Write the state of the installations in ``images`` after a version."""
+    last = (images.select("installation_guid", F.struct("change_ts", "change_id").alias("c"))
+            .unionByName(state.select("installation_guid", F.col("last_change").alias("c")))
+            .groupBy("installation_guid").agg(F.max("c").alias("last_change")))
+    opened = F.struct("generation", "opened_by", "opened_at")
+    latest = (sinks.read_partition(spark, f"{out}/generations", version).groupBy("document_guid")
+              .agg(F.max_by(opened, "generation").alias("_g")).select("document_guid", "_g.*"))
+    rows = (last.join(documents, "installation_guid", "left").join(latest, "document_guid", "left")
+            .fillna(0, ["generation"]).withColumn("version", F.lit(version).cast("long")))
+    sinks.write_bucketed(rows.select(*STATE_SCHEMA.names), f"{out}/state", version, "installation_guid")
+
+
 def capture_images(spark: SparkSession, location: str, images: DataFrame, touches_path: str,
                    out: str, version: int, threshold: int = 1, zones=None,
                    touch_index: str | None = None) -> DataFrame:
     """Bring the queue under ``out`` up to date with some change images, as version ``version``.
 
-    See ``stream_capture``. Returns the rows of the documents that the images touch.
+    See ``stream_capture``. Returns the rows that it wrote.
     """
     from glassline.plans import jobs as J
     ids_schema = TT.StructType([TT.StructField("max_id", TT.LongType())])
     sinks.write_bucketed(images, f"{out}/changes", version, "installation_guid")
     touched = images.select("installation_guid").distinct()
-    history = sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES,
-                                 touched, "installation_guid", version).dropDuplicates()
+    documents = sinks.materialize(
+        CH.document_map(touched, *(T.read_table(spark, location, name) for name in
+                                   ("job_documents", "installations", "installers"))),
+        fresh_work_path(spark, "mapped"))
+    state = sinks.materialize(document_state(spark, out, touched, version - 1),
+                              fresh_work_path(spark, "state"))
+    carried = sinks.materialize(_continued(images, state, documents), fresh_work_path(spark, "carried"))
+    others = touched.join(carried, "installation_guid", "left_anti")
+    history = (sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES, others,
+                                  "installation_guid", version)
+               .unionByName(images.join(carried, "installation_guid", "left_semi")).dropDuplicates())
     prior = captured_rows(spark, out, version - 1)
     ids = versions_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), version)
     after = ids.agg(F.max("max_id")).first()[0] or 0
     touches = (indexed_touches(spark, touch_index, touched) if touch_index
                else T.read_installation_touches(spark, touches_path))
     written = J.capture_from_changes(spark, location, history, touches, out, version,
-                                     threshold, after=after, prior=prior, zones=zones)
+                                     threshold, after=after, prior=prior, zones=zones,
+                                     carried=carried.where("document_guid IS NOT NULL"))
+    _store_state(spark, out, version, images, state, documents)
     top = written.agg(F.max("queue_id").alias("m")).first()["m"]
     sinks.write_partition(spark.createDataFrame([(max(top or 0, after),)], ids_schema),
                           f"{out}/ids", version)
@@ -305,15 +362,19 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
                    touch_index: str | None = None) -> StreamingQuery:
     """Keep the queue current from the installer change feed, one increment per batch.
 
-    Each micro-batch appends its images to ``out/changes`` (laid out by hash bucket of
-    the installation, so a batch reads back only the buckets it touched) and
-    recomputes only the documents whose installations it touched, from those installations' full change
-    history (detect, debounce, snapshot, validate, number, amend). Generations already
+    Each micro-batch handles only the documents whose installations it touched (detect,
+    debounce, snapshot, validate, number, amend). They go on from the last change and generation
+    in ``out/state``, so a job with a long history costs no more than others. Only when a
+    change comes late or again, or a document is new, are the installation's earlier images read
+    back from ``out/changes`` and its documents worked out anew; saves that arrive after a change
+    was routed count from then on only. Both logs are laid out by hash bucket of the
+    installation, so a batch reads only the buckets it touched. Generations already
     in the queue keep their rows; new ones are numbered after the largest id so far
     (kept in the small ``out/ids`` log). Rows without a time zone take it from ``zones``
     when given: a table (``latitude, longitude, time_zone``), or a function that gives it for the
-    rows (see ``growing_zones``). The documents' rows are written as a version of their own;
-    the current queue holds, per document, its latest version. A replayed
+    rows (see ``growing_zones``). New and amended rows are written as a version of their own;
+    the current queue holds the latest version of each row, and of a document worked out anew
+    only what was written since. A replayed
     batch reads only versions before its own and rewrites its own, so a restart
     changes nothing.
 
@@ -388,10 +449,14 @@ def captured_rows(spark: SparkSession, out: str, version: int | None = None) ->
     """The queue as of a version (by default the last) with the change that opened each row."""
     base, docs, rows, _ = _log(spark, out, None if version is None else version + 1)
     version = F.col(sinks.PARTITION_COLUMN).cast("long")
-    latest = docs.groupBy("document_guid").agg(F.max(version).alias("_v"))
-    newer = (rows.withColumn("_v", version).join(latest, ["document_guid", "_v"], "left_semi")
-             .drop("_v", sinks.PARTITION_COLUMN))
-    return base.join(latest, "document_guid", "left_anti").unionByName(newer)
+    anew = docs.groupBy("document_guid").agg(F.max(version).alias("_since"))
+    last = rows.groupBy("queue_id").agg(F.max(version).alias("_v"))
+    newer = (rows.withColumn("_v", version).join(last, ["queue_id", "_v"], "left_semi")
+             .join(anew, "document_guid", "left")
+             .where(F.col("_since").isNull() | (F.col("_v") >= F.col("_since")))
+             .drop("_v", "_since", sinks.PARTITION_COLUMN))
+    return (base.join(anew, "document_guid", "left_anti").join(last, "queue_id", "left_anti")
+            .unionByName(newer.select(*base.columns)))
 
 
 def current_queue(spark: SparkSession, out: str) -> DataFrame:
@@ -414,8 +479,9 @@ def compact_queue_log(spark: SparkSession, out: str) -> None:
     replayed batch; partitions up to the entry's number are no longer read once another batch
     has followed. Compacting a log without newer versions does nothing.
     """
-    _, docs, _, _ = _log(spark, out)
-    last = docs.agg(F.max(F.col(sinks.PARTITION_COLUMN).cast("long"))).first()[0]
+    _, docs, rows, _ = _log(spark, out)
+    versions = docs.select(sinks.PARTITION_COLUMN).union(rows.select(sinks.PARTITION_COLUMN))
+    last = versions.agg(F.max(F.col(sinks.PARTITION_COLUMN).cast("long"))).first()[0]
     if last is None:
         return
     folder = f"queue_upto_{last}_{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from glassline.sources import tables as T
+from glassline.sources.files import arrow_address
 
 
 def test_row_counts(spark, sf_small):
@@ -30,6 +31,24 @@ def test_missing_and_mistyped_columns_fail(spark):
         T.read_table(spark, folder, "claims")
 
 
+def test_every_file_of_a_table_is_checked(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "claims.parquet")
+    whole = spark.createDataFrame([("K1", "5", None), ("K2", "6", None)], T.schemas.SOURCE_SCHEMAS["claims"])
+    whole.repartition(2).write.parquet(path)
+    whole.write.mode("append").parquet(path)
+    assert T.read_table(spark, folder, "claims").count() == 4
+    whole.drop("claim_number").write.mode("append").parquet(path)
+    with pytest.raises(T.SchemaMismatch, match="missing column claim_number"):
+        T.read_table(spark, folder, "claims")
+
+
+def test_addresses_name_stores_as_arrow_does():
+    assert arrow_address("s3a://shop/tables") == "s3://shop/tables"
+    assert arrow_address("hdfs://shop/tables") == "hdfs://shop/tables"
+    assert arrow_address("/tables") == "/tables"
+
+
 def test_unknown_images_are_set_aside(spark):
     import datetime as dt
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

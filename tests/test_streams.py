@@ -321,6 +321,10 @@ def test_compacted_log_holds_the_replayed_queue_and_capture_goes_on(spark, sf_sm
         assert sorted(map(str, rows_of_spark(S.queue_log(spark, out)))) == rows
         assert _same(S.current_queue(spark, out), before)
     S.finish_capture(spark, sf_small, touches, out, zones=options["zones"], touch_index=index)
+    # Jobs whose changes came in order went on from their state: their history was not read again.
+    routed, anew = (spark.read.parquet(f"{out}/{name}").select("batch_id", "document_guid").distinct()
+                    for name in ("routed", "documents"))
+    assert routed.join(anew, ["batch_id", "document_guid"], "left_anti").count() > 0
     versions = S.queue_log(spark, out).count()
     S.compact_queue_log(spark, out)
     S.compact_queue_log(spark, out)
