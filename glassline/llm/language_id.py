@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,15 +98,19 @@ def training_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
                    per_language: int = 300) -> list[tuple[str, str]]:
     """About ``per_language`` texts of each language, and not over twice that: (language, text).
 
-    A text is taken if the hash of its content is small, so a rerun takes the same ones.
+    A text is taken if the hash of its content is small, so a rerun takes the same ones. Equal
+    texts count once. The documents are read twice, however many languages there are.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        return []
+    rates = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])])
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) * 2.0 ** -53
-    found = []
-    for row in sizes:
-        own = known.where((F.col("lang") == row["lang"]) & (place < per_language / row["count"]))
-        found += own.limit(2 * per_language).collect()
+    in_language = Window.partitionBy("lang").orderBy("place", "text")
+    found = (known.withColumn("place", place).where(F.col("place") < rates[F.col("lang")]).distinct()
+             .withColumn("rank", F.row_number().over(in_language))
+             .where(F.col("rank") <= 2 * per_language).collect())
     return sorted((r["lang"], r["text"]) for r in found)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glassline.session import fresh_work_path
+from glassline.sources.files import open_address
 
 
 TEXTS_AT_ONCE = 2000
@@ -30,14 +31,20 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def shared_folder(df: DataFrame, name: str) -> str:
-    """The address of a new folder in the shared work folder, for files that tasks write."""
-    path = fresh_work_path(df.sparkSession, "llm", name)
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+    """The address of a new folder in the shared work folder, for files that tasks write.
+
+    A work folder without a scheme lies in Spark's default file system.
+    """
+    spark = df.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(fresh_work_path(spark, "llm", name))
+    default = hadoop.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+    return path.makeQualified(default, hadoop.Path("/")).toUri().toString()
 
 
 def open_folder(address: str) -> tuple[pafs.FileSystem, str]:
     """The file system of an address and the path of the folder in it, made if it is missing."""
-    files, root = pafs.FileSystem.from_uri(address)
+    files, root = open_address(address)
     files.create_dir(root, recursive=True)
     return files, root
 
