@@ -1,17 +1,18 @@
 """Drop lines that many documents share, with an index of all lines seen so far.
 
 The index is a set of runs: tables of line hashes, sorted, each with the number of documents
-that hold the line and the largest of their ids. Every batch of documents adds a run. When a
+that hold the line and the largest of their ids. Every batch of documents is anti-joined with
+the runs, which takes out the lines that they have settled, and adds the rest as a run. When a
 level has enough runs, they are merged into one run of the next level, so a corpus that
-arrives in n batches has about log n runs to join. Batches are then freed of the lines that
-the runs know as frequent.
+arrives in n batches has about log n runs to join.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glassline.llm.tables import store
@@ -36,87 +37,94 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   min_chars: int = 40) -> DataFrame:
+    """The keys of the lines that each document holds: ``id, key``."""
+    keys = F.transform(lines_of(F.col(text_col)), lambda x: line_key(x, min_chars))
+    return docs.select(F.col(id_col).alias("id"),
+                       F.explode(F.array_distinct(keys)).alias("key")).where("key IS NOT NULL")
+
+
 class LineRuns:
-    """Sorted runs of line hashes, by level."""
+    """Sorted runs of line hashes, by level: ``key, docs, last_id``.
+
+    A line is frequent when at least ``min_docs`` documents hold it. Rows that share an id
+    are one document, and so are all rows without an id. All rows of an id belong in one batch.
+    """
 
-    def __init__(self, spark: SparkSession, min_chars: int = 40, runs_per_level: int = 4):
-        self.spark = spark
-        self.min_chars = min_chars
+    def __init__(self, min_docs: int = 5, runs_per_level: int = 3):
+        self.min_docs = min_docs
         self.runs_per_level = runs_per_level
         self.levels: list[list[DataFrame]] = []
 
-    def _lines(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        keys = F.transform(lines_of(F.col(text_col)), lambda x: line_key(x, self.min_chars))
-        return docs.select(F.col(id_col).alias("id"),
-                           F.explode(F.array_distinct(keys)).alias("key")).where("key IS NOT NULL")
-
-    def _run(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("last_id").alias("last_id"))
-        return store(merged.sortWithinPartitions("key"), "line_runs")
+    def add(self, lines: DataFrame) -> None:
+        """Add the lines of a batch (``id, key``) as a new run; merge levels that are full.
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
-        """Add the lines of a batch of documents as a new run; merge levels that are full."""
-        run = self._run(self._lines(docs, id_col, text_col)
-                        .select("key", F.lit(1).alias("docs"), F.col("id").alias("last_id")))
+        Lines that a run knows as frequent and in a document with a larger id are left out:
+        nothing in this batch can change what happens to them.
+        """
+        new = (lines.select("key", "id").distinct().groupBy("key")
+               .agg(F.count("*").alias("docs"), F.max("id").alias("last_id")))
+        if self.levels:
+            settled = self._rows().where(F.col("docs") >= self.min_docs).select(
+                F.col("key").alias("known key"), F.col("last_id").alias("known id"))
+            new = new.join(settled, (F.col("key") == F.col("known key"))
+                           & (F.col("last_id") <= F.col("known id")), "left_anti")
+        run = self._sorted(new)
         for level in range(len(self.levels) + 1):
             if level == len(self.levels):
                 self.levels.append([])
             self.levels[level].append(run)
             if len(self.levels[level]) < self.runs_per_level:
                 return
-            run = self._run(self._union(self.levels[level]))
+            run = self._sorted(self._merged(self.levels[level]))
             self.levels[level] = []
 
+    def frequent(self) -> DataFrame:
+        """The frequent lines of all batches and the largest id that holds each: ``key, last_id``."""
+        return self._merged([self._rows()]).where(F.col("docs") >= self.min_docs).select("key", "last_id")
+
+    def _rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [run for level in self.levels for run in level])
+
     @staticmethod
-    def _union(runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
-        for run in runs[1:]:
-            rows = rows.unionByName(run)
-        return rows
-
-    def frequent(self, min_docs: int = 5) -> DataFrame:
-        """Lines that at least ``min_docs`` documents of all batches hold: ``key, last_id``."""
-        runs = [run for level in self.levels for run in level]
-        rows = self._union(runs)
-        if len(runs) > 1:
-            rows = rows.groupBy("key").agg(F.sum("docs").alias("docs"),
-                                           F.max("last_id").alias("last_id"))
-        return rows.where(F.col("docs") >= min_docs).select("key", "last_id")
-
-    def drop_frequent(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_docs: int = 5) -> DataFrame:
-        """``docs`` without frequent lines, except in the document with the largest id.
-
-        ``docs`` must have been added before. The text keeps its other lines, joined by line
-        feeds; new columns ``n_lines`` and ``n_dropped`` count the lines before and those
-        dropped. A text that is null or loses all its lines becomes empty. Rows that share an
-        id are one document when it comes to where a line stays; a row without an id loses
-        the lines that a document with an id also has.
-        """
-        gone = (self._lines(docs, id_col, text_col).join(self.frequent(min_docs), "key")
-                .where(~F.col("id").eqNullSafe(F.col("last_id")))
-                .groupBy(F.col("id").alias("gone id"))
-                .agg(F.collect_set("key").alias("gone keys")))
-        names = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
-        lines = lines_of(F.col(f"doc.{text_col}"))
-        kept = F.when(F.col("gone keys").isNull(), lines).otherwise(F.filter(
-            lines, lambda x: ~F.coalesce(F.array_contains("gone keys", line_key(x, self.min_chars)),
-                                         F.lit(False))))
-        return (docs.select(F.struct(*names).alias("doc"))
-                .join(gone, F.col(f"doc.{id_col}").eqNullSafe(F.col("gone id")), "left")
-                .select("doc", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"))
-                .select(*[F.array_join("kept", "\n").alias(c) if c == text_col
-                          else F.col(f"doc.`{c}`") for c in names],
-                        "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped")))
+    def _merged(runs: list[DataFrame]) -> DataFrame:
+        return (reduce(DataFrame.unionByName, runs).groupBy("key")
+                .agg(F.sum("docs").alias("docs"), F.max("last_id").alias("last_id")))
+
+    @staticmethod
+    def _sorted(rows: DataFrame) -> DataFrame:
+        return store(rows.sortWithinPartitions("key"), "line_runs")
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
-    """Index a table of documents, batch by batch, and drop its frequent lines.
+    """``docs`` without the lines of ``min_docs`` documents or more, except in the one with the largest id.
 
-    See ``LineRuns``. A batch holds the documents whose ids have one remainder of their hash.
+    The documents are indexed in batches, by a hash of their ids. The text keeps its other
+    lines, joined by line feeds; new columns ``n_lines`` and ``n_dropped`` count the lines
+    before and those dropped. A text that is null or loses all its lines becomes empty. Rows
+    that share an id count as one document and keep or lose a line together, and so do rows
+    without an id, which lose the lines that a document with an id also has.
     """
-    runs = LineRuns(docs.sparkSession, min_chars)
-    for batch in range(batches):
-        runs.add(docs.where(F.pmod(F.xxhash64(id_col), F.lit(batches)) == batch), id_col, text_col)
-    return runs.drop_frequent(docs, id_col, text_col, min_docs)
+    batch = F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int")
+    lines = store(document_lines(docs, id_col, text_col, min_chars).withColumn("batch", batch),
+                  "lines", "batch")
+    runs = LineRuns(min_docs)
+    for number in range(batches):
+        runs.add(lines.where(F.col("batch") == number))
+    gone = (lines.join(runs.frequent(), "key")
+            .where(~F.col("id").eqNullSafe(F.col("last_id")))
+            .groupBy(F.col("id").alias("gone id"))
+            .agg(F.collect_set("key").alias("gone keys")))
+    names = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
+    texts = lines_of(F.col(f"doc.{text_col}"))
+    kept = F.when(F.col("gone keys").isNull(), texts).otherwise(F.filter(
+        texts, lambda x: ~F.coalesce(F.array_contains("gone keys", line_key(x, min_chars)),
+                                     F.lit(False))))
+    return (docs.select(F.struct(*names).alias("doc"))
+            .join(gone, F.col(f"doc.{id_col}").eqNullSafe(F.col("gone id")), "left")
+            .select("doc", F.size(texts).cast("long").alias("n_lines"), kept.alias("kept"))
+            .select(*[F.array_join("kept", "\n").alias(c) if c == text_col
+                      else F.col(f"doc.`{c}`") for c in names],
+                    "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped")))

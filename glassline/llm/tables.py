@@ -19,14 +19,14 @@ from glassline.sources.files import open_address
 TEXTS_AT_ONCE = 2000
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.
 
     Later steps then read finished files: nothing is computed twice, and a lost executor
     does not send them back to the sources. Works for tables without rows.
     """
     path = fresh_work_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
