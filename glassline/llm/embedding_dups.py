@@ -21,7 +21,9 @@ from glassline.llm.simhash import spanning_links
 from glassline.llm.tables import store
 
 TILE_ROWS = 1024
+MOST_PIVOTS = 1 << 14
 _PAIRS_AT_ONCE = 1 << 17
+_COSINES_AT_ONCE = 1 << 22
 
 
 def _matrix(column: pa.Array, rows: int) -> np.ndarray:
@@ -42,13 +44,16 @@ def choose_pivots(vectors: DataFrame, count: int, max_cosine: float = 0.7) -> np
     ``vectors`` has one column; the result has one unit vector per row.
     """
     (name,) = vectors.columns
-    rows = vectors.orderBy(F.xxhash64(name), name).limit(4 * count).collect()
-    sample = _unit(np.array([r[0] for r in rows])) if rows else np.zeros((0, 1))
-    pivots = np.zeros((0, sample.shape[1]))
+    rows = vectors.orderBy(F.xxhash64(name), name).limit(4 * count).toArrow()
+    if not rows.num_rows:
+        return np.zeros((0, 1))
+    sample = _unit(_matrix(rows[name].combine_chunks(), rows.num_rows))
+    pivots, found = np.empty((min(count, len(sample)), sample.shape[1])), 0
     for vector in sample:
-        if len(pivots) < count and (pivots @ vector <= max_cosine).all():
-            pivots = np.vstack([pivots, vector])
-    return pivots
+        if found < count and (pivots[:found] @ vector <= max_cosine).all():
+            pivots[found] = vector
+            found += 1
+    return pivots[:found]
 
 
 def list_length(pivots: int) -> int:
@@ -59,6 +64,18 @@ def list_length(pivots: int) -> int:
     return 8 + math.ceil(math.log2(max(pivots, 128) / 128))
 
 
+def _nearest(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    """Numbers of the ``count`` nearest pivots of each vector, the nearest first."""
+    found = []
+    step = max(1, _COSINES_AT_ONCE // len(pivots))
+    for start in range(0, len(vectors), step):
+        far = -(_unit(vectors[start:start + step]) @ pivots.T)
+        near = np.argpartition(far, min(count, len(pivots)) - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(far, near, axis=1), axis=1, kind="stable")
+        found.append(np.take_along_axis(near, order, axis=1))
+    return np.concatenate(found)
+
+
 def _nearest_pivots(pivots: dict[int, np.ndarray], nearest: int | None):
     """The nearest pivots of each vector among those of its length, numbered over all lengths."""
     starts = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())])))
@@ -69,8 +86,8 @@ def _nearest_pivots(pivots: dict[int, np.ndarray], nearest: int | None):
             for size in np.unique(sizes).tolist():
                 if size in pivots:
                     part, points = batch.filter(pa.array(sizes == size)), pivots[size]
-                    near = np.argsort(-(_unit(_matrix(part["vector"], part.num_rows)) @ points.T),
-                                      axis=1, kind="stable")[:, :nearest or list_length(len(points))]
+                    near = _nearest(_matrix(part["vector"], part.num_rows), points,
+                                    nearest or list_length(len(points)))
                     near = (near + starts[size]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [part["node"], part["copies"], part["vector"], pa.array(list(near))],
@@ -132,11 +149,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     own id). No pair below ``min_cosine`` is linked; a pair above it is missed if it shares
     under ``min_shared`` of its ``nearest`` pivots, or not the only one there is (see
     ``list_length`` for how many are the default). By default there are about twice as many
-    pivots as the square root of the number of vectors, so lists grow as slowly as pivots do.
+    pivots as the square root of the number of vectors, so lists grow as slowly as pivots do,
+    up to ``MOST_PIVOTS``, beyond which only the lists grow. They are chosen by Spark's driver,
+    which receives four vectors for each. All vectors are indexed.
 
     Null and zero vectors and those with a null, infinite or undefined component link with
-    nothing, others only with vectors of their own length, which have their own pivots. Equal vectors are compared once and counted
-    as often as they occur. A group whose rows all lack an id has no ``component_id``.
+    nothing, others only with vectors of their own length, which have their own pivots. Equal
+    vectors are compared once and counted as often as they occur. A group whose rows all lack
+    an id has no ``component_id``.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
@@ -147,7 +167,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                     .withColumn("node", F.monotonically_increasing_id()), "vectors")
     lengths = classes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"))
     points = {size: choose_pivots(classes.where(F.size("vector") == size).select("vector"),
-                                  pivots or 64 * math.ceil(math.sqrt(rows) / 32))
+                                  pivots or min(MOST_PIVOTS, 64 * math.ceil(math.sqrt(rows) / 32)))
               for size, rows in lengths.where("rows > 1").orderBy("size").collect()}
     described = f"node long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, near array<int>"
     near = (classes.select("node", "copies", "vector").mapInArrow(
