@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from glassline.operators import snapshot as S
 from glassline.plans import jobs
 
 
@@ -33,3 +38,26 @@ def test_routing_never_funnels_into_one_task(spark, sf_small):
     assert "SinglePartition" not in plan
     snapshot = _plan(jobs.promise_snapshot(spark, sf_small))
     assert "Window" not in snapshot
+
+
+def test_jobs_without_insurer_and_claim_spread_over_tasks(spark):
+    insured = "id % 10 = 0"
+    documents = spark.range(1000).selectExpr(
+        "concat('D', id) AS document_guid", f"IF({insured}, 'P1', NULL) AS insurer_guid",
+        f"IF({insured}, concat('K', id), NULL) AS claim_guid")
+    parties = spark.createDataFrame([("P1", "Acme")], "party_guid string, name string")
+    claims = spark.range(1000).selectExpr("concat('K', id) AS claim_guid", "concat('C', id) AS claim_number")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = (S.join_insurer_claim(documents, parties, claims)
+                .withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r[:3] for r in rows} == {
+        (f"D{i}", None, None) if i % 10 else (f"D{i}", "Acme", f"C{i}") for i in range(1000)}
+    assert len(rows) == 1000
+    assert max(Counter(r.task for r in rows).values()) < 300
