@@ -73,17 +73,20 @@ def document_map(installation_keys: DataFrame, documents: DataFrame,
 
 
 def resolve_changed_documents(detected: DataFrame, documents: DataFrame,
-                              installations: DataFrame, installers: DataFrame) -> DataFrame:
+                              installations: DataFrame, installers: DataFrame,
+                              mapping: DataFrame | None = None) -> DataFrame:
     """One row per (change, affected document): ``change_id, change_ts,
     installation_guid, document_guid``.
 
     The installation-to-document map is built only for changed installations (a
     map-side-combined distinct), then joined: adaptive execution broadcasts it when it
-    is small and splits a hot installation's changes otherwise.
+    is small and splits a hot installation's changes otherwise. A caller that already has the
+    ``document_map`` of these installations gives it as ``mapping``.
     """
     changed = detected.select("change_id", "change_ts", "installation_guid")
-    keys = changed.select("installation_guid").distinct()
-    mapping = document_map(keys, documents, installations, installers)
+    if mapping is None:
+        keys = changed.select("installation_guid").distinct()
+        mapping = document_map(keys, documents, installations, installers)
     return (changed.join(mapping, "installation_guid")
             .dropDuplicates(["change_id", "document_guid"])
             .select("change_id", "change_ts", "installation_guid", "document_guid"))
@@ -103,7 +106,7 @@ def latest_at_or_before(events: DataFrame, marks: DataFrame, key: str, event_ts:
     (key, time bucket), then a prefix max over earlier buckets of the key, taken from a
     per-bucket table that has at most one row per key and bucket.
     """
-    ev_cols = events.columns
+    ev_cols = [c for c in events.columns if c not in (key, event_ts)]
     ev = events.select(*ev_cols, F.col(key).alias("_k"), F.col(event_ts).alias("_t"),
                        F.lit(1).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_m"))
     mk = marks.select(*[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in ev_cols],
@@ -118,23 +121,30 @@ def latest_at_or_before(events: DataFrame, marks: DataFrame, key: str, event_ts:
     prefix = per_bucket.select("_k", "_b", F.max("_bm").over(earlier).alias("_before"))
     return (scanned.filter(F.col("_kind") == 1)
             .join(prefix, ["_k", "_b"])
-            .select(*ev_cols, F.greatest("_in", "_before").alias(out)))
+            .withColumnsRenamed({"_k": key, "_t": event_ts})
+            .select(*events.columns, F.greatest("_in", "_before").alias(out)))
 
 
 def change_keys(changes: DataFrame) -> DataFrame:
-    """Distinct ``change_id, installation_guid`` of the feed with the change time."""
+    """Distinct ``change_id, installation_guid`` of the feed with the change time and
+    ``new_updated``, the largest ``last_updated`` of the change's primary after-images."""
+    primary_after = (F.col("image") == "after") & (F.col("installer_order") == 0)
     return (changes.groupBy("change_id", "installation_guid")
-            .agg(F.min("change_ts").alias("change_ts")))
+            .agg(F.min("change_ts").alias("change_ts"),
+                 F.max(F.when(primary_after, F.col("last_updated"))).alias("new_updated")))
 
 
 def attach_prior_touch(changes: DataFrame, touches: DataFrame,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """``change_id, installation_guid, change_ts, prior_touch`` for every change: the
-    installation's latest save at or before the change. Arrival order does not matter."""
-    keys = change_keys(changes)
+    installation's latest save at or before the change. Arrival order does not matter.
+
+    ``carry`` names other columns of ``change_keys`` to keep."""
+    keys = change_keys(changes).select("change_id", "installation_guid", "change_ts", *carry)
     return latest_at_or_before(keys, touches, "installation_guid", "change_ts", "touched_at",
                                "prior_touch", bucket_seconds).select(
-        "change_id", "installation_guid", "change_ts", "prior_touch")
+        "change_id", "installation_guid", "change_ts", "prior_touch", *carry)
 
 
 def change_gap_boundaries(detected: DataFrame, prior: DataFrame) -> DataFrame:
@@ -147,12 +157,6 @@ def change_gap_boundaries(detected: DataFrame, prior: DataFrame) -> DataFrame:
                     C.second_boundaries("prior_touch", "after_last_updated").alias("gap")))
 
 
-def new_update_times(changes: DataFrame) -> DataFrame:
-    """Largest ``last_updated`` of each change's primary after-images per installation."""
-    return (_images(changes, "after").groupBy("change_id", "installation_guid")
-            .agg(F.max("last_updated").alias("new_updated")))
-
-
 def route_changes(resolved: DataFrame, changes: DataFrame, touches: DataFrame,
                   threshold: int = 1, legacy: bool = False,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -166,11 +170,9 @@ def route_changes(resolved: DataFrame, changes: DataFrame, touches: DataFrame,
     the document's inserts so far, this one included. ``known`` (``document_guid, generation``)
     holds the inserts of earlier changes that are not among ``changes``.
     """
-    prior = attach_prior_touch(changes, touches, bucket_seconds)
+    prior = attach_prior_touch(changes, touches, bucket_seconds, carry=("new_updated",))
     rows = (resolved.select("document_guid", "change_id", "change_ts", "installation_guid")
-            .join(prior.select("change_id", "installation_guid", "prior_touch"),
-                  ["change_id", "installation_guid"], "left")
-            .join(new_update_times(changes), ["change_id", "installation_guid"], "left")
+            .join(prior.drop("change_ts"), ["change_id", "installation_guid"], "left")
             .withColumn("gap", C.second_boundaries("prior_touch", "new_updated"))
             .withColumn("_gi", F.coalesce(F.col("gap") > threshold, F.lit(False)).cast("int"))
             .withColumn("_b", _bucket(F.col("change_ts"), bucket_seconds)))

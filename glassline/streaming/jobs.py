@@ -101,9 +101,11 @@ def stream_touch_index(spark: SparkSession, touches_source: str, out: str, check
 
 
 def indexed_touches(spark: SparkSession, out: str, installations: DataFrame) -> DataFrame:
-    """The saves of some installations (``installation_guid``) from the index under ``out``."""
+    """The saves of some installations (``installation_guid``) from the index under ``out``.
+
+    A save that arrived several times is there several times."""
     return sinks.read_buckets(spark, f"{out}/touches", schemas.INSTALLATION_TOUCHES, installations,
-                              "installation_guid", 2 ** 62).dropDuplicates()
+                              "installation_guid", 2 ** 62)
 
 
 def current_installations(spark: SparkSession, installations: DataFrame, out: str) -> DataFrame:
@@ -240,7 +242,7 @@ def release_changes(spark: SparkSession, images: DataFrame | None, out: str, ver
     ``14 days``). Images wait in ``out/waiting`` until it reaches their run, so changes that
     arrive out of order, but no later than that, are released in the order of their times. One
     that is later still joins the next run. Without ``images`` the clock goes on to the last run
-    that anything waits for. Images released before are left out.
+    that anything waits for. Images released before are left out; repeated ones count once.
     """
     version_of = F.col(sinks.PARTITION_COLUMN).cast("long")
     clock = versions_before(sinks.read_table_or_empty(spark, f"{out}/clock", CLOCK_SCHEMA), version)
@@ -253,11 +255,13 @@ def release_changes(spark: SparkSession, images: DataFrame | None, out: str, ver
             run = F.greatest(run, Q.dispatch_slot(F.lit(before).cast("timestamp_ntz")
                                                   + F.expr("INTERVAL 1 MICROSECOND")))
         known = sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES,
-                                   images.select("installation_guid").distinct(),
-                                   "installation_guid", version - 1)
+                                   images, "installation_guid", version - 1, exact=False)
         copy = ["change_id", "image", "installer_guid"]
+        # Few images come again. Stored, their small size is known before the images are joined.
+        again = sinks.materialize(known.select(*copy).join(images.select(*copy), copy, "left_semi"),
+                                  fresh_work_path(spark, "again"))
         waiting = waiting.unionByName(images.withColumn("dispatch_at", run)
-                                      .join(known.select(*copy), copy, "left_anti"))
+                                      .join(again, copy, "left_anti"))
         waiting = waiting.groupBy(*schemas.INSTALLER_CHANGES.names).agg(
             F.min("dispatch_at").alias("dispatch_at"))
         now = F.max("captured_at") - F.expr(f"INTERVAL {lateness}")
@@ -336,17 +340,21 @@ def capture_images(spark: SparkSession, location: str, images: DataFrame, touche
                               fresh_work_path(spark, "state"))
     carried = sinks.materialize(_continued(images, state, documents), fresh_work_path(spark, "carried"))
     others = touched.join(carried, "installation_guid", "left_anti")
-    history = (sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES, others,
-                                  "installation_guid", version)
-               .unionByName(images.join(carried, "installation_guid", "left_semi")).dropDuplicates())
+    # Stored once, as several steps below read it.
+    history = sinks.materialize(
+        sinks.read_buckets(spark, f"{out}/changes", schemas.INSTALLER_CHANGES, others,
+                           "installation_guid", version)
+        .unionByName(images.join(carried, "installation_guid", "left_semi")).drop("captured_at"),
+        fresh_work_path(spark, "history"))
     prior = captured_rows(spark, out, version - 1)
     ids = versions_before(sinks.read_table_or_empty(spark, f"{out}/ids", ids_schema), version)
     after = ids.agg(F.max("max_id")).first()[0] or 0
     touches = (indexed_touches(spark, touch_index, touched) if touch_index
-               else T.read_installation_touches(spark, touches_path))
+               else T.read_installation_touches(spark, touches_path, dedupe=False))
     written = J.capture_from_changes(spark, location, history, touches, out, version,
                                      threshold, after=after, prior=prior, zones=zones,
-                                     carried=carried.where("document_guid IS NOT NULL"))
+                                     carried=carried.where("document_guid IS NOT NULL"),
+                                     mapping=documents)
     _store_state(spark, out, version, images, state, documents)
     top = written.agg(F.max("queue_id").alias("m")).first()["m"]
     sinks.write_partition(spark.createDataFrame([(max(top or 0, after),)], ids_schema),
@@ -391,8 +399,11 @@ def stream_capture(spark: SparkSession, location: str, changes_source: str,
     feed = reader.parquet(changes_source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        images, version = T.split_change_images(batch)[0], 2 * batch_id
-        due = images if lateness is None else release_changes(spark, images, out, version, lateness)
+        version = 2 * batch_id
+        if lateness is None:
+            due = sinks.materialize(T.split_change_images(batch)[0], fresh_work_path(spark, "arrived"))
+        else:
+            due = release_changes(spark, T.known_images(batch), out, version, lateness)
         rows = capture_images(spark, location, due.select(*schemas.INSTALLER_CHANGES.names),
                               touches_path, out, version, threshold, zones, touch_index)
         if after_capture is not None:

@@ -6,8 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from glassline.operators import changes as CH
 from glassline.operators import snapshot as S
 from glassline.plans import jobs
+from glassline.sources import tables as T
 
 
 def _plan(df) -> str:
@@ -61,3 +63,15 @@ def test_jobs_without_insurer_and_claim_spread_over_tasks(spark):
         (f"D{i}", None, None) if i % 10 else (f"D{i}", "Acme", f"C{i}") for i in range(1000)}
     assert len(rows) == 1000
     assert max(Counter(r.task for r in rows).values()) < 300
+
+
+def test_routing_joins_the_change_feed_once(spark, sf_small):
+    changes = T.read_installer_changes(spark, T.table_path(sf_small, "installer_changes"))
+    touches = T.read_installation_touches(spark, T.table_path(sf_small, "installation_touches"))
+    resolved = spark.createDataFrame([], "change_id long, change_ts timestamp_ntz, "
+                                         "installation_guid string, document_guid string")
+    routed = CH.route_changes(resolved, changes, touches)
+    plan = routed._jdf.queryExecution().analyzed().toString()
+    # The routed rows join changes and, in those, saves of earlier time buckets. They occur twice, as
+    # they join the counts of their own time buckets.
+    assert plan.count("Join ") == 2 * 2 + 1
